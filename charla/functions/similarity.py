@@ -10,13 +10,19 @@ messages inside one conversation and stops at the first hit it needs.
 
 from __future__ import annotations
 
+import sys
 from difflib import SequenceMatcher
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Executors need not have this package installed: the UDFs below ship with
+# the helpers of this module by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def ratio(a: str, b: str) -> float:
     """Similarity of ``a`` (earlier) and ``b``; 0.0 when either is empty."""
