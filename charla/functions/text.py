@@ -89,3 +89,8 @@ def percent_decode(col: Column, rounds: int = 3) -> Column:
         col.contains("%"),
         F.aggregate(seeds, col, lambda acc, _: _decode_round(acc)),
     ).otherwise(col)
+
+
+def as_column(value: Column | str) -> Column:
+    """A column from a Column or a column name."""
+    return F.col(value) if isinstance(value, str) else value

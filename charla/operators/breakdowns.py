@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from charla.functions.text import as_column as _c
+
 from charla.functions import lexicon as lx
 from charla.functions.similarity import next_repeat, repeat_loop
 from charla.functions.text import any_regex, any_substring, expand_words, matches
@@ -39,30 +41,36 @@ def _count_matching(messages: Column, pattern: str) -> Column:
     return F.size(F.filter(messages, lambda m: m.rlike(pattern)))
 
 
-def user_repeat_loop_column(user: Column = F.col("_user")) -> Column:
+def user_repeat_loop_column(user: Column | str = "_user") -> Column:
     """A user message of 8+ characters is near-identical (0.82) to a later one."""
+    user = _c(user)
     return repeat_loop(user, 8, 0.82)
 
 
-def tracking_loop_column(user: Column = F.col("_user")) -> Column:
+def tracking_loop_column(user: Column | str = "_user") -> Column:
     """Two or more user messages ask about shipment tracking."""
+    user = _c(user)
     return _count_matching(user, TRACKING) >= 2
 
 
-def bot_asks_tracking_loop_column(asst: Column = F.col("_asst")) -> Column:
+def bot_asks_tracking_loop_column(asst: Column | str = "_asst") -> Column:
     """Two or more assistant messages ask for the tracking number."""
+    asst = _c(asst)
     return _count_matching(asst, BOT_ASKS_LOOP) >= 2
 
 
-def frustration_signal_column(user_text: Column = F.col("user_text")) -> Column:
+def frustration_signal_column(user_text: Column | str = "user_text") -> Column:
     """The joined user text holds a frustration phrase."""
+    user_text = _c(user_text)
     return matches(user_text, FRUSTRATION)
 
 
 def seller_deflection_column(
-    asst_text: Column = F.col("asst_text"), user: Column = F.col("_user")
+    asst_text: Column | str = "asst_text", user: Column | str = "_user"
 ) -> Column:
     """The bot points to the seller while the user says yes and complains."""
+    asst_text = _c(asst_text)
+    user = _c(user)
     return (
         matches(asst_text, SELLER)
         & F.exists(user, lambda m: m.rlike(SELLER_YES))
@@ -70,18 +78,21 @@ def seller_deflection_column(
     )
 
 
-def long_conversation_column(n: Column = F.col("_n")) -> Column:
+def long_conversation_column(n: Column | str = "_n") -> Column:
     """14 or more elements of any role."""
+    n = _c(n)
     return n >= 14
 
 
-def low_variety_loop_column(user: Column = F.col("_user")) -> Column:
+def low_variety_loop_column(user: Column | str = "_user") -> Column:
     """6 or more user messages with at most 3 distinct texts."""
+    user = _c(user)
     return (F.size(user) >= 6) & (F.size(F.array_distinct(user)) <= 3)
 
 
-def bot_repeat_loop_column(asst: Column = F.col("_asst")) -> Column:
+def bot_repeat_loop_column(asst: Column | str = "_asst") -> Column:
     """An assistant message over 40 characters is near-identical (0.75) to the next."""
+    asst = _c(asst)
     return next_repeat(asst, 40, 0.75)
 
 

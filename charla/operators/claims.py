@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from charla.functions.text import as_column as _c
+
 from charla.functions import lexicon as lx
 from charla.functions.text import matches
 from charla.operators.conversations import DAY_KEY
@@ -19,12 +21,13 @@ def _flag(col: Column, pattern: str) -> Column:
     return matches(col, pattern).cast("int")
 
 
-def signal_columns(content: Column = F.col("content")) -> list[Column]:
+def signal_columns(content: Column | str = "content") -> list[Column]:
     """Per-message claim signals: 0/1 flags and the first case id.
 
     ``_case_id`` is '' when the text has no case number and NULL when the
     text is NULL.
     """
+    content = _c(content)
     low = F.lower(content)
     return [
         _flag(low, lx.CLAIM_DATA_REQUEST).alias("_pidio"),
@@ -35,8 +38,9 @@ def signal_columns(content: Column = F.col("content")) -> list[Column]:
     ]
 
 
-def signal_aggregates(weight: Column = F.lit(1)) -> list[Column]:
+def signal_aggregates(weight: Column | None = None) -> list[Column]:
     """Aggregates of per-message signals; ``weight`` is the number of copies."""
+    weight = F.lit(1) if weight is None else weight
     return [
         F.sum(F.col("_pidio") * weight).cast("bigint").alias("pidio_datos"),
         F.sum(F.col("_ss") * weight).cast("bigint").alias("solicitud_creacion_reclamo"),

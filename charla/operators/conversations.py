@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from charla.functions.text import as_column as _c
+
 from charla.functions import lexicon as lx
 from charla.functions.numbers import ratio_half_up
 from charla.functions.timestamps import parse_instant, utc_text
@@ -63,8 +65,9 @@ def _role_count(history: Column, role: str) -> Column:
     return F.size(F.filter(history, lambda m: m["role"] == F.lit(role)))
 
 
-def bound_columns(history: Column = F.col("history")) -> list[Column]:
+def bound_columns(history: Column | str = "history") -> list[Column]:
     """First and last message time, as text and as instants."""
+    history = _c(history)
     first = F.get(history, 0)["timestamp"]
     last = F.try_element_at(history, F.lit(-1))["timestamp"]
     return [
@@ -75,8 +78,9 @@ def bound_columns(history: Column = F.col("history")) -> list[Column]:
     ]
 
 
-def count_columns(history: Column = F.col("history")) -> list[Column]:
+def count_columns(history: Column | str = "history") -> list[Column]:
     """Message counts by role (exact role names) and turns."""
+    history = _c(history)
     total = F.size(history)
     return [
         total.alias("cantidad_mensajes"),
@@ -86,8 +90,9 @@ def count_columns(history: Column = F.col("history")) -> list[Column]:
     ]
 
 
-def session_type_column(history: Column = F.col("history")) -> Column:
+def session_type_column(history: Column | str = "history") -> Column:
     """'Abandono' when exactly one message is from the user, else 'Conversacion'."""
+    history = _c(history)
     return (
         F.when(_role_count(history, "user") == 1, F.lit(lx.SESSION_ABANDONED))
         .otherwise(F.lit(lx.SESSION_CONVERSATION))

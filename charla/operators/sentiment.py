@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from charla.functions.text import as_column as _c
+
 from charla.functions import lexicon as lx
 from charla.functions.text import any_regex, any_substring, matches, strip_ws
 from charla.operators.breakdowns import (
@@ -30,17 +32,19 @@ ABANDON_CUES = any_regex(lx.SHORT_ABANDON_PATTERNS)
 INFO_CUES = any_regex(lx.SHORT_INFO_PATTERNS)
 SHIPMENT_STATUS = "estado de mi env"
 
-_U, _A = F.col("user_text"), F.col("asst_text")
+_U, _A = "user_text", "asst_text"
 
 
-def short_column(tipo_sesion: Column = F.col("tipo_sesion")) -> Column:
+def short_column(tipo_sesion: Column | str = "tipo_sesion") -> Column:
     """Abandoned, at most two elements, or at most one user element."""
+    tipo_sesion = _c(tipo_sesion)
     abandoned = F.coalesce(F.lower(strip_ws(tipo_sesion)) == "abandono", F.lit(False))
     return abandoned | (F.col("_n") <= 2) | (F.size("_user") <= 1)
 
 
-def technical_error_column(user_text: Column = _U, asst_text: Column = _A) -> Column:
+def technical_error_column(user_text: Column | str = _U, asst_text: Column | str = _A) -> Column:
     """Nothing said by either side, or an assistant failure message."""
+    user_text, asst_text = _c(user_text), _c(asst_text)
     silent = (strip_ws(user_text) == "") & (strip_ws(asst_text) == "")
     return silent | matches(asst_text, BOT_ERROR)
 
@@ -51,7 +55,7 @@ def _label(name: str, confidence: float) -> Column:
 
 def short_rules_column() -> Column:
     """First-match intent rules for short conversations: (sentiment, confidence)."""
-    u, a = _U, _A
+    u, a = F.col(_U), F.col(_A)
     return (
         F.when(technical_error_column(), _label(lx.LABEL_ERROR, 0.18))
         .when(matches(u, FRUSTRATION), _label("Frustración", 0.35))
@@ -71,7 +75,7 @@ def _add(cond: Column, hundredths: int) -> Column:
 
 def score_columns(loop: Column) -> dict[str, Column]:
     """The five scores in hundredths; ``loop`` is the user-repeat or tracking loop."""
-    u, a = _U, _A
+    u, a = F.col(_U), F.col(_A)
     both = F.concat(u, F.lit(" "), a)
     n = F.col("_n")
     frustration = _add(matches(u, FRUSTRATION), 45) + _add(matches(u, FRUSTRATION), 35) + _add(loop, 20)

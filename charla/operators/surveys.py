@@ -57,13 +57,14 @@ def eligible_surveys(
     )
 
 
-_RANK_ORDER = (
-    F.col("Fecha").asc(),
-    F.col("eval_ia").asc_nulls_last(),
-    F.col("eval_acceso").asc_nulls_last(),
-    F.col("resolucion").asc_nulls_last(),
-    F.col("IdRespuesta").asc_nulls_last(),
-)
+def _rank_order() -> tuple[Column, ...]:
+    return (
+        F.col("Fecha").asc(),
+        F.col("eval_ia").asc_nulls_last(),
+        F.col("eval_acceso").asc_nulls_last(),
+        F.col("resolucion").asc_nulls_last(),
+        F.col("IdRespuesta").asc_nulls_last(),
+    )
 
 
 def survey_rank(eligible: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def survey_rank(eligible: DataFrame) -> DataFrame:
     """
     dated = eligible.withColumn("_day", F.to_date("Fecha"))
     within_day = dated.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("id", "_day").orderBy(*_RANK_ORDER))
+        "_n", F.row_number().over(Window.partitionBy("id", "_day").orderBy(*_rank_order()))
     )
     per_day = dated.groupBy("id", "_day").agg(F.count(F.lit(1)).alias("_c"))
     offsets = per_day.select(
@@ -228,3 +229,76 @@ def isn_total(daily: DataFrame) -> DataFrame:
         ).alias("isn_pct"),
         (F.col("total_respuestas") > 0).alias("disponible"),
     )
+
+
+# DuckDB statement of the eligible answers over all days (tables as views).
+ELIGIBLE_SURVEYS_SQL = r"""
+SELECT IdRespuesta,
+       IdUsuario AS id,
+       Fecha,
+       CASE WHEN regexp_matches(EvalIA, '^\s*[+-]?[0-9]+\s*$')
+            THEN TRY_CAST(trim(EvalIA) AS INTEGER) END AS eval_ia,
+       CASE WHEN regexp_matches(EvalAcceso, '^\s*[+-]?[0-9]+\s*$')
+            THEN TRY_CAST(trim(EvalAcceso) AS INTEGER) END AS eval_acceso,
+       EvalResolvReq AS resolucion
+FROM survey_responses
+WHERE AtencionIA = 'Si' AND OperadorAbre = 'robot' AND OperadorCierra = 'robot'
+  AND EvalIA IS NOT NULL AND trim(EvalIA) <> ''
+"""
+
+# DuckDB statement of the daily ISN over all eligible answers.
+ISN_DAILY_SQL = r"""
+WITH e AS (""" + ELIGIBLE_SURVEYS_SQL + r"""),
+v AS (
+  SELECT CAST(timezone('UTC', Fecha) AS DATE) AS fecha, eval_ia FROM e WHERE eval_ia BETWEEN 1 AND 7
+),
+c AS (
+  SELECT fecha, count(*) AS n,
+         count(*) FILTER (WHERE eval_ia >= 6) - count(*) FILTER (WHERE eval_ia <= 4) AS d
+  FROM v GROUP BY fecha
+)
+SELECT fecha,
+       CAST(CAST(sign(d) * ((abs(d) * 20000 + n) // (2 * n)) AS DOUBLE) / 100 AS DECIMAL(27,2)) AS isn
+FROM c
+"""
+
+# DuckDB statement of the daily breakdown for 2026-10-01 .. 2026-12-31.
+ISN_BREAKDOWN_SQL = r"""
+WITH e AS (""" + ELIGIBLE_SURVEYS_SQL + r"""),
+v AS (
+  SELECT CAST(timezone('UTC', Fecha) AS DATE) AS fecha, eval_ia FROM e
+  WHERE eval_ia BETWEEN 1 AND 7
+    AND CAST(timezone('UTC', Fecha) AS DATE) BETWEEN DATE '2026-10-01' AND DATE '2026-12-31'
+),
+c AS (
+  SELECT fecha, count(*) AS total_respuestas,
+         count(*) FILTER (WHERE eval_ia >= 6) AS satisfecho_6_7,
+         count(*) FILTER (WHERE eval_ia <= 4) AS insatisfecho_1_4,
+         count(*) FILTER (WHERE eval_ia = 5) AS neutro_5
+  FROM v GROUP BY fecha
+)
+SELECT fecha, total_respuestas, satisfecho_6_7, insatisfecho_1_4, neutro_5,
+       CAST(CAST(sign(satisfecho_6_7 - insatisfecho_1_4)
+            * ((abs(satisfecho_6_7 - insatisfecho_1_4) * 20000 + total_respuestas) // (2 * total_respuestas))
+            AS DOUBLE) / 100 AS DECIMAL(27,2)) AS isn_pct
+FROM c ORDER BY fecha
+"""
+
+# DuckDB statement of the period totals for 2026-10-01 .. 2026-12-31.
+ISN_TOTAL_SQL = r"""
+WITH b AS (""" + ISN_BREAKDOWN_SQL + r"""),
+s AS (
+  SELECT CAST(coalesce(sum(total_respuestas), 0) AS BIGINT) AS total_respuestas,
+         CAST(coalesce(sum(satisfecho_6_7), 0) AS BIGINT) AS satisfecho_6_7,
+         CAST(coalesce(sum(neutro_5), 0) AS BIGINT) AS neutro_5,
+         CAST(coalesce(sum(insatisfecho_1_4), 0) AS BIGINT) AS insatisfecho_1_4
+  FROM b
+)
+SELECT total_respuestas, satisfecho_6_7, neutro_5, insatisfecho_1_4,
+       CASE WHEN total_respuestas > 0 THEN
+         CAST(CAST(sign(satisfecho_6_7 - insatisfecho_1_4)
+              * ((abs(satisfecho_6_7 - insatisfecho_1_4) * 20000 + total_respuestas) // (2 * total_respuestas))
+              AS DOUBLE) / 100 AS DECIMAL(27,2)) END AS isn_pct,
+       total_respuestas > 0 AS disponible
+FROM s
+"""

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from charla.functions.text import as_column as _c
 from pyspark.sql import types as T
 
 from charla.functions import lexicon as lx
@@ -86,8 +88,9 @@ def role_texts(conversation: Column, role: str) -> Column:
     )
 
 
-def transcript_columns(conversation: Column = F.col("conversation")) -> list[Column]:
+def transcript_columns(conversation: Column | str = "conversation") -> list[Column]:
     """``user_text`` and ``asst_text``: each role's normalised messages joined by spaces."""
+    conversation = _c(conversation)
     return [
         F.array_join(role_texts(conversation, "user"), " ").alias("user_text"),
         F.array_join(role_texts(conversation, "assistant"), " ").alias("asst_text"),
@@ -119,11 +122,12 @@ def similar_messages(decoded: DataFrame, threshold: float = 0.82) -> DataFrame:
     )
 
 
-def keywords_column(conversation: Column = F.col("conversation")) -> Column:
+def keywords_column(conversation: Column | str = "conversation") -> Column:
     """Claim keywords found in the lower-cased text of all messages, in lexicon order.
 
     'cas-' counts anywhere; the other words only where a word starts.
     """
+    conversation = _c(conversation)
     blob = F.lower(F.array_join(F.transform(conversation, lambda m: m["content"]), " "))
     found = []
     for word in lx.KEYWORDS:
@@ -137,8 +141,9 @@ def keywords(decoded: DataFrame) -> DataFrame:
     return decoded.select(*DAY_KEY, keywords_column().alias("keywords"))
 
 
-def summary_column(conversation: Column = F.col("conversation")) -> Column:
+def summary_column(conversation: Column | str = "conversation") -> Column:
     """The last assistant message (stripped), else the first message; one line, 60 chars."""
+    conversation = _c(conversation)
     last_bot = F.try_element_at(
         F.filter(conversation, lambda m: m["role"] == F.lit("assistant")), F.lit(-1)
     )["content"]

@@ -17,6 +17,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from charla.functions.text import as_column as _c
+
 from charla.functions import lexicon as lx
 from charla.operators.claims import (
     claim_state_column,
@@ -212,8 +214,9 @@ def dashboard_records(
     )
 
 
-def record_date(date: Column = F.col("date")) -> Column:
+def record_date(date: Column | str = "date") -> Column:
     """A record's date as DATE; NULL for the undated marker."""
+    date = _c(date)
     return F.when(date != F.lit(lx.UNDATED), F.to_date(date))
 
 

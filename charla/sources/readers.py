@@ -69,3 +69,16 @@ def document_ingest(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(
         session_id.alias("session_id"), F.col("value").alias("documento_json_crudo")
     ).where(F.col("session_id").isNotNull())
+
+
+# DuckDB statements of the plain reads (tables registered as views).
+RAW_SESSIONS_SQL = "SELECT session_id, documento_json_crudo FROM chat_sessions"
+SURVEY_ANSWERS_SQL = "SELECT * FROM survey_responses"
+SURVEY_PREVIEW_SQL = "SELECT * FROM survey_responses ORDER BY IdRespuesta LIMIT 20"
+SURVEY_ANSWERS_SINCE_SQL = (
+    "SELECT * FROM survey_responses "
+    "WHERE Fecha >= TIMESTAMPTZ '2026-12-01 00:00:00+00:00' AND AtencionIA = 'Si'"
+)
+SURVEY_LOAD_STAMP_SQL = (
+    "SELECT *, TIMESTAMP '2027-01-01 06:00:00' AS fecha_carga FROM survey_responses"
+)
