@@ -40,35 +40,58 @@ def history_from_json_text(text: Column) -> Column:
     absent or null become NULL; an empty array stays empty.
     """
     parsed = F.from_json(text, HISTORY_DDL)
-    is_array = F.ltrim(text).startswith("[")
-    return F.when(
-        is_array & ~F.exists(parsed, lambda m: m.isNull()), parsed
-    )
+    return _checked_history(text, parsed)
 
 
-def _history() -> Column:
-    # all_history read as text is the array's JSON text, or the text of a
-    # string that holds the array; both parse the same way.
-    return history_from_json_text(_valid("all_history"))
+def _checked_history(text: Column, parsed: Column) -> Column:
+    is_array = F.ltrim(text).startswith("[")
+    return F.when(is_array & ~F.exists(parsed, lambda m: m.isNull()), parsed)
 
 
-def session_fields(raw: DataFrame) -> DataFrame:
-    """Dialog state, last message time and typed history of each document."""
-    return _parsed(raw).select(
+def _fields(raw: DataFrame) -> DataFrame:
+    """Every document field the jobs read, each JSON text parsed once.
+
+    The parse steps are separate projections that each reference the parsed
+    value more than once, so the optimizer keeps them apart instead of
+    copying a JSON parse into every consumer.
+    """
+    texts = _parsed(raw).select(
         "session_id",
         _valid("dialog_state").alias("dialog_state"),
         _valid("last_message_time").alias("last_message_time"),
-        _history().alias("all_history"),
+        _valid("expires_at").alias("_expires"),
+        _valid("updated_at").alias("_updated"),
+        # all_history read as text is the array's JSON text, or the text of
+        # a string that holds the array; both parse the same way.
+        _valid("all_history").alias("_history_text"),
+    )
+    parsed = texts.select(
+        "session_id",
+        "dialog_state",
+        "last_message_time",
+        parse_wrapped_instant(F.col("_expires")).alias("expires_at"),
+        parse_wrapped_instant(F.col("_updated")).alias("updated_at"),
+        "_history_text",
+        F.from_json(F.col("_history_text"), HISTORY_DDL).alias("_history"),
+    )
+    return parsed.select(
+        "session_id",
+        "dialog_state",
+        "last_message_time",
+        "expires_at",
+        "updated_at",
+        _checked_history(F.col("_history_text"), F.col("_history")).alias("all_history"),
     )
 
 
+def session_fields(raw: DataFrame) -> DataFrame:
+    """Dialog state, last message time and typed history of each document."""
+    return _fields(raw).select("session_id", "dialog_state", "last_message_time", "all_history")
+
+
 def session_timestamps(raw: DataFrame) -> DataFrame:
     """Expiry and update instants, from plain text or a ``{"$date": ...}`` wrapper."""
-    return _parsed(raw).select(
-        "session_id",
-        parse_wrapped_instant(_valid("expires_at")).alias("expires_at"),
-        parse_wrapped_instant(_valid("updated_at")).alias("updated_at"),
-    )
+    return _fields(raw).select("session_id", "expires_at", "updated_at")
 
 
 def unpack_messages(raw: DataFrame) -> DataFrame:
@@ -77,28 +100,37 @@ def unpack_messages(raw: DataFrame) -> DataFrame:
     ``message_index`` is the element's position before rows are dropped.
     Every raw row (repeats and snapshots included) gives its own rows.
     """
-    parsed = _parsed(raw).select(
-        "session_id",
-        _valid("dialog_state").alias("dialog_state"),
-        _valid("last_message_time").alias("last_message_time"),
-        parse_wrapped_instant(_valid("expires_at")).alias("conversation_expires_at"),
-        parse_wrapped_instant(_valid("updated_at")).alias("conversation_updated_at"),
-        _history().alias("all_history"),
+    fields = _fields(raw)
+    # Session attributes travel inside each exploded element.  A filter on
+    # them (such as the known-expiry test of the lookback) then applies after
+    # the explode; were they plain columns beside the generator, the
+    # optimizer would push the filter below it by copying the whole JSON
+    # parse into the filter.  Filters on session_id still reach the scan.
+    elements = F.transform(
+        "all_history",
+        lambda m: F.struct(
+            F.col("dialog_state").alias("dialog_state"),
+            F.col("last_message_time").alias("last_message_time"),
+            F.col("expires_at").alias("expires_at"),
+            F.col("updated_at").alias("updated_at"),
+            m["role"].alias("role"),
+            m["content"].alias("content"),
+            m["timestamp"].alias("timestamp"),
+        ),
     )
-    exploded = parsed.select(
+    exploded = fields.select(
         "session_id",
-        "dialog_state",
-        "last_message_time",
-        "conversation_expires_at",
-        "conversation_updated_at",
-        F.posexplode("all_history").alias("message_index", "m"),
+        # The outer form gets no inferred "non-empty array" filter (which
+        # would copy the parse the same way).  Empty histories give one NULL
+        # row that the timestamp filter below drops.
+        F.posexplode_outer(elements).alias("message_index", "m"),
     )
     return exploded.select(
         "session_id",
-        "dialog_state",
-        "last_message_time",
-        "conversation_expires_at",
-        "conversation_updated_at",
+        F.col("m.dialog_state").alias("dialog_state"),
+        F.col("m.last_message_time").alias("last_message_time"),
+        F.col("m.expires_at").alias("conversation_expires_at"),
+        F.col("m.updated_at").alias("conversation_updated_at"),
         F.col("message_index").cast("int").alias("message_index"),
         F.col("m.role").alias("role"),
         F.col("m.content").alias("content"),

@@ -160,10 +160,31 @@ def upsert_table(
     merged = kept.unionByName(source)
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
+    vacated = []
+    if partition_by and not set(partition_by) <= set(match_on):
+        # Partitions whose rows all moved away get no output row, and a
+        # dynamic overwrite leaves them alone; they are cleared explicitly.
+        # There is at most one per partition value (e.g. per day).
+        vacated = touched.join(merged.select(*partition_by).distinct(), list(partition_by), "left_anti").collect()
     writer = merged.write.mode("overwrite").option("partitionOverwriteMode", mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    for row in vacated:
+        _clear_partition(spark, path, partition_by, row, merged.drop(*partition_by).schema)
+
+
+def _clear_partition(spark: SparkSession, path: str, partition_by: Sequence[str], values, schema) -> None:
+    """Overwrite one partition folder with no rows."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    parts = []
+    for col in partition_by:
+        value = values[col]
+        text = "__HIVE_DEFAULT_PARTITION__" if value is None else escape(str(value))
+        parts.append(f"{escape(col)}={text}")
+    target = "/".join([path.rstrip("/"), *parts])
+    if table_exists(spark, target):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
 
 
 def compact_table(
