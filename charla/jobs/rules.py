@@ -166,11 +166,11 @@ def survey_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isn_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _base(spark, data_dir, ALL_DAYS)
-    labels = db.sentiment_table(
-        db.dashboard_records(db.sentiment_input(base, DEFAULT_AS_OF, ALL_DAYS), overrides(spark, data_dir))
-    )
-    return rp.isn_by_sentiment(base, labels)
+    """ISN of matched survey scores per sentiment label (all days)."""
+    from charla.plans.flagship import with_sentiment
+
+    base = _base(spark, data_dir, ALL_DAYS).where(F.col("expires_at").isNotNull())
+    return rp.isn_by_sentiment(with_sentiment(base, overrides(spark, data_dir)))
 
 
 def hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:

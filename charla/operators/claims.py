@@ -110,3 +110,64 @@ def join_claims(history_rows: DataFrame, claims: DataFrame) -> DataFrame:
     return history_rows.select(*DAY_KEY, "history").join(
         claims.select(*DAY_KEY, *CLAIM_COLUMNS), list(DAY_KEY), "left"
     )
+
+
+# DuckDB statements of the claim operators (all days).
+from charla.operators.messages import DEDUPED_MESSAGES_CTE as _MSGS
+
+CLAIMS_CTE = _MSGS + rf""",
+claim_rows AS (
+  SELECT session_id, CAST(timezone('UTC', message_timestamp) AS DATE) AS message_date,
+         CASE WHEN regexp_matches(lower(content), '{lx.CLAIM_DATA_REQUEST.replace(chr(10), chr(92) + 'n')}') THEN 1 ELSE 0 END AS p,
+         CASE WHEN regexp_matches(lower(content), '{lx.CLAIM_CREATION_REQUEST.replace(chr(10), chr(92) + 'n')}') THEN 1 ELSE 0 END AS s,
+         CASE WHEN regexp_matches(lower(content), '{lx.CLAIM_CREATION_ERROR}') THEN 1 ELSE 0 END AS e,
+         CASE WHEN regexp_matches(content, '{lx.CASE_ID_PATTERN}') THEN 1 ELSE 0 END AS c,
+         regexp_extract(content, '({lx.CASE_ID_PATTERN})', 1) AS case_id
+  FROM kept
+),
+claims AS (
+  SELECT session_id, message_date,
+         max(case_id) AS id_reclamo,
+         CAST(sum(p) AS BIGINT) AS pidio_datos,
+         CAST(sum(s) AS BIGINT) AS solicitud_creacion_reclamo,
+         CAST(max(c) AS INTEGER) AS genero_caso,
+         CAST(sum(e) AS BIGINT) AS error_reclamos
+  FROM claim_rows GROUP BY session_id, message_date
+)
+"""
+
+CLAIM_SIGNALS_SQL = "WITH " + CLAIMS_CTE + """
+SELECT session_id, message_date, pidio_datos, solicitud_creacion_reclamo, error_reclamos FROM claims
+"""
+
+CASE_ID_SQL = "WITH " + CLAIMS_CTE + """
+SELECT session_id, message_date, genero_caso, id_reclamo FROM claims
+"""
+
+CLAIM_STATUS_SQL = "WITH " + CLAIMS_CTE + """
+SELECT session_id, message_date, id_reclamo, pidio_datos, solicitud_creacion_reclamo, genero_caso,
+       error_reclamos,
+       CASE WHEN genero_caso = 1 THEN 'RECLAMO_CREADO'
+            WHEN solicitud_creacion_reclamo > 0 THEN 'RECLAMO_INCONCLUSO'
+            WHEN pidio_datos > 0 THEN 'RECLAMO_EN_PROCESO'
+            ELSE 'SIN_RECLAMO' END AS estado_reclamo
+FROM claims
+"""
+
+
+def _join_claims_sql() -> str:
+    from charla.operators.conversations import SESSION_DAYS_CTE
+
+    tail = CLAIMS_CTE[len(_MSGS):]
+    return "WITH " + SESSION_DAYS_CTE + tail + """
+SELECT d.session_id, d.message_date, d.history, c.id_reclamo, c.pidio_datos,
+       c.solicitud_creacion_reclamo, c.genero_caso, c.error_reclamos,
+       CASE WHEN c.genero_caso = 1 THEN 'RECLAMO_CREADO'
+            WHEN c.solicitud_creacion_reclamo > 0 THEN 'RECLAMO_INCONCLUSO'
+            WHEN c.pidio_datos > 0 THEN 'RECLAMO_EN_PROCESO'
+            ELSE 'SIN_RECLAMO' END AS estado_reclamo
+FROM days d LEFT JOIN claims c ON d.session_id = c.session_id AND d.message_date = c.message_date
+"""
+
+
+JOIN_CLAIMS_SQL = _join_claims_sql()

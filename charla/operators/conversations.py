@@ -154,3 +154,69 @@ def conversation_metrics(history_rows: DataFrame) -> DataFrame:
         session_type_column(),
         *duration_columns(F.col("fecha_inicio"), F.col("fecha_fin")),
     )
+
+
+# DuckDB statements of the conversation operators (all days).
+from charla.operators.messages import DEDUPED_MESSAGES_CTE as _DEDUP
+
+_TS_TEXT = (
+    "strftime(timezone('UTC', message_timestamp), '%Y-%m-%d %H:%M:%S') || "
+    "CASE WHEN epoch_us(message_timestamp) % 1000000 = 0 THEN '' ELSE '.' || "
+    "rtrim(lpad(CAST(epoch_us(message_timestamp) % 1000000 AS VARCHAR), 6, '0'), '0') END"
+)
+
+SESSION_DAYS_CTE = _DEDUP + f""",
+days AS (
+  SELECT session_id, message_date, session_id AS id,
+         max(conversation_expires_at) AS expires_at,
+         max(conversation_updated_at) AS updated_at,
+         list({{'role': role, 'content': content, 'timestamp': {_TS_TEXT}}}
+              ORDER BY message_timestamp, role NULLS FIRST, content NULLS FIRST) AS history,
+         min(message_timestamp) AS fecha_inicio,
+         max(message_timestamp) AS fecha_fin
+  FROM dedup GROUP BY session_id, message_date
+),
+metrics AS (
+  SELECT *,
+         history[1].timestamp AS primer_timestamp,
+         history[len(history)].timestamp AS ultimo_timestamp,
+         CAST(len(history) AS INTEGER) AS cantidad_mensajes,
+         CAST(len(list_filter(history, lambda x: x.role = 'user')) AS INTEGER) AS mensajes_usuario,
+         CAST(len(list_filter(history, lambda x: x.role = 'assistant')) AS INTEGER) AS mensajes_bot,
+         CAST(CAST(len(history) AS DECIMAL(18,1)) / 2 AS DECIMAL(13,1)) AS turnos_conversacion,
+         CASE WHEN len(list_filter(history, lambda x: x.role = 'user')) = 1
+              THEN 'Abandono' ELSE 'Conversacion' END AS tipo_sesion,
+         CAST(floor(epoch_us(fecha_fin) / 1000000) - floor(epoch_us(fecha_inicio) / 1000000) AS BIGINT)
+             AS duracion_segundos
+  FROM days
+)
+"""
+
+SESSION_DAY_HISTORY_SQL = "WITH " + SESSION_DAYS_CTE + """
+SELECT session_id, message_date, id, expires_at, updated_at, history FROM days
+"""
+
+CONVERSATION_BOUNDS_SQL = "WITH " + SESSION_DAYS_CTE + """
+SELECT session_id, message_date, primer_timestamp, ultimo_timestamp, fecha_inicio, fecha_fin FROM metrics
+"""
+
+CONVERSATION_COUNTS_SQL = "WITH " + SESSION_DAYS_CTE + """
+SELECT session_id, message_date, cantidad_mensajes, mensajes_usuario, mensajes_bot, turnos_conversacion
+FROM metrics
+"""
+
+SESSION_TYPE_SQL = "WITH " + SESSION_DAYS_CTE + """
+SELECT session_id, message_date, tipo_sesion FROM metrics
+"""
+
+CONVERSATION_DURATION_SQL = "WITH " + SESSION_DAYS_CTE + """
+SELECT session_id, message_date, duracion_segundos,
+       CAST(CAST((duracion_segundos * 200 + 60) // 120 AS DOUBLE) / 100 AS DECIMAL(24,2)) AS duracion_minutos
+FROM metrics
+"""
+
+CONVERSATION_RANK_SQL = "WITH " + SESSION_DAYS_CTE + """
+SELECT session_id, message_date,
+       CAST(row_number() OVER (PARTITION BY session_id ORDER BY fecha_fin, message_date) AS INTEGER) AS orden_conv
+FROM metrics
+"""

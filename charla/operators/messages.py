@@ -208,3 +208,105 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
             "copies",
         )
     )
+
+
+# DuckDB statements of the message operators (tables registered as views,
+# session time zone UTC).  Each document is parsed with DuckDB's own JSON
+# functions, so they check the Spark parse independently.
+_ISO_SQL = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$'"
+
+
+def _instant_sql(text: str) -> str:
+    return f"CASE WHEN regexp_matches({text}, {_ISO_SQL}) THEN TRY_CAST({text} AS TIMESTAMPTZ) END"
+
+
+def _wrapped_sql(path: str) -> str:
+    return (
+        f"CASE json_type(d, '{path}') WHEN 'VARCHAR' THEN json_extract_string(d, '{path}') "
+        f"WHEN 'OBJECT' THEN CASE WHEN json_type(d, '{path}.\"$date\"') = 'VARCHAR' "
+        f"THEN json_extract_string(d, '{path}.\"$date\"') END END"
+    )
+
+
+SESSION_DOCUMENTS_CTE = rf"""
+docs AS (
+  SELECT session_id, documento_json_crudo AS d, json_valid(documento_json_crudo) AS ok
+  FROM chat_sessions
+),
+fields AS (
+  SELECT session_id,
+         CASE WHEN ok THEN json_extract_string(d, '$.dialog_state') END AS dialog_state,
+         CASE WHEN ok THEN json_extract_string(d, '$.last_message_time') END AS last_message_time,
+         CASE WHEN ok THEN {_instant_sql(_wrapped_sql('$.expires_at'))} END AS expires_at,
+         CASE WHEN ok THEN {_instant_sql(_wrapped_sql('$.updated_at'))} END AS updated_at,
+         CASE WHEN ok THEN CASE json_type(d, '$.all_history')
+              WHEN 'ARRAY' THEN json_extract(d, '$.all_history')
+              WHEN 'VARCHAR' THEN CASE
+                   WHEN json_valid(json_extract_string(d, '$.all_history'))
+                    AND json_type(json_extract_string(d, '$.all_history')) = 'ARRAY'
+                   THEN CAST(json_extract_string(d, '$.all_history') AS JSON) END
+              END END AS raw_history
+  FROM docs
+),
+typed AS (
+  SELECT *,
+         CASE WHEN raw_history IS NOT NULL
+               AND coalesce(list_bool_and(list_transform(json_extract(raw_history, '$[*]'),
+                                                         lambda x: json_type(x) = 'OBJECT')), true)
+              THEN raw_history END AS history_json
+  FROM fields
+),
+elements AS (
+  SELECT session_id, dialog_state, last_message_time, expires_at, updated_at, history_json,
+         unnest(range(CAST(json_array_length(history_json) AS BIGINT))) AS i
+  FROM typed WHERE json_array_length(history_json) > 0
+),
+msgs AS (
+  SELECT session_id, dialog_state, last_message_time,
+         expires_at AS conversation_expires_at, updated_at AS conversation_updated_at,
+         CAST(i AS INTEGER) AS message_index,
+         json_extract_string(history_json, '$[' || i || '].role') AS role,
+         json_extract_string(history_json, '$[' || i || '].content') AS content,
+         {_instant_sql("json_extract_string(history_json, '$[' || i || '].timestamp')")} AS message_timestamp
+  FROM elements
+)
+"""
+
+SESSION_FIELDS_SQL = "WITH " + SESSION_DOCUMENTS_CTE + r"""
+SELECT session_id, dialog_state, last_message_time,
+       list_transform(json_extract(history_json, '$[*]'), lambda x: {
+           'role': json_extract_string(x, '$.role'),
+           'content': json_extract_string(x, '$.content'),
+           'timestamp': json_extract_string(x, '$.timestamp')}) AS all_history
+FROM typed
+"""
+
+SESSION_TIMESTAMPS_SQL = "WITH " + SESSION_DOCUMENTS_CTE + """
+SELECT session_id, expires_at, updated_at FROM typed
+"""
+
+UNPACKED_MESSAGES_SQL = "WITH " + SESSION_DOCUMENTS_CTE + """
+SELECT * FROM msgs WHERE message_timestamp IS NOT NULL
+"""
+
+# Lookback of 10 days before 2026-12-31.
+LOOKBACK_MESSAGES_SQL = "WITH " + SESSION_DOCUMENTS_CTE + """
+SELECT * FROM msgs
+WHERE message_timestamp IS NOT NULL AND conversation_expires_at IS NOT NULL
+  AND message_timestamp >= TIMESTAMPTZ '2026-12-21 00:00:00+00:00'
+"""
+
+# All days: every message with a known expiry, collapsed with its copies.
+DEDUPED_MESSAGES_CTE = SESSION_DOCUMENTS_CTE + """,
+kept AS (
+  SELECT * FROM msgs WHERE message_timestamp IS NOT NULL AND conversation_expires_at IS NOT NULL
+),
+dedup AS (
+  SELECT session_id, role, content, message_timestamp,
+         CAST(timezone('UTC', message_timestamp) AS DATE) AS message_date,
+         conversation_expires_at, conversation_updated_at, count(*) AS copies
+  FROM kept GROUP BY ALL
+)
+"""
+
+DEDUPED_MESSAGES_SQL = "WITH " + DEDUPED_MESSAGES_CTE + "SELECT * FROM dedup"

@@ -67,13 +67,22 @@ def survey_match_coverage(base: DataFrame) -> DataFrame:
     )
 
 
-def isn_by_sentiment(base: DataFrame, sentiments: DataFrame) -> DataFrame:
-    """ISN of the matched survey scores, per sentiment label."""
-    labels = sentiments.select("session_id", "message_date", "sentiment")
-    scored = base.where(F.col("eval_ia").between(1, 7)).select(
-        "session_id", "message_date", "eval_ia"
-    )
-    joined = scored.join(labels, ["session_id", "message_date"], "inner")
+def isn_by_sentiment(base: DataFrame, sentiments: DataFrame | None = None) -> DataFrame:
+    """ISN of the matched survey scores, per sentiment label.
+
+    ``sentiments`` are sentiment table rows joined on (session_id,
+    message_date); without them, ``base`` must already carry ``sentiment``
+    (see ``charla.plans.flagship.with_sentiment``), which avoids computing
+    the base twice.
+    """
+    if sentiments is None:
+        joined = base.where(F.col("eval_ia").between(1, 7)).select("sentiment", "eval_ia")
+    else:
+        labels = sentiments.select("session_id", "message_date", "sentiment")
+        scored = base.where(F.col("eval_ia").between(1, 7)).select(
+            "session_id", "message_date", "eval_ia"
+        )
+        joined = scored.join(labels, ["session_id", "message_date"], "inner")
     counts = joined.groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("respuestas"),
         F.count_if(F.col("eval_ia") >= 6).alias("_hi"),

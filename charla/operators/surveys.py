@@ -82,8 +82,8 @@ def survey_rank(eligible: DataFrame) -> DataFrame:
     )
     per_day = dated.groupBy("id", "_day").agg(F.count(F.lit(1)).alias("_c"))
     offsets = per_day.select(
-        "id",
-        "_day",
+        F.col("id").alias("_oid"),
+        F.col("_day").alias("_oday"),
         (
             F.sum("_c").over(
                 Window.partitionBy("id")
@@ -92,7 +92,12 @@ def survey_rank(eligible: DataFrame) -> DataFrame:
             )
         ).alias("_before"),
     )
-    ranked = within_day.join(offsets, ["id", "_day"], "inner")
+    # Null-safe: answers without a user id still form one group and keep their rank.
+    ranked = within_day.join(
+        offsets,
+        within_day["id"].eqNullSafe(offsets["_oid"]) & within_day["_day"].eqNullSafe(offsets["_oday"]),
+        "inner",
+    )
     return ranked.select(
         "id",
         (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_n")).cast("int").alias("orden_enc"),
@@ -302,3 +307,56 @@ SELECT total_respuestas, satisfecho_6_7, neutro_5, insatisfecho_1_4,
        total_respuestas > 0 AS disponible
 FROM s
 """
+
+# DuckDB statements of the ranking and matching operators (all days).
+RANKED_SURVEYS_CTE = "e AS (" + ELIGIBLE_SURVEYS_SQL + r"""),
+ranked AS (
+  SELECT id,
+         CAST(row_number() OVER (PARTITION BY id ORDER BY Fecha, eval_ia NULLS LAST,
+              eval_acceso NULLS LAST, resolucion NULLS LAST, IdRespuesta NULLS LAST) AS INTEGER) AS orden_enc,
+         Fecha, eval_ia, eval_acceso, resolucion
+  FROM e
+)
+"""
+
+SURVEY_RANK_SQL = "WITH " + RANKED_SURVEYS_CTE + "SELECT * FROM ranked"
+
+
+def _fifo_sql() -> str:
+    from charla.operators.conversations import SESSION_DAYS_CTE
+
+    return (
+        "WITH "
+        + SESSION_DAYS_CTE
+        + ",\n"
+        + RANKED_SURVEYS_CTE
+        + """,
+conv_ranks AS (
+  SELECT session_id, message_date,
+         CAST(row_number() OVER (PARTITION BY session_id ORDER BY fecha_fin, message_date) AS INTEGER) AS orden_conv
+  FROM metrics
+)
+SELECT c.session_id, c.message_date, c.orden_conv, r.orden_enc, r.Fecha AS fecha_encuesta,
+       r.eval_ia, r.eval_acceso, r.resolucion
+FROM conv_ranks c LEFT JOIN ranked r ON c.session_id = r.id AND c.orden_conv = r.orden_enc
+"""
+    )
+
+
+def _daily_isn_join_sql() -> str:
+    from charla.operators.conversations import SESSION_DAYS_CTE
+
+    return (
+        "WITH "
+        + SESSION_DAYS_CTE
+        + ",\nisn AS ("
+        + ISN_DAILY_SQL
+        + """)
+SELECT d.session_id, d.message_date, isn.isn
+FROM days d LEFT JOIN isn ON d.message_date = isn.fecha
+"""
+    )
+
+
+JOIN_SURVEY_FIFO_SQL = _fifo_sql()
+JOIN_DAILY_ISN_SQL = _daily_isn_join_sql()

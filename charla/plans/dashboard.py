@@ -73,9 +73,14 @@ def conversation_days(messages: DataFrame) -> DataFrame:
     """Session-day rows with history, metrics and claim columns, from message rows.
 
     One hash exchange on (session_id, message_date) feeds the deduplication
-    and the session-day aggregate.
+    and the session-day aggregate.  Messages without a session id have no
+    conversation key and are left out; stating that filter here also keeps
+    this subplan identical wherever it is used (joins on session_id infer
+    the same filter), so Spark reuses its exchange instead of re-reading and
+    re-parsing the documents.
     """
-    dated = with_message_date(messages).repartition(*DAY_KEY)
+    keyed = messages.where(F.col("session_id").isNotNull())
+    dated = with_message_date(keyed).repartition(*DAY_KEY)
     deduped = dated.groupBy(*DEDUPE_KEY, "message_date").agg(
         F.count(F.lit(1)).alias("copies")
     )

@@ -9,6 +9,9 @@ import pytest
 
 from charla.jobs import conversations as conv
 from charla.jobs import io
+from charla.operators import claims as claim_ops
+from charla.operators import conversations as conv_ops
+from charla.operators import messages as message_ops
 from charla.operators import surveys as survey_ops
 from charla.plans import refresh as refresh_plans
 from charla.sources import readers
@@ -29,7 +32,9 @@ def _norm(value):
         return value.replace(tzinfo=None)
     if isinstance(value, Decimal):
         return str(value)
-    if isinstance(value, list):
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value
 
@@ -50,6 +55,24 @@ CASES = [
     ("query_preview", io.query_preview, readers.SURVEY_PREVIEW_SQL),
     ("sql_source", io.sql_source, readers.SURVEY_ANSWERS_SINCE_SQL),
     ("load_stamp", io.load_stamp, readers.SURVEY_LOAD_STAMP_SQL),
+    ("session_fields", conv.session_fields, message_ops.SESSION_FIELDS_SQL),
+    ("session_timestamps", conv.session_timestamps, message_ops.SESSION_TIMESTAMPS_SQL),
+    ("unpack_messages", conv.unpack_messages, message_ops.UNPACKED_MESSAGES_SQL),
+    ("lookback_filter", conv.lookback_filter, message_ops.LOOKBACK_MESSAGES_SQL),
+    ("dedupe_messages", conv.dedupe_messages, message_ops.DEDUPED_MESSAGES_SQL),
+    ("session_day_history", conv.session_day_history, conv_ops.SESSION_DAY_HISTORY_SQL),
+    ("conversation_bounds", conv.conversation_bounds, conv_ops.CONVERSATION_BOUNDS_SQL),
+    ("conversation_counts", conv.conversation_counts, conv_ops.CONVERSATION_COUNTS_SQL),
+    ("session_type", conv.session_type, conv_ops.SESSION_TYPE_SQL),
+    ("conversation_duration", conv.conversation_duration, conv_ops.CONVERSATION_DURATION_SQL),
+    ("conversation_rank", conv.conversation_rank, conv_ops.CONVERSATION_RANK_SQL),
+    ("claim_signals", conv.claim_signals, claim_ops.CLAIM_SIGNALS_SQL),
+    ("case_id", conv.case_id, claim_ops.CASE_ID_SQL),
+    ("claim_status", conv.claim_status, claim_ops.CLAIM_STATUS_SQL),
+    ("join_claims", conv.join_claims, claim_ops.JOIN_CLAIMS_SQL),
+    ("survey_rank", conv.survey_rank, survey_ops.SURVEY_RANK_SQL),
+    ("join_survey_fifo", conv.join_survey_fifo, survey_ops.JOIN_SURVEY_FIFO_SQL),
+    ("join_daily_isn", conv.join_daily_isn, survey_ops.JOIN_DAILY_ISN_SQL),
 ]
 
 
@@ -60,6 +83,16 @@ def test_job_matches_duckdb(spark, sf01, name, job, sql):
     assert _bag(got) == _bag(want)
 
 
+@pytest.mark.parametrize("name,job,sql", CASES[11:], ids=[c[0] for c in CASES[11:]])
+def test_job_matches_duckdb_on_odd_rows(spark, name, job, sql):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    got = job(spark, odd).collect()
+    want = _duck(odd).execute(sql).fetchall()
+    assert _bag(got) == _bag(want)
+
+
 @pytest.fixture(scope="module")
 def base_all(spark, sf01):
     return conv.dashboard_base(spark, sf01, days=None, load_time="2027-01-01 06:00:00").cache()
