@@ -106,3 +106,61 @@ def hourly_load(base: DataFrame) -> DataFrame:
             F.countDistinct("message_date").alias("dias"),
         )
     )
+
+
+# DuckDB statements of the daily reports that need no text rules (all days).
+def _report_sql(body: str, with_claims: bool = False, with_surveys: bool = False) -> str:
+    from charla.operators.claims import CLAIMS_CTE
+    from charla.operators.conversations import SESSION_DAYS_CTE
+    from charla.operators.messages import DEDUPED_MESSAGES_CTE
+    from charla.operators.surveys import RANKED_SURVEYS_CTE
+
+    sql = "WITH " + SESSION_DAYS_CTE
+    if with_claims:
+        sql += CLAIMS_CTE[len(DEDUPED_MESSAGES_CTE):]
+    if with_surveys:
+        sql += ",\n" + RANKED_SURVEYS_CTE + """,
+matched AS (
+  SELECT m.*, r.orden_enc, r.eval_ia
+  FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY fecha_fin, message_date) AS orden_conv
+        FROM metrics) m
+  LEFT JOIN ranked r ON m.session_id = r.id AND m.orden_conv = r.orden_enc
+)
+"""
+    return sql + body
+
+
+DAILY_ENGAGEMENT_SQL = _report_sql("""
+SELECT message_date, count(*) AS conversaciones,
+       count(*) FILTER (WHERE tipo_sesion = 'Abandono') AS abandonos,
+       CAST(sum(cantidad_mensajes) AS BIGINT) AS mensajes,
+       avg(CAST(CAST((duracion_segundos * 200 + 60) // 120 AS DOUBLE) / 100 AS DECIMAL(24,2))) AS duracion_media_minutos,
+       max(duracion_segundos) AS duracion_max_segundos
+FROM metrics GROUP BY message_date
+""")
+
+CLAIM_FUNNEL_DAILY_SQL = _report_sql("""
+SELECT message_date,
+       CASE WHEN genero_caso = 1 THEN 'RECLAMO_CREADO'
+            WHEN solicitud_creacion_reclamo > 0 THEN 'RECLAMO_INCONCLUSO'
+            WHEN pidio_datos > 0 THEN 'RECLAMO_EN_PROCESO'
+            ELSE 'SIN_RECLAMO' END AS estado_reclamo,
+       count(*) AS conversaciones,
+       count(*) FILTER (WHERE error_reclamos > 0) AS con_error
+FROM claims GROUP BY ALL
+""", with_claims=True)
+
+SURVEY_MATCH_COVERAGE_SQL = _report_sql("""
+SELECT message_date, count(*) AS conversaciones,
+       count(orden_enc) AS con_encuesta,
+       count(*) FILTER (WHERE orden_enc IS NOT NULL AND eval_ia BETWEEN 1 AND 7) AS con_nota_valida,
+       avg(CASE WHEN orden_enc IS NOT NULL AND eval_ia BETWEEN 1 AND 7 THEN CAST(eval_ia AS DOUBLE) END) AS nota_media
+FROM matched GROUP BY message_date
+""", with_surveys=True)
+
+HOURLY_LOAD_SQL = _report_sql("""
+SELECT CAST(hour(timezone('UTC', fecha_inicio)) AS INTEGER) AS hora, count(*) AS conversaciones,
+       count(*) FILTER (WHERE tipo_sesion = 'Abandono') AS abandonos,
+       count(DISTINCT message_date) AS dias
+FROM metrics WHERE fecha_inicio IS NOT NULL GROUP BY 1
+""")

@@ -12,6 +12,7 @@ from charla.jobs import io
 from charla.operators import claims as claim_ops
 from charla.operators import conversations as conv_ops
 from charla.operators import messages as message_ops
+from charla.operators import reports as report_ops
 from charla.operators import surveys as survey_ops
 from charla.plans import refresh as refresh_plans
 from charla.sources import readers
@@ -43,6 +44,16 @@ def _bag(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+def _close(got, want):
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert a == pytest.approx(b, rel=1e-12)
+            else:
+                assert a == b
+
+
 CASES = [
     ("eligible_surveys", conv.eligible_surveys, survey_ops.ELIGIBLE_SURVEYS_SQL),
     ("isn_daily", conv.isn_daily, survey_ops.ISN_DAILY_SQL),
@@ -83,6 +94,23 @@ def test_job_matches_duckdb(spark, sf01, name, job, sql):
     assert _bag(got) == _bag(want)
 
 
+REPORTS = [
+    ("daily_engagement", "daily_engagement", report_ops.DAILY_ENGAGEMENT_SQL),
+    ("claim_funnel_daily", "claim_funnel_daily", report_ops.CLAIM_FUNNEL_DAILY_SQL),
+    ("survey_match_coverage", "survey_match_coverage", report_ops.SURVEY_MATCH_COVERAGE_SQL),
+    ("hourly_load", "hourly_load", report_ops.HOURLY_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", REPORTS, ids=[c[0] for c in REPORTS])
+def test_report_matches_duckdb(spark, sf01, name, job, sql):
+    from charla.jobs import rules
+
+    got = getattr(rules, job)(spark, sf01).collect()
+    want = _duck(sf01).execute(sql).fetchall()
+    _close(_bag(got), _bag(want))
+
+
 @pytest.mark.parametrize("name,job,sql", CASES[11:], ids=[c[0] for c in CASES[11:]])
 def test_job_matches_duckdb_on_odd_rows(spark, name, job, sql):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
