@@ -72,11 +72,12 @@ def survey_rank(eligible: DataFrame) -> DataFrame:
 
     A single user may hold a large share of all answers, so the rank is
     computed in two bounded steps instead of one window over the user: a
-    row number within each (user, day), plus the number of the user's
-    answers on earlier days (a running sum over per-day counts, one row per
-    user and day).  The result equals one row number over the whole user.
+    row number within each (user, hour), plus the number of the user's
+    answers in earlier hours (a running sum over per-hour counts, one row
+    per user and hour).  Answers are ordered by time first, so the result
+    equals one row number over the whole user.
     """
-    dated = eligible.withColumn("_day", F.to_date("Fecha"))
+    dated = eligible.withColumn("_day", F.date_trunc("hour", "Fecha"))
     within_day = dated.withColumn(
         "_n", F.row_number().over(Window.partitionBy("id", "_day").orderBy(*_rank_order()))
     )

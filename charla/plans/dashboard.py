@@ -123,6 +123,17 @@ def dashboard_base(
     conversation and survey ranks count from each session's first day).
     """
     messages = lookback_filter(unpack_messages(raw_sessions), as_of, days)
+    return dashboard_from_messages(messages, surveys, as_of, days, load_time)
+
+
+def dashboard_from_messages(
+    messages: DataFrame,
+    surveys: DataFrame,
+    as_of: str | _dt.date | None = None,
+    days: int | None = 10,
+    load_time: _dt.datetime | str | None = None,
+) -> DataFrame:
+    """``dashboard_base`` from message rows already inside the lookback."""
     conv = conversation_days(messages)
     eligible = eligible_surveys(surveys, as_of, days)
     ranks = conversation_rank(conv.select(*DAY_KEY, "fecha_fin"))

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from charla.functions.numbers import percent_half_up
-from charla.operators.messages import unpack_messages
+from charla.operators.messages import lookback_filter, unpack_messages
 from charla.operators.surveys import eligible_surveys
-from charla.plans.dashboard import dashboard_base
+from charla.plans.dashboard import dashboard_from_messages
 from charla.plans.refresh import now_utc
-from charla.schemas import DASHBOARD_BASE_NOT_NULL, RAW_SESSIONS, SURVEYS
+from charla.schemas import DASHBOARD_BASE_NOT_NULL, MESSAGES, RAW_SESSIONS, SURVEYS
 from charla.sources.tables import upsert_table
 
 
@@ -66,6 +66,11 @@ def start_session_ingest(
     return _trigger(writer, available_now).start(target_path)
 
 
+def session_bucket(session_id, buckets: int):
+    """Bucket of a session id in the stream's message store."""
+    return F.pmod(F.xxhash64(session_id), F.lit(buckets)).cast("int")
+
+
 def start_base_refresh(
     spark: SparkSession,
     source_path: str,
@@ -74,23 +79,48 @@ def start_base_refresh(
     checkpoint: str,
     as_of: str | _dt.date | None = None,
     available_now: bool = True,
+    buckets: int = 64,
+    store_path: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the dashboard base current as raw session files arrive.
 
-    Each batch only names the sessions to recompute; their rows are rebuilt
-    from the whole raw table (so ranks cover each session's full history)
-    and replace everything stored for those sessions, including days that
-    no longer exist.  Replaying a batch after a restart rewrites the same
-    rows.
+    Every batch unpacks its documents into a message store partitioned by a
+    session-hash bucket (one folder per bucket and batch, overwritten when a
+    batch is replayed, so a restart never doubles messages).  It then reads
+    only the buckets of the sessions it touched, rebuilds those sessions
+    over their full history (ranks cover all their days) and replaces
+    everything stored for them, including days that no longer exist.
     """
-    stream = stream_dataset(spark, source_path, RAW_SESSIONS)
+    store = store_path or f"{target_path.rstrip('/')}_messages"
+    stream = stream_dataset(spark, source_path, RAW_SESSIONS, max_files_per_trigger)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        messages = unpack_messages(batch).withColumn(
+            "bucket", session_bucket(F.col("session_id"), buckets)
+        ).withColumn("batch", F.lit(batch_id))
+        (
+            messages.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch")
+            .parquet(store)
+        )
         touched = batch.select("session_id").distinct()
-        raw = spark.read.schema(RAW_SESSIONS).parquet(source_path).join(
-            touched, "session_id", "left_semi"
+        # At most `buckets` values: the store folders this batch must read.
+        hit = [
+            r["bucket"]
+            for r in touched.select(session_bucket(F.col("session_id"), buckets).alias("bucket"))
+            .distinct()
+            .collect()
+        ]
+        stored = (
+            spark.read.schema(MESSAGES).parquet(store)
+            .where(F.col("bucket").isin(hit))
+            .join(touched, "session_id", "left_semi")
+            .select(*MESSAGES.names)
         )
-        fresh = dashboard_base(raw, surveys, as_of, None, now_utc())
+        kept = lookback_filter(stored, as_of, None)
+        fresh = dashboard_from_messages(kept, surveys, as_of, None, now_utc())
         upsert_table(
             fresh,
             target_path,
@@ -121,9 +151,10 @@ def start_survey_isn(
     target_path: str,
     checkpoint: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintain the daily satisfaction breakdown while answers stream in."""
-    counts = survey_band_counts(stream_dataset(spark, source_path, SURVEYS))
+    counts = survey_band_counts(stream_dataset(spark, source_path, SURVEYS, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
