@@ -54,21 +54,26 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # NULL is written as \N and an empty string as "", so both survive a
+    # round trip (a bare empty field would read back as NULL).
+    "nullValue": "\\N",
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """';'-separated CSV with a header of cleaned names and no row-number column.
 
     Quotes are doubled, so values with ';', quotes, backslashes or line
-    breaks round-trip with ``read_csv``.
+    breaks round-trip with ``read_csv``; NULL is written as ``\\N``.
     """
-    clean_column_names(_flat(df)).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    clean_column_names(_flat(df)).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark, path: str) -> DataFrame:
     """Read a dataset written by ``write_csv``; every column is text."""
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, csv_twin: str | None = None) -> None:
