@@ -11,6 +11,7 @@ from charla.operators import breakdowns as bd
 from charla.operators import reports as rp
 from charla.operators import sentiment as st
 from charla.operators import text as tx
+from charla.functions import lexicon as lx
 from charla.operators.conversations import DAY_KEY
 from charla.plans import dashboard as db
 
@@ -175,3 +176,21 @@ def isn_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.hourly_load(_days(spark, data_dir))
+
+
+def breakdown_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations per breakdown tag and sentiment label (all days), in one pass."""
+    typed = _typed(spark, data_dir)
+    inputs = bd.rule_inputs(typed)
+    flags = [fn() for fn in bd.DETECTORS.values()]
+    tags = F.array_compact(F.array(*[F.when(f, F.lit(t)) for f, t in zip(flags, lx.BREAKDOWN_TAGS)]))
+    labelled = inputs.select(
+        *DAY_KEY, tags.alias("tags"), st.label_column(st.short_column()).alias("_r")
+    ).select(*DAY_KEY, "tags", "_r.sentiment", "_r.confidence")
+    labelled = st.apply_overrides(labelled, overrides(spark, data_dir))
+    return rp.breakdown_sentiment_matrix(labelled)
+
+
+def claim_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim case id: first and last day, conversations and sessions (all days)."""
+    return rp.claim_cases(_days(spark, data_dir))

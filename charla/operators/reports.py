@@ -164,3 +164,39 @@ SELECT CAST(hour(timezone('UTC', fecha_inicio)) AS INTEGER) AS hora, count(*) AS
        count(DISTINCT message_date) AS dias
 FROM metrics WHERE fecha_inicio IS NOT NULL GROUP BY 1
 """)
+
+
+def breakdown_sentiment_matrix(labelled_tags: DataFrame) -> DataFrame:
+    """Per breakdown tag and sentiment label: conversations showing both.
+
+    Input rows carry ``tags`` and ``sentiment``; conversations without a tag
+    are counted under the tag 'ninguno'.
+    """
+    tags = F.when(F.size("tags") == 0, F.array(F.lit("ninguno"))).otherwise(F.array_distinct("tags"))
+    exploded = labelled_tags.select(F.explode(tags).alias("tag"), "sentiment")
+    return exploded.groupBy("tag", "sentiment").agg(F.count(F.lit(1)).alias("conversaciones"))
+
+
+def claim_cases(days: DataFrame) -> DataFrame:
+    """Per claim case id: first and last day it appears, conversations and sessions."""
+    with_case = days.where((F.col("genero_caso") == 1) & (F.col("id_reclamo") != ""))
+    return with_case.groupBy("id_reclamo").agg(
+        F.min("message_date").alias("primer_dia"),
+        F.max("message_date").alias("ultimo_dia"),
+        F.count(F.lit(1)).alias("conversaciones"),
+        F.countDistinct("session_id").alias("sesiones"),
+    )
+
+
+# DuckDB statement of the claim case summary (all days).
+def _claim_cases_sql() -> str:
+    from charla.operators.claims import CLAIMS_CTE
+
+    return "WITH " + CLAIMS_CTE + """
+SELECT id_reclamo, min(message_date) AS primer_dia, max(message_date) AS ultimo_dia,
+       count(*) AS conversaciones, count(DISTINCT session_id) AS sesiones
+FROM claims WHERE genero_caso = 1 AND id_reclamo <> '' GROUP BY id_reclamo
+"""
+
+
+CLAIM_CASES_SQL = _claim_cases_sql()

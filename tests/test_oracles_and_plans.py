@@ -99,6 +99,7 @@ REPORTS = [
     ("claim_funnel_daily", "claim_funnel_daily", report_ops.CLAIM_FUNNEL_DAILY_SQL),
     ("survey_match_coverage", "survey_match_coverage", report_ops.SURVEY_MATCH_COVERAGE_SQL),
     ("hourly_load", "hourly_load", report_ops.HOURLY_LOAD_SQL),
+    ("claim_cases", "claim_cases", report_ops.CLAIM_CASES_SQL),
 ]
 
 

@@ -232,3 +232,22 @@ def test_summary_start_and_pairs_match_python(spark, folder):
         if sorted(pairs.get(key, [])) != pairs_for(conv):
             bad.append((key, "pairs", sorted(pairs.get(key, [])), pairs_for(conv)))
     assert not bad, bad[:5]
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=["sf0.01", "odd"])
+def test_breakdown_sentiment_matrix_matches_python(spark, folder):
+    from collections import Counter
+
+    if not os.path.isdir(folder):
+        pytest.skip("missing tables")
+    over = {r["session_id"]: r["sentiment"] for r in spark.read.parquet(os.path.join(folder, "sentiment_overrides.parquet")).collect()}
+    typed = rules._typed(spark, folder).select(*DAY_KEY, "tipo_sesion", "conversation").collect()
+    want = Counter()
+    for row in typed:
+        conv = [(m["role"], m["content"], m["timestamp"]) for m in row["conversation"]]
+        found = rules_for(conv, row["tipo_sesion"])
+        label = over[row["session_id"]] if row["session_id"] in over else found["label"][0]
+        for tag in found["tags"] or ["ninguno"]:
+            want[(tag, label)] += 1
+    got = {(r["tag"], r["sentiment"]): r["conversaciones"] for r in rules.breakdown_sentiment_matrix(spark, folder).collect()}
+    assert got == dict(want)
