@@ -15,7 +15,12 @@ def daily_engagement(base: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("conversaciones"),
         F.count_if(F.col("tipo_sesion") == lx.SESSION_ABANDONED).alias("abandonos"),
         F.sum("cantidad_mensajes").cast("bigint").alias("mensajes"),
-        F.avg(F.col("duracion_minutos").cast("double")).alias("duracion_media_minutos"),
+        # Mean of exact hundredths: one integer sum divided once, so the
+        # result is the double nearest to the true mean.
+        (
+            F.sum((F.col("duracion_minutos") * 100).cast("bigint"))
+            / (F.count("duracion_minutos") * 100)
+        ).alias("duracion_media_minutos"),
         F.max("duracion_segundos").alias("duracion_max_segundos"),
     )
 
