@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from charla.functions.numbers import percent_half_up
 from charla.operators.surveys import daily_bands, eligible_surveys
 from charla.plans.dashboard import report_period
-from charla.sources.writers import write_json
+from charla.sources.writers import read_json, write_json
 
 
 def report_frame(records: DataFrame, surveys: DataFrame) -> DataFrame:
@@ -66,8 +66,14 @@ def report_frame(records: DataFrame, surveys: DataFrame) -> DataFrame:
 
 
 def report_dataset(records: DataFrame, surveys: DataFrame, folder: str) -> DataFrame:
-    """Write the records and the report data as JSON under ``folder``; return the report row."""
-    report = report_frame(records, surveys)
+    """Write the records and the report data as JSON under ``folder``; return the report row.
+
+    The records are written first and the period is read from the written
+    records, so the records plan runs once.
+    """
+    spark = records.sparkSession
     write_json(records, f"{folder}/records")
+    stored = read_json(spark, f"{folder}/records", records.schema)
+    report = report_frame(stored, surveys)
     write_json(report, f"{folder}/report")
-    return report
+    return read_json(spark, f"{folder}/report", report.schema)

@@ -130,6 +130,10 @@ def upsert_table(
     """
     spark = source.sparkSession
     match_on = tuple(match_on or keys)
+    ensure_checkpoint_dir(spark)
+    # The source feeds the key check, the match keys and the union: compute
+    # it once (it is often a whole dashboard plan) and read it three times.
+    source = source.checkpoint(eager=True)
     if check_unique:
         assert_unique_keys(source, keys)
     if not table_exists(spark, path):
@@ -158,7 +162,6 @@ def upsert_table(
 
     kept = old.join(src_keys, _key_match(old, src_keys, match_on), "left_anti")
     merged = kept.unionByName(source)
-    ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
     vacated = []
     if partition_by and not set(partition_by) <= set(match_on):

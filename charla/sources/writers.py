@@ -81,7 +81,8 @@ def write_parquet(df: DataFrame, path: str, csv_twin: str | None = None) -> None
     clean = clean_column_names(df)
     clean.write.mode("overwrite").parquet(path)
     if csv_twin:
-        write_csv(clean, csv_twin)
+        # The twin is written from the stored Parquet, not by recomputing the frame.
+        write_csv(df.sparkSession.read.parquet(path), csv_twin)
 
 
 JSON_OPTIONS = {
