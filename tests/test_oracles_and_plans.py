@@ -160,7 +160,10 @@ def test_odd_tables_run(spark):
         pytest.skip("no odd tables")
     from charla.jobs import rules
 
-    assert conv.dashboard_base(spark, odd, days=None).count() > 0
+    base = conv.dashboard_base(spark, odd, days=None)
+    assert base.count() == base.select("session_id", "message_date").distinct().count() > 0
     recs = rules.dashboard_records(spark, odd, None, None)
-    assert recs.count() == recs.select("id", "date").distinct().count() or recs.count() > 0
-    assert rules.breakdown_tags(spark, odd).count() > 0
+    assert recs.count() == base.where("expires_at IS NOT NULL").count()
+    assert recs.count() == recs.select("id", "date").distinct().count()
+    tags = rules.breakdown_tags(spark, odd)
+    assert tags.count() == conv.session_day_history(spark, odd).count()
