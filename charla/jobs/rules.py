@@ -24,14 +24,8 @@ def decoded_conversations(spark: SparkSession, data_dir: str, with_types: bool =
     """Decoded conversations of every session-day (no lookback)."""
     days = _days(spark, data_dir)
     cols = [*DAY_KEY, "tipo_sesion", "fecha_inicio"] if with_types else list(DAY_KEY)
-    return days.select(
-        *cols,
-        tx.decode_conversation(F.transform(F.col("history"), lambda m: F.struct(
-            m["role"].alias("role"),
-            F.coalesce(m["content"], F.lit("")).alias("content"),
-            F.coalesce(m["timestamp"], F.lit("")).alias("timestamp"),
-        ))).alias("conversation"),
-    )
+    history = tx.coerce_history_column(F.col("history"), days.schema["history"].dataType)
+    return days.select(*cols, tx.decode_conversation(history).alias("conversation"))
 
 
 def coerce_history(spark: SparkSession, data_dir: str) -> DataFrame:
