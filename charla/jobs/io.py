@@ -5,6 +5,7 @@ back."""
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -199,3 +200,59 @@ def isn_total(spark: SparkSession, data_dir: str, fecha_desde: str = "2026-10-01
     from charla.operators.surveys import isn_total as total
 
     return total(isn_breakdown(spark, data_dir, fecha_desde, fecha_hasta))
+
+
+def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every refresh spec that passes its check, in spec order, into new tables.
+
+    Python specs dispatch to the library's builders (dashboard base; the
+    sentiment table from the stored base); SQL specs run the shipped query
+    text over their temporary view (raw sessions are exposed unpacked, one
+    row per message).  Returns one row per spec: its target, mode, rows
+    after the run, and the problem that kept it from running, if any.
+    """
+    from charla.operators.messages import unpack_messages
+    from charla.sources.readers import read_sql_file
+
+    use_utc(spark)
+    folder = run_folder(spark, "table_refresh")
+    specs = refresh_specs(spark, data_dir)
+    checks = {r["nombre"]: r for r in rf.refresh_spec_check(specs).collect()}
+    raw, answers, labels = sessions(spark, data_dir), surveys(spark, data_dir), overrides(spark, data_dir)
+    paths = {r["nombre"]: f"{folder}/{r['full_name']}" for r in checks.values()}
+    base_spec = next((n for n, r in checks.items() if r["accepted"] and r["origen"] == "python" and r["modo"] == "merge"
+                      and n.endswith("dashboard_base")), None)
+
+    def build_base(session, spec):
+        return db.dashboard_base(raw, answers, DEFAULT_AS_OF, spec.get("where"))
+
+    def build_sentiment(session, spec):
+        base = read_table(session, paths[base_spec], DASHBOARD_BASE)
+        return db.sentiment_from_base(base, labels, DEFAULT_AS_OF, spec.get("where"))
+
+    builders = {("jobs.base", "dashboard_base"): build_base, ("jobs.sentiment", "sentiment_table"): build_sentiment}
+    views = {"raw.bot.chat_sessions": unpack_messages(raw), "raw.survey.responses": answers}
+    ordered = sorted(specs.collect(), key=lambda r: (r["python_function"] != "dashboard_base", r["nombre"]))
+    out = []
+    for row in ordered:
+        spec = row.asDict()
+        check = checks[spec["nombre"]]
+        rows = None
+        problem = check["problem"]
+        if problem is None and spec["origen"] == "python" and (spec["python_path"], spec["python_function"]) not in builders:
+            problem = "python_function"
+        if problem is None:
+            if spec["origen"] == "sql":
+                views[spec["origen_datos"]].createOrReplaceTempView(spec["view_temp"])
+            columns = DASHBOARD_BASE.names
+            table = rf.refresh_table(
+                spark, spec, builders, paths[spec["nombre"]],
+                partition_by=rf.layout_columns(spec, columns),
+                sql_loader=lambda p: read_sql_file(os.path.basename(p)),
+                sql_args={"as_of": DEFAULT_AS_OF},
+            )
+            rows = table.count()
+        out.append((spec["nombre"], check["full_name"], check["modo"], rows, problem))
+    return spark.createDataFrame(
+        out, "nombre string, full_name string, modo string, filas bigint, problem string"
+    )

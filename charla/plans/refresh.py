@@ -96,13 +96,20 @@ def refresh_table(
     partition_by: Sequence[str] = (),
     load_time: _dt.datetime | None = None,
     sql_loader: Callable[[str], str] | None = None,
+    sql_args: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Build one table from its spec (a function or SQL), stamp it and save it.
 
     ``builders`` maps ``(python_path, python_function)`` to callables
-    ``f(spark, spec)``.  An unknown source kind or mode raises.
+    ``f(spark, spec)``.  SQL specs run their query text with bound
+    parameters ``view`` (the spec's temporary view), ``dias`` (its lookback)
+    and any ``sql_args``.  An unknown builder, source kind or mode raises.
+    Returns the table as saved.
     """
     origen = spec.get("origen")
+    mode = (spec.get("modo") or "").lower()
+    if mode not in WRITE_MODES:
+        raise ValueError(f"unsupported write mode {spec.get('modo')!r}")
     if origen == "python":
         key = (spec.get("python_path"), spec.get("python_function"))
         if key not in builders:
@@ -111,12 +118,22 @@ def refresh_table(
     elif origen == "sql":
         if sql_loader is None:
             raise ValueError("SQL sources need a sql_loader")
-        df = spark.sql(sql_loader(spec["query_sql_path"]), args={"dias": spec.get("where")})
+        args = {"view": spec.get("view_temp"), "dias": spec.get("where"), **dict(sql_args or {})}
+        df = spark.sql(sql_loader(spec["query_sql_path"]), args=args)
     else:
         raise ValueError(f"unsupported source kind {origen!r}")
-    df = load_stamp(df, load_time or now_utc())
-    save(df, path, spec.get("modo"), spec.get("primary_key") or (), partition_by)
-    return df
+    stamped = load_stamp(df, load_time or now_utc())
+    save(stamped, path, mode, spec.get("primary_key") or (), partition_by)
+    return spark.read.parquet(path)
+
+
+def layout_columns(spec: Mapping[str, Any], columns: Sequence[str]) -> list[str]:
+    """Partition columns of a spec: its ``partition_by`` when it names a column.
+
+    A layout clause such as 'CLUSTER BY AUTO' is not a partition column.
+    """
+    value = spec.get("partition_by")
+    return [value] if value and value in columns else []
 
 
 def refresh_dashboard_base(

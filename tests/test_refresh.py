@@ -60,3 +60,35 @@ def test_daily_refresh_writes_base_then_sentiment(spark, sf001, scratch_dir):
     cols = [c for c in SENTIMENT.names if c != "fecha_carga"]
     assert _bag(sent, cols) == _bag(sentiment_from_base(base, labels, "2026-12-31", 3), cols)
     assert sent.where(F.col("fecha_carga").isNull()).count() == 0
+
+
+def test_spec_driven_refresh_sql_tables_match_operators(spark, sf001, scratch_dir):
+    from charla.operators.messages import lookback_filter, unpack_messages
+    from charla.operators.surveys import eligible_surveys, isn_daily
+    from charla.sources.readers import read_sql_file
+
+    raw, answers = sessions(spark, sf001), surveys(spark, sf001)
+    unpack_messages(raw).createOrReplaceTempView("tmp_msgs_test")
+    answers.createOrReplaceTempView("tmp_isn_test")
+
+    def loader(p):
+        return read_sql_file(os.path.basename(p))
+
+    msgs_spec = {"origen": "sql", "modo": "APPEND", "view_temp": "tmp_msgs_test", "where": 3,
+                 "query_sql_path": "queries/messages.sql", "primary_key": []}
+    isn_spec = {"origen": "sql", "modo": "merge", "view_temp": "tmp_isn_test", "where": 30,
+                "query_sql_path": "queries/isn_daily.sql", "primary_key": ["fecha"]}
+    args = {"as_of": dt.date(2026, 12, 31)}
+    got_msgs = rf.refresh_table(spark, msgs_spec, {}, os.path.join(scratch_dir, "m"), sql_loader=loader, sql_args=args)
+    want_msgs = lookback_filter(unpack_messages(raw), "2026-12-31", 3)
+    assert _bag(got_msgs, want_msgs.columns) == _bag(want_msgs, want_msgs.columns)
+    got_isn = rf.refresh_table(spark, isn_spec, {}, os.path.join(scratch_dir, "i"), sql_loader=loader, sql_args=args)
+    want_isn = isn_daily(eligible_surveys(answers, "2026-12-31", 30))
+    assert _bag(got_isn, ["fecha", "isn"]) == _bag(want_isn, ["fecha", "isn"])
+    bad = dict(isn_spec, modo="replace")
+    try:
+        rf.refresh_table(spark, bad, {}, os.path.join(scratch_dir, "x"), sql_loader=loader, sql_args=args)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("an unsupported mode must raise")
