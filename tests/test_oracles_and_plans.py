@@ -167,3 +167,27 @@ def test_odd_tables_run(spark):
     assert recs.count() == recs.select("id", "date").distinct().count()
     tags = rules.breakdown_tags(spark, odd)
     assert tags.count() == conv.session_day_history(spark, odd).count()
+
+
+def test_results_do_not_depend_on_partitioning_or_order(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from charla.jobs.common import overrides, sessions, surveys
+    from charla.plans.dashboard import dashboard_base
+    from charla.plans.flagship import with_sentiment
+
+    raw, answers = sessions(spark, sf001), surveys(spark, sf001)
+    shuffled_raw = raw.repartition(7).orderBy(F.rand(seed=3))
+    shuffled_answers = answers.repartition(5).orderBy(F.rand(seed=4))
+    cols = [c for c in with_sentiment(dashboard_base(raw, answers, "2026-12-31", None), None).columns if c != "fecha_carga"]
+    one = with_sentiment(dashboard_base(raw, answers, "2026-12-31", None), overrides(spark, sf001))
+    two = with_sentiment(dashboard_base(shuffled_raw, shuffled_answers, "2026-12-31", None), overrides(spark, sf001))
+    assert _bag(one.select(*cols).collect()) == _bag(two.select(*cols).collect())
+
+
+def test_sentiment_plan_runs_only_the_similarity_udf_in_python(spark, sf01):
+    from charla.jobs import rules
+
+    plan = rules.sentiment_table(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan
+    assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
