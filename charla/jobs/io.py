@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from charla.jobs.common import ALL_DAYS, DEFAULT_AS_OF, overrides, refresh_specs, sessions, surveys
 from charla.plans import dashboard as db
 from charla.plans import refresh as rf
-from charla.schemas import DASHBOARD_BASE, SENTIMENT
+from charla.schemas import DASHBOARD_BASE, MESSAGES, SENTIMENT
 from charla.session import run_folder, use_utc
 from charla.sources import readers, writers
 from charla.sources.tables import read_table
@@ -155,7 +155,7 @@ def session_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, dataset_path(data_dir, "chat_sessions"), f"{folder}/messages", f"{folder}/_checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/messages")
+    return spark.read.parquet(f"{folder}/messages").select(*MESSAGES.names)
 
 
 def base_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

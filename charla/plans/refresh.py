@@ -152,6 +152,37 @@ def refresh_dashboard_base(
     upsert_table(fresh, path, key, ["message_date"], DASHBOARD_BASE_NOT_NULL)
 
 
+def refresh_dashboard_base_from_messages(
+    spark: SparkSession,
+    message_table: str,
+    surveys: DataFrame,
+    path: str,
+    as_of: str | _dt.date | None = None,
+    days: int | None = 10,
+    key: Sequence[str] = DASHBOARD_BASE_KEY,
+    load_time: _dt.datetime | None = None,
+) -> None:
+    """Like ``refresh_dashboard_base``, from the message table the ingest
+    stream keeps (partitioned by ``message_date``): only the partitions of
+    the lookback are read, and no document is parsed again.
+    """
+    from charla.operators.messages import lookback_filter, lookback_start
+    from charla.plans.dashboard import dashboard_from_messages
+    from charla.schemas import MESSAGES
+
+    from pyspark.sql import types as T
+
+    stored_schema = T.StructType([*MESSAGES.fields, T.StructField("message_date", T.DateType())])
+    stored = spark.read.schema(stored_schema).parquet(message_table)
+    start = lookback_start(as_of, days)
+    if start is not None:
+        stored = stored.where(F.col("message_date") >= F.lit(start))
+    messages = lookback_filter(stored.select(*MESSAGES.names), as_of, days)
+    create_table(spark, path, DASHBOARD_BASE, ["message_date"])
+    fresh = dashboard_from_messages(messages, surveys, as_of, days, load_time or now_utc())
+    upsert_table(fresh, path, key, ["message_date"], DASHBOARD_BASE_NOT_NULL)
+
+
 def refresh_sentiment(
     spark: SparkSession,
     base_path: str,

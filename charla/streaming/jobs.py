@@ -58,8 +58,12 @@ def start_session_ingest(
 ) -> StreamingQuery:
     """Unpack newly arriving raw session files into a message table."""
     messages = unpack_messages(stream_dataset(spark, source_path, RAW_SESSIONS, max_files_per_trigger))
+    # Partitioned by the message's UTC day, so refreshes read only the days
+    # of their lookback instead of re-parsing every document.
     writer = (
-        messages.writeStream.format("parquet")
+        messages.withColumn("message_date", F.to_date("message_timestamp"))
+        .writeStream.format("parquet")
+        .partitionBy("message_date")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )

@@ -63,6 +63,16 @@ def test_session_ingest_restart(spark, sf001, scratch_dir):
     cols = unpack_messages(raw).columns
     assert _bag(spark.read.parquet(target), cols) == _bag(unpack_messages(raw), cols)
 
+    # A refresh from the stored messages equals one from the raw documents.
+    from charla.plans import refresh as rf
+
+    answers = surveys(spark, sf001)
+    from_store, from_raw = os.path.join(scratch_dir, "b1"), os.path.join(scratch_dir, "b2")
+    rf.refresh_dashboard_base_from_messages(spark, target, answers, from_store, "2026-12-31", 10)
+    rf.refresh_dashboard_base(raw, answers, from_raw, "2026-12-31", 10)
+    names = [c for c in DASHBOARD_BASE.names if c != "fecha_carga"]
+    assert _bag(read_table(spark, from_store, DASHBOARD_BASE), names) == _bag(read_table(spark, from_raw, DASHBOARD_BASE), names)
+
 
 def test_survey_isn_stream_restart(spark, sf001, scratch_dir):
     answers = surveys(spark, sf001)
