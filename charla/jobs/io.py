@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from charla.jobs.common import ALL_DAYS, DEFAULT_AS_OF, overrides, refresh_specs, sessions, surveys
+from charla.jobs.common import DEFAULT_AS_OF, overrides, refresh_specs, sessions, surveys
 from charla.plans import dashboard as db
 from charla.plans import refresh as rf
 from charla.schemas import DASHBOARD_BASE, MESSAGES, SENTIMENT

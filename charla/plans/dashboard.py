@@ -267,6 +267,3 @@ def report_period(records: DataFrame) -> DataFrame:
         F.max(day).alias("fecha_hasta"),
     )
 
-
-def as_of_date(value) -> _dt.date:
-    return as_date(value)
