@@ -33,7 +33,6 @@ from charla.operators.conversations import (
 )
 from charla.operators.messages import (
     DEDUPE_KEY,
-    as_date,
     lookback_filter,
     lookback_start,
     unpack_messages,
