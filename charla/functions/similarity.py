@@ -40,8 +40,18 @@ def _at_least(matcher: SequenceMatcher, threshold: float) -> float | None:
 
 
 def any_later_similar(texts, min_len: int, threshold: float) -> bool:
-    """True when some text of ``min_len`` or more characters is similar to a later one."""
+    """True when some text of ``min_len`` or more characters is similar to a later one.
+
+    A text that recurs verbatim has ratio 1.0, so repeats are found by a set
+    lookup before any pair is compared.
+    """
     items = [t or "" for t in texts]
+    seen = set()
+    for t in items:
+        if t in seen:
+            return True
+        if len(t) >= min_len:
+            seen.add(t)
     for j in range(1, len(items)):
         b = items[j]
         if not b:
@@ -64,28 +74,46 @@ def any_next_similar(texts, min_len_exclusive: int, threshold: float) -> bool:
         a, b = items[i], items[i + 1]
         if len(a) <= min_len_exclusive or not b:
             continue
+        if a == b:
+            return True
         if _at_least(SequenceMatcher(None, a, b), threshold) is not None:
             return True
     return False
 
 
 def first_later_similar(roles, texts, threshold: float) -> list[dict]:
-    """For each message, the first later message of the same role that is similar."""
+    """For each message, the first later message of the same role that is similar.
+
+    The next verbatim repeat (ratio 1.0) bounds the search: only messages
+    before it need a comparison.
+    """
     roles = list(roles)
     items = [t or "" for t in texts]
+    next_same = [None] * len(items)
+    last_seen: dict = {}
+    for k in range(len(items) - 1, -1, -1):
+        key = (roles[k], items[k])
+        next_same[k] = last_seen.get(key)
+        last_seen[key] = k
     found = []
     for i, (role, a) in enumerate(zip(roles, items)):
         if role not in ("user", "assistant") or not a:
             continue
+        stop = next_same[i] if next_same[i] is not None else len(items)
         matcher = SequenceMatcher(None, a, "")
-        for j in range(i + 1, len(items)):
+        hit = None
+        for j in range(i + 1, stop):
             if roles[j] != role or not items[j]:
                 continue
             matcher.set_seq2(items[j])
             r = _at_least(matcher, threshold)
             if r is not None:
-                found.append({"position": i, "similar_position": j, "ratio": float(r)})
+                hit = (j, r)
                 break
+        if hit is None and next_same[i] is not None:
+            hit = (next_same[i], 1.0)
+        if hit is not None:
+            found.append({"position": i, "similar_position": hit[0], "ratio": float(hit[1])})
     return found
 
 
