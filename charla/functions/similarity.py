@@ -84,37 +84,40 @@ def any_next_similar(texts, min_len_exclusive: int, threshold: float) -> bool:
 def first_later_similar(roles, texts, threshold: float) -> list[dict]:
     """For each message, the first later message of the same role that is similar.
 
-    The next verbatim repeat (ratio 1.0) bounds the search: only messages
-    before it need a comparison.
+    Later messages are visited in order and each one's difflib index is
+    built once; it is compared with every earlier message of its role that
+    has no match yet, so the first hit of a message is its smallest later
+    position.  A verbatim repeat has ratio 1.0 without a comparison.
     """
     roles = list(roles)
     items = [t or "" for t in texts]
-    next_same = [None] * len(items)
-    last_seen: dict = {}
-    for k in range(len(items) - 1, -1, -1):
-        key = (roles[k], items[k])
-        next_same[k] = last_seen.get(key)
-        last_seen[key] = k
-    found = []
-    for i, (role, a) in enumerate(zip(roles, items)):
-        if role not in ("user", "assistant") or not a:
+    open_by_role: dict[str, list[int]] = {"user": [], "assistant": []}
+    found = {}
+    for j, (role, b) in enumerate(zip(roles, items)):
+        if role not in open_by_role:
             continue
-        stop = next_same[i] if next_same[i] is not None else len(items)
-        matcher = SequenceMatcher(None, a, "")
-        hit = None
-        for j in range(i + 1, stop):
-            if roles[j] != role or not items[j]:
-                continue
-            matcher.set_seq2(items[j])
-            r = _at_least(matcher, threshold)
-            if r is not None:
-                hit = (j, r)
-                break
-        if hit is None and next_same[i] is not None:
-            hit = (next_same[i], 1.0)
-        if hit is not None:
-            found.append({"position": i, "similar_position": hit[0], "ratio": float(hit[1])})
-    return found
+        waiting = open_by_role[role]
+        if b and waiting:
+            matcher = SequenceMatcher(None, "", b)
+            still = []
+            for i in waiting:
+                a = items[i]
+                if a == b:
+                    found[i] = (j, 1.0)
+                    continue
+                matcher.set_seq1(a)
+                r = _at_least(matcher, threshold)
+                if r is None:
+                    still.append(i)
+                else:
+                    found[i] = (j, r)
+            open_by_role[role] = waiting = still
+        if b:
+            waiting.append(j)
+    return [
+        {"position": i, "similar_position": j, "ratio": float(r)}
+        for i, (j, r) in sorted(found.items())
+    ]
 
 
 def repeat_loop(texts: Column, min_len: int = 8, threshold: float = 0.82) -> Column:

@@ -42,9 +42,11 @@ def sentiment_daily_mix(sentiments: DataFrame) -> DataFrame:
 
 
 def _daily_item_counts(rows: DataFrame, array_col: str, item: str) -> DataFrame:
+    # explode_outer: a plain explode gets an inferred "non-empty" filter that
+    # the optimizer pushes down by recomputing the array (and any UDF in it).
     exploded = rows.select(
-        "message_date", F.explode(F.array_distinct(F.col(array_col))).alias(item)
-    )
+        "message_date", F.explode_outer(F.array_distinct(F.col(array_col))).alias(item)
+    ).where(F.col(item).isNotNull())
     return exploded.groupBy("message_date", item).agg(
         F.count(F.lit(1)).alias("conversaciones")
     )
@@ -178,7 +180,7 @@ def breakdown_sentiment_matrix(labelled_tags: DataFrame) -> DataFrame:
     are counted under the tag 'ninguno'.
     """
     tags = F.when(F.size("tags") == 0, F.array(F.lit("ninguno"))).otherwise(F.array_distinct("tags"))
-    exploded = labelled_tags.select(F.explode(tags).alias("tag"), "sentiment")
+    exploded = labelled_tags.select(F.explode_outer(tags).alias("tag"), "sentiment")
     return exploded.groupBy("tag", "sentiment").agg(F.count(F.lit(1)).alias("conversaciones"))
 
 

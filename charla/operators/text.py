@@ -113,7 +113,10 @@ def similar_messages(decoded: DataFrame, threshold: float = 0.82) -> DataFrame:
     pairs = decoded.select(
         *DAY_KEY, roles.alias("_roles"), similar_pairs(roles, texts, threshold).alias("_pairs")
     )
-    return pairs.select(*DAY_KEY, "_roles", F.inline("_pairs")).select(
+    # The outer form gets no inferred "non-empty array" filter, which the
+    # optimizer would push down by evaluating the UDF a second time.
+    exploded = pairs.select(*DAY_KEY, "_roles", F.inline_outer("_pairs"))
+    return exploded.where(F.col("position").isNotNull()).select(
         *DAY_KEY,
         F.get(F.col("_roles"), F.col("position")).alias("role"),
         "position",
