@@ -191,3 +191,17 @@ def test_sentiment_plan_runs_only_the_similarity_udf_in_python(spark, sf01):
     plan = rules.sentiment_table(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_each_document_is_parsed_once(spark, sf01):
+    plan = conv.lookback_filter(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    # one parse of the document, one of its history text
+    assert plan.count("from_json") == 2
+
+
+@pytest.mark.parametrize("job", ["similar_messages", "breakdown_daily_counts", "breakdown_tags", "sentiment_table"])
+def test_similarity_udf_runs_once(spark, sf01, job):
+    from charla.jobs import rules
+
+    plan = getattr(rules, job)(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
