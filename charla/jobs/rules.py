@@ -176,10 +176,21 @@ def breakdown_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversations per breakdown tag and sentiment label (all days), in one pass."""
     typed = _typed(spark, data_dir)
     inputs = bd.rule_inputs(typed)
-    flags = [fn() for fn in bd.DETECTORS.values()]
-    tags = F.array_compact(F.array(*[F.when(f, F.lit(t)) for f, t in zip(flags, lx.BREAKDOWN_TAGS)]))
-    labelled = inputs.select(
-        *DAY_KEY, tags.alias("tags"), st.label_column(st.short_column()).alias("_r")
+    flags = inputs.select(
+        *DAY_KEY,
+        "user_text",
+        "asst_text",
+        "_user",
+        "_n",
+        "tipo_sesion",
+        *[fn().alias(name) for name, fn in bd.DETECTORS.items()],
+    )
+    tags = F.array_compact(
+        F.array(*[F.when(F.col(name), F.lit(t)) for name, t in zip(bd.DETECTORS, lx.BREAKDOWN_TAGS)])
+    )
+    loop = F.col("user_repeat_loop") | F.col("tracking_loop")
+    labelled = flags.select(
+        *DAY_KEY, tags.alias("tags"), st.label_column(st.short_column(), loop).alias("_r")
     ).select(*DAY_KEY, "tags", "_r.sentiment", "_r.confidence")
     labelled = st.apply_overrides(labelled, overrides(spark, data_dir))
     return rp.breakdown_sentiment_matrix(labelled)

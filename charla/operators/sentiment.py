@@ -159,9 +159,14 @@ def sentiment_override(conversations: DataFrame, overrides: DataFrame) -> DataFr
     )
 
 
-def label_column(short: Column) -> Column:
-    """(sentiment, confidence) from the short rules or the top score."""
-    scores = score_columns(_loop_for_scoring(short))
+def label_column(short: Column, loop: Column | None = None) -> Column:
+    """(sentiment, confidence) from the short rules or the top score.
+
+    ``loop`` is the user-repeat-or-tracking flag when the caller already has
+    it (it is computed here otherwise, skipping the similarity work for
+    short conversations).
+    """
+    scores = score_columns(_loop_for_scoring(short) if loop is None else loop)
     top = F.greatest(*scores.values())
     winner = F.when(scores["frustracion"] == top, F.lit(lx.SCORED_LABELS[0]))
     for name, label in zip(list(scores)[1:], lx.SCORED_LABELS[1:]):
