@@ -19,19 +19,35 @@ from charla.plans.dashboard import report_period
 from charla.sources.writers import read_json, write_json
 
 
-def report_frame(records: DataFrame, surveys: DataFrame) -> DataFrame:
-    """One row: conversaciones, fecha_desde, fecha_hasta, por_dia, total, disponible."""
+def report_frame(
+    records: DataFrame,
+    surveys: DataFrame | None,
+    daily: DataFrame | None = None,
+    include_isn: bool = True,
+) -> DataFrame:
+    """One row: conversaciones, fecha_desde, fecha_hasta, por_dia, total, disponible.
+
+    The daily satisfaction comes from ``surveys`` over the records' period,
+    or from ``daily`` (rows shaped like ``isn_breakdown``) when the caller
+    supplies it; ``include_isn=False`` leaves it out (empty ``por_dia``,
+    zero totals, ``disponible`` false).
+    """
     period = report_period(records).first()
     start, end = period["fecha_desde"], period["fecha_hasta"]
-    eligible = eligible_surveys(surveys, days=None)
-    if start is None or end is None:
-        in_range = eligible.where(F.lit(False))
+    if daily is None:
+        if not include_isn or surveys is None or start is None or end is None:
+            in_range = eligible_surveys(surveys if surveys is not None else _no_surveys(records), days=None)
+            in_range = in_range.where(F.lit(False))
+        else:
+            in_range = eligible_surveys(surveys, days=None).where(
+                (F.col("Fecha") >= F.lit(start).cast("timestamp"))
+                & (F.col("Fecha") < F.lit(end + _dt.timedelta(days=1)).cast("timestamp"))
+            )
+        daily = daily_bands(in_range)
+    elif not include_isn or start is None or end is None:
+        daily = daily.where(F.lit(False))
     else:
-        in_range = eligible.where(
-            (F.col("Fecha") >= F.lit(start).cast("timestamp"))
-            & (F.col("Fecha") < F.lit(end + _dt.timedelta(days=1)).cast("timestamp"))
-        )
-    daily = daily_bands(in_range)
+        daily = daily.where(F.col("fecha").between(F.lit(start), F.lit(end)))
     band_sums = [
         F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
         for c in ("total_respuestas", "satisfecho_6_7", "neutro_5", "insatisfecho_1_4")
@@ -65,7 +81,19 @@ def report_frame(records: DataFrame, surveys: DataFrame) -> DataFrame:
     )
 
 
-def report_dataset(records: DataFrame, surveys: DataFrame, folder: str) -> DataFrame:
+def _no_surveys(records: DataFrame) -> DataFrame:
+    from charla.schemas import SURVEYS
+
+    return records.sparkSession.createDataFrame([], SURVEYS)
+
+
+def report_dataset(
+    records: DataFrame,
+    surveys: DataFrame | None,
+    folder: str,
+    daily: DataFrame | None = None,
+    include_isn: bool = True,
+) -> DataFrame:
     """Write the records and the report data as JSON under ``folder``; return the report row.
 
     The records are written first and the period is read from the written
@@ -74,6 +102,6 @@ def report_dataset(records: DataFrame, surveys: DataFrame, folder: str) -> DataF
     spark = records.sparkSession
     write_json(records, f"{folder}/records")
     stored = read_json(spark, f"{folder}/records", records.schema)
-    report = report_frame(stored, surveys)
+    report = report_frame(stored, surveys, daily, include_isn)
     write_json(report, f"{folder}/report")
     return read_json(spark, f"{folder}/report", report.schema)

@@ -83,3 +83,20 @@ def test_refresh_spec_check(spark, sf01):
     for r in got.values():
         assert r["accepted"] == (r["problem"] is None)
         assert r["modo"] == r["modo"].lower()
+
+
+def test_report_with_supplied_or_no_satisfaction(spark, sf001, scratch_dir):
+    from charla.jobs import rules
+    from charla.jobs.common import surveys
+    from charla.operators.surveys import isn_breakdown
+    from charla.plans.report import report_dataset
+
+    records = rules.dashboard_records(spark, sf001)
+    answers = surveys(spark, sf001)
+    own = report_dataset(records, answers, os.path.join(scratch_dir, "a")).first()
+    daily = isn_breakdown(answers, "2026-10-01", "2026-12-31")
+    supplied = report_dataset(records, None, os.path.join(scratch_dir, "b"), daily=daily).first()
+    assert own["por_dia"] == supplied["por_dia"] and own["total"] == supplied["total"]
+    off = report_dataset(records, answers, os.path.join(scratch_dir, "c"), include_isn=False).first()
+    assert off["por_dia"] == [] and off["total"]["total_respuestas"] == 0 and off["disponible"] is False
+    assert off["conversaciones"] == own["conversaciones"]
