@@ -1,4 +1,4 @@
-"""Builders of small conversations for rule tests."""
+"""Builders of small, made-up conversations and sessions for rule tests."""
 
 from __future__ import annotations
 

@@ -9,6 +9,9 @@ from charla.plans.dashboard import conversation_days
 from tests.helpers import raw_session
 
 
+# Sessions and messages in these tests are made up for the test.
+
+
 def _raw(spark, rows):
     return spark.createDataFrame(rows, "session_id string, documento_json_crudo string")
 

@@ -7,6 +7,8 @@ from tests.helpers import conversations
 
 U, A = "user", "assistant"
 
+# The conversations below are made up for the test.
+
 CASES = [
     ([], "Error", 0.18),
     ([(U, "no sirve"), (A, "No logré entender")], "Error", 0.18),

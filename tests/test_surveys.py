@@ -17,6 +17,9 @@ SCHEMA = (
 )
 
 
+# Survey answers in these tests are made up for the test.
+
+
 def _answers(spark, rows):
     full = [
         (i, uid, ts, ev, "5", "Si", "Si", "robot", "robot") for i, (uid, ts, ev) in enumerate(rows)

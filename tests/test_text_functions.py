@@ -13,6 +13,9 @@ from charla.functions.text import normalize, percent_decode
 from charla.sources.writers import clean_name
 
 
+# Texts in these tests are made up for the test.
+
+
 def python_decode(text: str) -> str:
     for _ in range(3):
         if not re.search(r"%[0-9A-Fa-f]{2}", text):
