@@ -202,3 +202,16 @@ def sentiment_label(decoded: DataFrame, types: DataFrame, overrides: DataFrame |
         *DAY_KEY, "_r.sentiment", "_r.confidence"
     )
     return apply_overrides(labelled, overrides)
+
+
+def _override_sql() -> str:
+    from charla.operators.conversations import SESSION_DAYS_CTE
+
+    return "WITH " + SESSION_DAYS_CTE + """
+SELECT d.session_id, d.message_date, o.sentiment, coalesce(o.confidence, 0.5) AS confidence
+FROM days d JOIN sentiment_overrides o ON d.session_id = o.session_id
+"""
+
+
+# DuckDB statement of the overridden conversations (all days).
+SENTIMENT_OVERRIDE_SQL = _override_sql()
