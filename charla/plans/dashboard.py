@@ -266,3 +266,35 @@ def report_period(records: DataFrame) -> DataFrame:
         F.max(day).alias("fecha_hasta"),
     )
 
+
+
+def _sentiment_input_sql() -> str:
+    from charla.operators.conversations import SESSION_DAYS_CTE
+    from charla.operators.surveys import ISN_DAILY_SQL
+
+    return "WITH " + SESSION_DAYS_CTE + ",\nisn AS (" + ISN_DAILY_SQL + """)
+SELECT m.session_id, m.id, m.message_date, m.history, m.fecha_inicio, m.fecha_fin,
+       m.cantidad_mensajes, m.mensajes_usuario, m.mensajes_bot, m.tipo_sesion,
+       CAST(CAST((m.duracion_segundos * 200 + 60) // 120 AS DOUBLE) / 100 AS DECIMAL(24,2)) AS duracion_minutos,
+       isn.isn
+FROM metrics m LEFT JOIN isn ON m.message_date = isn.fecha
+WHERE m.message_date >= DATE '2026-12-28' AND m.expires_at IS NOT NULL
+"""
+
+
+# DuckDB statements for as_of 2026-12-31 with the 10-day base and 3-day
+# sentiment lookbacks: every day they keep lies inside both, so the
+# all-day session days give the same rows.
+SENTIMENT_INPUT_SQL = _sentiment_input_sql()
+
+
+def _report_period_sql() -> str:
+    from charla.operators.conversations import SESSION_DAYS_CTE
+
+    return "WITH " + SESSION_DAYS_CTE + """
+SELECT count(*) AS conversaciones, min(message_date) AS fecha_desde, max(message_date) AS fecha_hasta
+FROM metrics WHERE message_date >= DATE '2026-12-28' AND expires_at IS NOT NULL
+"""
+
+
+REPORT_PERIOD_SQL = _report_period_sql()
