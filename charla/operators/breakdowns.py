@@ -153,3 +153,15 @@ def breakdown_tags(decoded: DataFrame) -> DataFrame:
         F.array(*[F.when(flag, F.lit(tag)) for flag, tag in zip(flags, lx.BREAKDOWN_TAGS)])
     )
     return inputs.select(*DAY_KEY, tags.alias("tags"))
+
+
+def _long_conversation_sql() -> str:
+    from charla.operators.conversations import SESSION_DAYS_CTE
+
+    return "WITH " + SESSION_DAYS_CTE + """
+SELECT session_id, message_date, len(history) >= 14 AS long_conversation FROM days
+"""
+
+
+# DuckDB statement of the long-conversation flag (all days).
+LONG_CONVERSATION_SQL = _long_conversation_sql()

@@ -192,3 +192,18 @@ def conversation_start(decoded: DataFrame, bounds: DataFrame) -> DataFrame:
     """Start date and clock time of each conversation, as the dashboard shows them."""
     joined = decoded.join(bounds.select(*DAY_KEY, "fecha_inicio"), list(DAY_KEY), "left")
     return joined.select(*DAY_KEY, *start_columns(F.col("conversation"), F.col("fecha_inicio")))
+
+
+def _coerced_history_sql() -> str:
+    from charla.operators.conversations import SESSION_DAYS_CTE
+
+    return "WITH " + SESSION_DAYS_CTE + """
+SELECT session_id, message_date,
+       list_transform(history, lambda x: {'role': x.role, 'content': coalesce(x.content, ''),
+                                          'timestamp': coalesce(x.timestamp, '')}) AS conversation
+FROM days
+"""
+
+
+# DuckDB statement of the coerced histories (all days).
+COERCED_HISTORY_SQL = _coerced_history_sql()

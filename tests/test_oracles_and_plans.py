@@ -10,12 +10,14 @@ import pytest
 from charla.jobs import conversations as conv
 from charla.jobs import io
 from charla.jobs import rules as rules_jobs
+from charla.operators import breakdowns as breakdown_ops
 from charla.operators import claims as claim_ops
 from charla.operators import conversations as conv_ops
 from charla.operators import messages as message_ops
 from charla.operators import reports as report_ops
 from charla.operators import sentiment as sentiment_ops
 from charla.operators import surveys as survey_ops
+from charla.operators import text as text_ops
 from charla.plans import dashboard as dashboard_plans
 from charla.plans import refresh as refresh_plans
 from charla.sources import readers
@@ -90,6 +92,8 @@ CASES = [
     ("sentiment_input", rules_jobs.sentiment_input, dashboard_plans.SENTIMENT_INPUT_SQL),
     ("report_period", rules_jobs.report_period, dashboard_plans.REPORT_PERIOD_SQL),
     ("sentiment_override", rules_jobs.sentiment_override, sentiment_ops.SENTIMENT_OVERRIDE_SQL),
+    ("coerce_history", rules_jobs.coerce_history, text_ops.COERCED_HISTORY_SQL),
+    ("long_conversation", rules_jobs.long_conversation, breakdown_ops.LONG_CONVERSATION_SQL),
 ]
 
 
