@@ -251,3 +251,37 @@ def test_breakdown_sentiment_matrix_matches_python(spark, folder):
             want[(tag, label)] += 1
     got = {(r["tag"], r["sentiment"]): r["conversaciones"] for r in rules.breakdown_sentiment_matrix(spark, folder).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=["sf0.01", "odd"])
+def test_daily_rule_reports_match_python(spark, folder):
+    from collections import Counter, defaultdict
+
+    if not os.path.isdir(folder):
+        pytest.skip("missing tables")
+    over = {
+        r["session_id"]: (r["sentiment"], 0.5 if r["confidence"] is None else r["confidence"])
+        for r in spark.read.parquet(os.path.join(folder, "sentiment_overrides.parquet")).collect()
+    }
+    typed = rules._typed(spark, folder).select(*DAY_KEY, "tipo_sesion", "conversation").collect()
+    tags, words = Counter(), Counter()
+    mix = defaultdict(list)
+    for row in typed:
+        conv = [(m["role"], m["content"], m["timestamp"]) for m in row["conversation"]]
+        found = rules_for(conv, row["tipo_sesion"])
+        day = row["message_date"]
+        for t in found["tags"]:
+            tags[(day, t)] += 1
+        for k in found["keywords"]:
+            words[(day, k)] += 1
+        label = over.get(row["session_id"], found["label"])
+        mix[(day, label[0])].append(label[1])
+    got_tags = {(r["message_date"], r["tag"]): r["conversaciones"] for r in rules.breakdown_daily_counts(spark, folder).collect()}
+    got_words = {(r["message_date"], r["keyword"]): r["conversaciones"] for r in rules.keyword_daily_counts(spark, folder).collect()}
+    assert got_tags == dict(tags)
+    assert got_words == dict(words)
+    got_mix = {(r["message_date"], r["sentiment"]): (r["conversaciones"], r["confianza_media"]) for r in rules.sentiment_daily_mix(spark, folder).collect()}
+    assert set(got_mix) == set(mix)
+    for key, values in mix.items():
+        assert got_mix[key][0] == len(values)
+        assert got_mix[key][1] == pytest.approx(sum(values) / len(values))
