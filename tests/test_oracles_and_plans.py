@@ -122,7 +122,10 @@ def test_report_matches_duckdb(spark, sf01, name, job, sql):
     _close(_bag(got), _bag(want))
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[11:], ids=[c[0] for c in CASES[11:]])
+ODD_CASES = CASES + [(name, getattr(rules_jobs, job), sql) for name, job, sql in REPORTS]
+
+
+@pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_job_matches_duckdb_on_odd_rows(spark, name, job, sql):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(odd):
