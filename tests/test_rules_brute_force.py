@@ -123,7 +123,16 @@ def rules_for(conv, tipo):
         top = max(s.values())
         name = next(k for k in lx.SCORED_LABELS if s[k] == top)
         label = (name, min(max(top, 8), 95) / 100.0)
-    return {"user_text": u, "asst_text": a, "keywords": keywords, "tags": tags, "label": label}
+    technical = (not u.strip() and not a.strip()) or bool(ERR.search(a))
+    return {
+        "user_text": u,
+        "asst_text": a,
+        "keywords": keywords,
+        "tags": tags,
+        "label": label,
+        "short": short,
+        "technical_error": technical,
+    }
 
 
 def _folders():
@@ -149,6 +158,8 @@ def test_rules_match_python(spark, folder):
         tx.keywords_column().alias("keywords"),
         tags.alias("tags"),
         st.label_column(st.short_column()).alias("label"),
+        st.short_column().alias("short"),
+        st.technical_error_column().alias("technical_error"),
     )
     raw = {(r["session_id"], r["message_date"]): r for r in coerced.collect()}
     mismatches = []
@@ -162,6 +173,8 @@ def test_rules_match_python(spark, folder):
             "keywords": list(row["keywords"]),
             "tags": list(row["tags"]),
             "label": (row["label"]["sentiment"], row["label"]["confidence"]),
+            "short": row["short"],
+            "technical_error": row["technical_error"],
         }
         for field in want:
             if want[field] != got[field]:
