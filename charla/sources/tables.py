@@ -149,12 +149,10 @@ def upsert_table(
         else:
             stale = target.join(src_keys, list(match_on), "left_semi").select(*parts)
             touched = stale.unionByName(source.select(*parts)).distinct()
-        # NULL partition values are compared null-safely here.
-        cond = None
-        for p in parts:
-            c = target[p].eqNullSafe(touched[p])
-            cond = c if cond is None else cond & c
-        old = target.join(touched, cond, "left_semi")
+        # At most one value per partition (e.g. per day): filtering the
+        # target with them as literals prunes its scan to those partitions.
+        values = touched.collect()
+        old = target.where(_partition_filter(parts, values))
         mode = "dynamic"
     else:
         old = target
@@ -177,6 +175,26 @@ def upsert_table(
         _clear_partition(spark, path, partition_by, row, merged.drop(*partition_by).schema)
 
 
+def _partition_filter(parts: Sequence[str], values) -> Column:
+    """Rows whose partition columns equal one of ``values`` (NULL matches NULL)."""
+    if not values:
+        return F.lit(False)
+    if len(parts) == 1:
+        p = parts[0]
+        present = [v[p] for v in values if v[p] is not None]
+        cond = F.col(p).isin(present) if present else F.lit(False)
+        if any(v[p] is None for v in values):
+            cond = cond | F.col(p).isNull()
+        return cond
+    cond = F.lit(False)
+    for v in values:
+        one = F.lit(True)
+        for p in parts:
+            one = one & (F.col(p).isNull() if v[p] is None else F.col(p) == F.lit(v[p]))
+        cond = cond | one
+    return cond
+
+
 def _clear_partition(spark: SparkSession, path: str, partition_by: Sequence[str], values, schema) -> None:
     """Overwrite one partition folder with no rows."""
     escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName

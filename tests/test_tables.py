@@ -77,3 +77,16 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch_dir):
     after_df = spark.read.parquet(path)
     assert data_file_count(spark, path) < before
     assert _rows(after_df.select("k", "id")) == _rows(df)
+
+
+def test_upsert_reads_only_touched_partitions(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from charla.sources.tables import _partition_filter
+
+    path = os.path.join(scratch_dir, "p")
+    df = spark.range(0, 200).select(F.col("id").alias("k"), (F.col("id") % 10).cast("string").alias("day"))
+    overwrite_table(df, path, ["day"])
+    pruned = spark.read.parquet(path).where(_partition_filter(["day"], [{"day": "3"}, {"day": None}]))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
