@@ -16,24 +16,29 @@ ALL_DAYS = None
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw session documents (``chat_sessions``), with the session pinned to UTC."""
     use_utc(spark)
     return read_dataset(spark, data_dir, "chat_sessions")
 
 
 def surveys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured survey answers (``survey_responses``)."""
     use_utc(spark)
     return read_dataset(spark, data_dir, "survey_responses")
 
 
 def overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-set sentiment labels (``sentiment_overrides``)."""
     use_utc(spark)
     return read_dataset(spark, data_dir, "sentiment_overrides")
 
 
 def refresh_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table refresh specs (``refresh_specs``)."""
     use_utc(spark)
     return read_dataset(spark, data_dir, "refresh_specs")
 
 
 def messages(spark, data_dir, as_of=DEFAULT_AS_OF, days=ALL_DAYS) -> DataFrame:
+    """Unpacked messages inside the lookback of ``days`` before ``as_of``."""
     return lookback_filter(unpack_messages(sessions(spark, data_dir)), as_of, days)

@@ -39,22 +39,27 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised user and assistant transcripts of every conversation."""
     return tx.role_transcripts(decoded_conversations(spark, data_dir))
 
 
 def similar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each message, the first later near-identical message of its role."""
     return tx.similar_messages(decoded_conversations(spark, data_dir))
 
 
 def keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim keywords each conversation mentions."""
     return tx.keywords(decoded_conversations(spark, data_dir))
 
 
 def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-line summary of every conversation."""
     return tx.conversation_summary(decoded_conversations(spark, data_dir))
 
 
 def conversation_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start date and clock time of every conversation."""
     conv = decoded_conversations(spark, data_dir, with_types=True)
     return conv.select(*DAY_KEY, *tx.start_columns(F.col("conversation"), F.col("fecha_inicio")))
 
@@ -88,27 +93,33 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def short_conversation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each conversation is too short for scoring."""
     inputs = bd.rule_inputs(_typed(spark, data_dir))
     return inputs.select(*DAY_KEY, st.short_column().alias("short"))
 
 
 def technical_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each conversation looks like a bot failure."""
     return st.technical_error(decoded_conversations(spark, data_dir))
 
 
 def sentiment_short(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intent label and confidence of every short conversation."""
     return st.sentiment_short(_typed(spark, data_dir), None)
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five sentiment scores of every conversation that is not short."""
     return st.sentiment_scores(_typed(spark, data_dir), None)
 
 
 def sentiment_override(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-set labels for every day of the overridden sessions."""
     return st.sentiment_override(_days(spark, data_dir).select(*DAY_KEY), overrides(spark, data_dir))
 
 
 def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final sentiment label and confidence of every conversation."""
     return st.sentiment_label(_typed(spark, data_dir), None, overrides(spark, data_dir))
 
 
@@ -133,30 +144,37 @@ def sentiment_table(spark: SparkSession, data_dir: str, base_days=10, days=3) ->
 
 
 def report_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record count and first/last date of the dashboard records."""
     return db.report_period(dashboard_records(spark, data_dir))
 
 
 def daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: conversations, abandonments, messages and durations."""
     return rp.daily_engagement(_days(spark, data_dir))
 
 
 def claim_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and claim state: conversations and those with errors."""
     return rp.claim_funnel_daily(_days(spark, data_dir))
 
 
 def sentiment_daily_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and label: conversations and mean confidence (all days)."""
     return rp.sentiment_daily_mix(sentiment_table(spark, data_dir, ALL_DAYS, ALL_DAYS))
 
 
 def breakdown_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and breakdown tag: conversations showing it."""
     return rp.breakdown_daily_counts(breakdown_tags(spark, data_dir))
 
 
 def keyword_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and claim keyword: conversations mentioning it."""
     return rp.keyword_daily_counts(keywords(spark, data_dir))
 
 
 def survey_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: conversations matched to a survey and with a valid score."""
     return rp.survey_match_coverage(_base(spark, data_dir, ALL_DAYS))
 
 
@@ -169,6 +187,7 @@ def isn_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC start hour: conversations, abandonments and distinct days."""
     return rp.hourly_load(_days(spark, data_dir))
 
 

@@ -114,34 +114,42 @@ def detect(decoded: DataFrame, name: str) -> DataFrame:
 
 
 def user_repeat_loop(decoded: DataFrame) -> DataFrame:
+    """Flag: a user message recurs nearly verbatim later."""
     return detect(decoded, "user_repeat_loop")
 
 
 def tracking_loop(decoded: DataFrame) -> DataFrame:
+    """Flag: the user asks about tracking two or more times."""
     return detect(decoded, "tracking_loop")
 
 
 def bot_asks_tracking_loop(decoded: DataFrame) -> DataFrame:
+    """Flag: the bot asks for the tracking number two or more times."""
     return detect(decoded, "bot_asks_tracking_loop")
 
 
 def frustration_signal(decoded: DataFrame) -> DataFrame:
+    """Flag: the user transcript holds a frustration phrase."""
     return detect(decoded, "frustration_signal")
 
 
 def seller_deflection(decoded: DataFrame) -> DataFrame:
+    """Flag: the bot sends the user to the seller during a complaint."""
     return detect(decoded, "seller_deflection")
 
 
 def long_conversation(decoded: DataFrame) -> DataFrame:
+    """Flag: 14 or more messages."""
     return detect(decoded, "long_conversation")
 
 
 def low_variety_loop(decoded: DataFrame) -> DataFrame:
+    """Flag: many user messages, few distinct."""
     return detect(decoded, "low_variety_loop")
 
 
 def bot_repeat_loop(decoded: DataFrame) -> DataFrame:
+    """Flag: a long bot answer recurs in the next one."""
     return detect(decoded, "bot_repeat_loop")
 
 

@@ -63,6 +63,7 @@ def refresh_spec_check(specs: DataFrame) -> DataFrame:
 
 
 def now_utc() -> _dt.datetime:
+    """The current UTC time, as a naive timestamp for load stamps."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 

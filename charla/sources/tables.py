@@ -35,6 +35,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes stored under a table folder."""
     fs, hpath = _fs_path(spark, path)
     return int(fs.getContentSummary(hpath).getLength())
 
