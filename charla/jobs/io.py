@@ -220,8 +220,19 @@ def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = {r["nombre"]: r for r in rf.refresh_spec_check(specs).collect()}
     raw, answers, labels = sessions(spark, data_dir), surveys(spark, data_dir), overrides(spark, data_dir)
     paths = {r["nombre"]: f"{folder}/{r['full_name']}" for r in checks.values()}
-    base_spec = next((n for n, r in checks.items() if r["accepted"] and r["origen"] == "python" and r["modo"] == "merge"
-                      and n.endswith("dashboard_base")), None)
+    spec_rows = specs.collect()
+    # The sentiment builder reads the incremental base table: the accepted
+    # merge spec built by the dashboard-base function.
+    base_spec = next(
+        (
+            r["nombre"]
+            for r in spec_rows
+            if checks[r["nombre"]]["accepted"]
+            and (r["python_path"], r["python_function"]) == ("jobs.base", "dashboard_base")
+            and checks[r["nombre"]]["modo"] == "merge"
+        ),
+        None,
+    )
 
     def build_base(session, spec):
         return db.dashboard_base(raw, answers, DEFAULT_AS_OF, spec.get("where"))
@@ -232,7 +243,7 @@ def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     builders = {("jobs.base", "dashboard_base"): build_base, ("jobs.sentiment", "sentiment_table"): build_sentiment}
     views = {"raw.bot.chat_sessions": unpack_messages(raw), "raw.survey.responses": answers}
-    ordered = sorted(specs.collect(), key=lambda r: (r["python_function"] != "dashboard_base", r["nombre"]))
+    ordered = sorted(spec_rows, key=lambda r: (r["python_function"] != "dashboard_base", r["nombre"]))
     out = []
     for row in ordered:
         spec = row.asDict()
