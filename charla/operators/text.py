@@ -207,3 +207,58 @@ FROM days
 
 # DuckDB statement of the coerced histories (all days).
 COERCED_HISTORY_SQL = _coerced_history_sql()
+
+
+def _decode_sql(text: str, rounds: int = 3) -> str:
+    out = text
+    for _ in range(rounds):
+        out = f"coalesce(TRY(url_decode({out})), {out})"
+    return out
+
+
+# Python's str.split() white space, as an RE2 class.
+_WS_SQL = r"[\t\n\x0b\f\r \x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+
+
+def _norm_sql(text: str) -> str:
+    return f"trim(regexp_replace(lower({text}), '{_WS_SQL}', ' ', 'g'))"
+
+
+def _decoded_cte() -> str:
+    from charla.operators.conversations import SESSION_DAYS_CTE
+
+    return SESSION_DAYS_CTE + f""",
+decoded AS (
+  SELECT session_id, message_date,
+         list_transform(history, lambda x: {{'role': x.role,
+             'content': {_decode_sql("coalesce(x.content, '')")},
+             'timestamp': coalesce(x.timestamp, '')}}) AS conversation
+  FROM days
+),
+transcripts AS (
+  SELECT session_id, message_date, conversation,
+         array_to_string(list_transform(list_filter(conversation, lambda x: x.role = 'user'),
+                                        lambda x: {_norm_sql('x.content')}), ' ') AS user_text,
+         array_to_string(list_transform(list_filter(conversation, lambda x: x.role = 'assistant'),
+                                        lambda x: {_norm_sql('x.content')}), ' ') AS asst_text,
+         lower(array_to_string(list_transform(conversation, lambda x: x.content), ' ')) AS blob
+  FROM decoded
+),
+keyworded AS (
+  SELECT session_id, message_date,
+         list_filter({lx.KEYWORDS!r}, lambda k: CASE WHEN k = 'cas-' THEN contains(blob, k)
+                     ELSE regexp_matches(blob, '(^|[^\\p{{L}}\\p{{N}}_])' || k) END) AS keywords
+  FROM transcripts
+)
+"""
+
+
+# DuckDB statements of the decoded text operators (all days).
+DECODED_MESSAGES_SQL = "WITH " + _decoded_cte() + "SELECT session_id, message_date, conversation FROM decoded"
+ROLE_TRANSCRIPTS_SQL = "WITH " + _decoded_cte() + "SELECT session_id, message_date, user_text, asst_text FROM transcripts"
+KEYWORDS_SQL = "WITH " + _decoded_cte() + "SELECT session_id, message_date, keywords FROM keyworded"
+KEYWORD_DAILY_COUNTS_SQL = "WITH " + _decoded_cte() + """
+SELECT message_date, keyword, count(*) AS conversaciones
+FROM (SELECT message_date, unnest(keywords) AS keyword FROM keyworded)
+GROUP BY message_date, keyword
+"""

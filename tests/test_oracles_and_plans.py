@@ -94,6 +94,10 @@ CASES = [
     ("sentiment_override", rules_jobs.sentiment_override, sentiment_ops.SENTIMENT_OVERRIDE_SQL),
     ("coerce_history", rules_jobs.coerce_history, text_ops.COERCED_HISTORY_SQL),
     ("long_conversation", rules_jobs.long_conversation, breakdown_ops.LONG_CONVERSATION_SQL),
+    ("decode_messages", rules_jobs.decode_messages, text_ops.DECODED_MESSAGES_SQL),
+    ("role_transcripts", rules_jobs.role_transcripts, text_ops.ROLE_TRANSCRIPTS_SQL),
+    ("keywords", rules_jobs.keywords, text_ops.KEYWORDS_SQL),
+    ("keyword_daily_counts", rules_jobs.keyword_daily_counts, text_ops.KEYWORD_DAILY_COUNTS_SQL),
 ]
 
 
