@@ -173,3 +173,53 @@ SELECT session_id, message_date, len(history) >= 14 AS long_conversation FROM da
 
 # DuckDB statement of the long-conversation flag (all days).
 LONG_CONVERSATION_SQL = _long_conversation_sql()
+
+
+def _re2(patterns) -> str:
+    """A lexicon alternation in RE2 syntax (no lookarounds), quoted for SQL."""
+    word, end = r"(^|[^\p{L}\p{N}_])", r"([^\p{L}\p{N}_]|$)"
+    alt = "|".join(f"(?:{p.replace('{WORD}', word).replace('{END}', end)})" for p in patterns)
+    return "'" + alt.replace("'", "''") + "'"
+
+
+def _rule_inputs_cte() -> str:
+    from charla.operators.text import _decoded_cte, _norm_sql
+
+    return _decoded_cte() + f""",
+rule_inputs AS (
+  SELECT t.session_id, t.message_date, t.user_text, t.asst_text, m.tipo_sesion,
+         len(t.conversation) AS n,
+         list_transform(list_filter(t.conversation, lambda x: x.role = 'user'),
+                        lambda x: {_norm_sql('x.content')}) AS users,
+         list_transform(list_filter(t.conversation, lambda x: x.role = 'assistant'),
+                        lambda x: {_norm_sql('x.content')}) AS assts
+  FROM transcripts t JOIN metrics m ON t.session_id = m.session_id AND t.message_date = m.message_date
+)
+"""
+
+
+def _flag_sql(name: str, expr: str) -> str:
+    return "WITH " + _rule_inputs_cte() + f"SELECT session_id, message_date, {expr} AS {name} FROM rule_inputs"
+
+
+# DuckDB statements of the regex breakdown detectors (all days).
+TRACKING_LOOP_SQL = _flag_sql(
+    "tracking_loop",
+    f"len(list_filter(users, lambda u: regexp_matches(u, {_re2(lx.TRACKING_PATTERNS)}))) >= 2",
+)
+BOT_ASKS_TRACKING_LOOP_SQL = _flag_sql(
+    "bot_asks_tracking_loop",
+    f"len(list_filter(assts, lambda a: regexp_matches(a, {_re2(lx.BOT_ASKS_TRACKING_LOOP)}))) >= 2",
+)
+FRUSTRATION_SIGNAL_SQL = _flag_sql(
+    "frustration_signal", f"regexp_matches(user_text, {_re2(lx.FRUSTRATION_PATTERNS)})"
+)
+SELLER_DEFLECTION_SQL = _flag_sql(
+    "seller_deflection",
+    f"regexp_matches(asst_text, {_re2(lx.SELLER_PHRASES)})"
+    f" AND coalesce(list_bool_or(list_transform(users, lambda u: regexp_matches(u, {_re2([lx.SELLER_YES_PATTERN])}))), false)"
+    f" AND coalesce(list_bool_or(list_transform(users, lambda u: regexp_matches(u, {_re2(lx.SELLER_COMPLAINT_PHRASES)}))), false)",
+)
+LOW_VARIETY_LOOP_SQL = _flag_sql(
+    "low_variety_loop", "len(users) >= 6 AND len(list_distinct(users)) <= 3"
+)

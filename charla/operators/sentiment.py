@@ -215,3 +215,32 @@ FROM days d JOIN sentiment_overrides o ON d.session_id = o.session_id
 
 # DuckDB statement of the overridden conversations (all days).
 SENTIMENT_OVERRIDE_SQL = _override_sql()
+
+
+def _short_sql() -> tuple[str, str, str]:
+    from charla.operators.breakdowns import _re2, _rule_inputs_cte
+
+    technical = (
+        f"((trim(user_text) = '' AND trim(asst_text) = '') OR regexp_matches(asst_text, {_re2(lx.BOT_ERROR_PATTERNS)}))"
+    )
+    short = "(coalesce(lower(trim(tipo_sesion)) = 'abandono', false) OR n <= 2 OR len(users) <= 1)"
+    label = f"""CASE
+      WHEN {technical} THEN struct_pack(sentiment := 'Error', confidence := 0.18::DOUBLE)
+      WHEN regexp_matches(user_text, {_re2(lx.FRUSTRATION_PATTERNS)}) THEN struct_pack(sentiment := 'Frustración', confidence := 0.35::DOUBLE)
+      WHEN regexp_matches(user_text, {_re2(lx.CONFUSION_PATTERNS)}) THEN struct_pack(sentiment := 'Confusión', confidence := 0.28::DOUBLE)
+      WHEN regexp_matches(user_text, {_re2([*lx.URGENCY_PATTERNS, 'reclamo'])}) THEN struct_pack(sentiment := 'Urgencia', confidence := 0.30::DOUBLE)
+      WHEN regexp_matches(user_text, {_re2(lx.SATISFACTION_PATTERNS)}) THEN struct_pack(sentiment := 'Satisfacción', confidence := 0.30::DOUBLE)
+      WHEN contains(user_text, 'estado de mi env') OR regexp_matches(asst_text, {_re2(lx.BOT_ASKS_TRACKING)}) THEN struct_pack(sentiment := 'Resolución', confidence := 0.25::DOUBLE)
+      WHEN regexp_matches(user_text, {_re2(lx.SHORT_ABANDON_PATTERNS)}) THEN struct_pack(sentiment := 'Abandono', confidence := 0.24::DOUBLE)
+      WHEN regexp_matches(user_text, {_re2(lx.SHORT_INFO_PATTERNS)}) THEN struct_pack(sentiment := 'Resolución', confidence := 0.22::DOUBLE)
+      ELSE struct_pack(sentiment := 'Abandono', confidence := 0.22::DOUBLE) END"""
+    head = "WITH " + _rule_inputs_cte()
+    return (
+        head + f"SELECT session_id, message_date, {technical} AS technical_error FROM rule_inputs",
+        head + f"SELECT session_id, message_date, {short} AS short FROM rule_inputs",
+        head + f"SELECT session_id, message_date, r.sentiment, r.confidence FROM (SELECT *, {label} AS r FROM rule_inputs WHERE {short})",
+    )
+
+
+# DuckDB statements of the rules that need no similarity measure (all days).
+TECHNICAL_ERROR_SQL, SHORT_CONVERSATION_SQL, SENTIMENT_SHORT_SQL = _short_sql()

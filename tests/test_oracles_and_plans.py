@@ -98,6 +98,14 @@ CASES = [
     ("role_transcripts", rules_jobs.role_transcripts, text_ops.ROLE_TRANSCRIPTS_SQL),
     ("keywords", rules_jobs.keywords, text_ops.KEYWORDS_SQL),
     ("keyword_daily_counts", rules_jobs.keyword_daily_counts, text_ops.KEYWORD_DAILY_COUNTS_SQL),
+    ("tracking_loop", rules_jobs.tracking_loop, breakdown_ops.TRACKING_LOOP_SQL),
+    ("bot_asks_tracking_loop", rules_jobs.bot_asks_tracking_loop, breakdown_ops.BOT_ASKS_TRACKING_LOOP_SQL),
+    ("frustration_signal", rules_jobs.frustration_signal, breakdown_ops.FRUSTRATION_SIGNAL_SQL),
+    ("seller_deflection", rules_jobs.seller_deflection, breakdown_ops.SELLER_DEFLECTION_SQL),
+    ("low_variety_loop", rules_jobs.low_variety_loop, breakdown_ops.LOW_VARIETY_LOOP_SQL),
+    ("technical_error", rules_jobs.technical_error, sentiment_ops.TECHNICAL_ERROR_SQL),
+    ("short_conversation", rules_jobs.short_conversation, sentiment_ops.SHORT_CONVERSATION_SQL),
+    ("sentiment_short", rules_jobs.sentiment_short, sentiment_ops.SENTIMENT_SHORT_SQL),
 ]
 
 
