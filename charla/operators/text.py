@@ -262,3 +262,38 @@ SELECT message_date, keyword, count(*) AS conversaciones
 FROM (SELECT message_date, unnest(keywords) AS keyword FROM keyworded)
 GROUP BY message_date, keyword
 """
+
+
+def _strip_sql(text: str) -> str:
+    return f"regexp_replace({text}, '^{_WS_SQL}|{_WS_SQL}$', '', 'g')"
+
+
+def _summary_sql() -> str:
+    last_bot = "list_filter(conversation, lambda x: x.role = 'assistant')[-1].content"
+    picked = _strip_sql(last_bot)
+    first = "coalesce(conversation[1].content, '')"
+    text = f"CASE WHEN {picked} IS NULL OR {picked} = '' THEN {first} ELSE {picked} END"
+    line = _strip_sql(f"replace({text}, chr(10), ' ')")
+    return "WITH " + _decoded_cte() + f"""
+SELECT session_id, message_date,
+       CASE WHEN length({line}) > 60 THEN substr({line}, 1, 57) || '...' ELSE {line} END AS summary
+FROM decoded
+"""
+
+
+def _start_sql() -> str:
+    full = (
+        r"regexp_matches(x.timestamp, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:?\d{2})?$')"
+        r" AND TRY_CAST(replace(substr(x.timestamp, 1, 19), 'T', ' ') AS TIMESTAMP) IS NOT NULL"
+    )
+    return "WITH " + _decoded_cte() + f"""
+SELECT d.session_id, d.message_date,
+       coalesce(strftime(timezone('UTC', m.fecha_inicio), '%Y-%m-%d'), '{lx.UNDATED}') AS date,
+       coalesce(substr(list_filter(d.conversation, lambda x: {full})[1].timestamp, 12, 5),
+                strftime(timezone('UTC', m.fecha_inicio), '%H:%M'), '') AS time
+FROM decoded d JOIN metrics m ON d.session_id = m.session_id AND d.message_date = m.message_date
+"""
+
+
+CONVERSATION_SUMMARY_SQL = _summary_sql()
+CONVERSATION_START_SQL = _start_sql()

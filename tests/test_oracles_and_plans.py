@@ -106,6 +106,8 @@ CASES = [
     ("technical_error", rules_jobs.technical_error, sentiment_ops.TECHNICAL_ERROR_SQL),
     ("short_conversation", rules_jobs.short_conversation, sentiment_ops.SHORT_CONVERSATION_SQL),
     ("sentiment_short", rules_jobs.sentiment_short, sentiment_ops.SENTIMENT_SHORT_SQL),
+    ("conversation_summary", rules_jobs.conversation_summary, text_ops.CONVERSATION_SUMMARY_SQL),
+    ("conversation_start", rules_jobs.conversation_start, text_ops.CONVERSATION_START_SQL),
 ]
 
 
