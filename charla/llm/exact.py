@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from charla.llm.joins import join_groups
 from charla.llm.scratch import Scratch
 
 FIRST_RUN = 32
@@ -36,19 +37,20 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     # The first digit needs no text beyond its first bytes, and most texts part here.
     rows = rows.withColumns({"size": F.octet_length(text), "run": F.substring(text, 1, FIRST_RUN)})
-    shared = rows.groupBy("size", "run").count().filter("count > 1").select("size", "run", F.lit(True).alias("shared"))
-    rows = rows.join(shared, ["size", "run"], "left").withColumn("id", F.monotonically_increasing_id())
+    shared = rows.groupBy("size", "run").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    total = docs.count()
+    rows = join_groups(rows, shared, ["size", "run"], "n", total, "left").withColumn("id", F.monotonically_increasing_id())
     rows = scratch.save(rows, "split-0")
-    result = verdict(rows.filter("shared is null"), F.col("row.doc_id"), F.lit(1), F.lit(True))
+    result = verdict(rows.filter("n is null"), F.col("row.doc_id"), F.lit(1), F.lit(True))
 
     # group names the texts that agree up to here; at is where the present run starts.
-    left = rows.filter("shared").drop("shared").withColumn("group", F.lit(0).cast("long"))
+    left = rows.filter("n > 1").drop("n").withColumn("group", F.lit(0).cast("long"))
     at, length, level = 1, FIRST_RUN, 0
     while not left.isEmpty():
         level += 1
         digit = ["size", "group", "run"]
         groups = left.groupBy(digit).agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("row.doc_id", "id")).alias("top"))
-        split = scratch.save(left.join(groups, digit), f"split-{level}")
+        split = scratch.save(join_groups(left, groups, digit, "n", total), f"split-{level}")
         ended = (F.col("n") == 1) | (F.col("size") < at + length)
         result = result.unionAll(verdict(split.filter(ended), F.col("top.doc_id"), F.col("n"), F.col("id") == F.col("top.id")))
         at, length = at + length, length * GROWTH

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from charla.llm.extraction import OUTSIDE, OUTSIDE_TAGS
 from charla.llm.markup import leaf_blocks
+from charla.llm.joins import join_groups
 from charla.llm.scratch import Scratch
 from charla.llm.words import blocks, lower_ascii
 
@@ -119,11 +120,12 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     seen = rows.mapInArrow(partial(_page_evidence, model=model), schema)
     seen = scratch.save(seen.withColumns({"host": host, "domain": F.substring_index(host, ".", -2), "suffix": F.substring_index(host, ".", -1)}), "evidence")
 
+    total_pages = seen.count()
     sums = seen.agg(*[F.coalesce(F.sum(f"t{k}"), F.lit(0.0)) for k in ks]).first()
     overall = [(n + 1) / (sum(sums) + len(ks)) for n in sums]
     for key in ("host", "domain", "suffix", "declared"):
-        table = seen.filter(F.col(key).isNotNull()).groupBy(key).agg(*[F.sum(f"t{k}").alias(f"{key}{k}") for k in ks])
-        seen = seen.join(table, key, "left")
+        table = seen.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"t{k}").alias(f"{key}{k}") for k in ks])
+        seen = join_groups(seen, table, [key], "n", total_pages, "left").drop("n")
 
     def others(key: str, k: int) -> Column:
         """Pages of language k with the same value, without this one."""

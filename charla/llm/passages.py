@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from charla.llm.joins import join_groups
 from charla.llm.scratch import Scratch
 from charla.llm.words import blocks, find_words, mix, span_hashes, word_hashes
 
@@ -87,12 +88,12 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
             out: list[tuple] = []
             for i, (text, spans) in enumerate(zip(rows.column(2), rows.column(3))):
                 words = text.as_py().encode().split()
-                out += [(i, s["minimiser"], s["busy"], s["start"], b" ".join(words[s["start"] : s["start"] + s["count"] + window - 1])) for s in spans.as_py()]
-            row, least, busy, start, packed = zip(*out)
+                out += [(i, s["minimiser"], s["busy"], s["start"], s["count"], b" ".join(words[s["start"] : s["start"] + s["count"] + window - 1])) for s in spans.as_py()]
+            row, least, busy, start, count, packed = zip(*out)
             row = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(row), rows.column(1).take(row), pa.array(least, pa.int64()), pa.array(busy), pa.array(start, pa.int32()), pa.array(packed, pa.binary())],
-                ["doc_id", "text_key", "minimiser", "busy", "start", "packed"],
+                [rows.column(0).take(row), rows.column(1).take(row), pa.array(least, pa.int64()), pa.array(busy), pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(packed, pa.binary())],
+                ["doc_id", "text_key", "minimiser", "busy", "start", "count", "packed"],
             )
 
 
@@ -200,10 +201,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     spans = scratch.save(known.mapInArrow(partial(_spans, window=window), f"{place}, start int, count int, minimiser long"), "spans")
     shared = spans.groupBy("minimiser").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = shared.filter("low < high").select("minimiser", (F.col("n") > BUSY).alias("busy"))
-    wanted = spans.join(shared, "minimiser").groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "count", "minimiser", "busy")).alias("spans"))
+    shared = shared.filter("low < high").select("minimiser", "n", (F.col("n") > BUSY).alias("busy"))
+    wanted = join_groups(spans, shared, ["minimiser"], "n", spans.count()).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "count", "minimiser", "busy")).alias("spans"))
     texts = known.join(wanted, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "spans")
-    packed = scratch.save(texts.mapInArrow(partial(_pack, window=window), f"{place}, minimiser long, busy boolean, start int, packed binary"), "packed")
+    packed = scratch.save(texts.mapInArrow(partial(_pack, window=window), f"{place}, minimiser long, busy boolean, start int, count int, packed binary"), "packed")
 
     calm, busy = packed.filter("not busy"), packed.filter("busy")
     buckets = max(1, -(-calm.count() // BUCKET_ROWS))
@@ -211,8 +212,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     found = calm.withColumn("bucket", F.pmod(F.xxhash64("minimiser"), F.lit(buckets))).groupBy("bucket").applyInPandas(lambda rows: _later_copies(rows, window), ranges)
 
     windows = busy.select("doc_id", "text_key", "start", "packed").mapInArrow(partial(_window_rows, window=window), f"{place}, high long, low long, begin int")
-    owners = windows.groupBy("high", "low").agg(F.min("doc_id").alias("owner"))
-    later = windows.join(owners, ["high", "low"]).filter("owner < doc_id").select("doc_id", "text_key", F.col("begin").cast("long"), (F.col("begin") + window).cast("long").alias("end"))
+    n_windows = busy.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    owners = windows.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n"))
+    later = join_groups(windows, owners, ["high", "low"], "n", n_windows).filter("owner < doc_id").select("doc_id", "text_key", F.col("begin").cast("long"), (F.col("begin") + window).cast("long").alias("end"))
     cuts = found.unionAll(later).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("cuts"))
     marked = rows.join(cuts, ["doc_id", "text_key"], "left").select("doc_id", "text", "cuts")
     return marked.mapInArrow(_keep_words, "doc_id long, text string, n_words long, n_removed long")

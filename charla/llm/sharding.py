@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from charla.llm.joins import join_groups
 from charla.llm.scratch import Scratch
 
 
@@ -55,7 +56,7 @@ def balanced_shards(docs: DataFrame, link: str, n_shards: int, rounds: int = 4)
     # group: what moves together; a singleton has none
     groups = rows.filter("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     parts = F.ceil(F.col("size") / largest)
-    state = rows.select("id", "link").join(groups, "link", "left").select(
+    state = join_groups(rows.select("id", "link"), groups, ["link"], "size", total, "left").select(
         "id",
         F.when(F.col("size").isNotNull(), F.xxhash64("link", F.pmod(F.xxhash64("id"), parts))).alias("group"),
         F.pmod(F.xxhash64("id", F.lit(1)), F.lit(n_shards)).cast("int").alias("shard"),
@@ -67,7 +68,7 @@ def balanced_shards(docs: DataFrame, link: str, n_shards: int, rounds: int = 4)
         wish = votes.groupBy("group").agg(
             F.sum("n").alias("size"),
             F.max(F.struct("n", F.xxhash64("group", "shard").alias("draw"), "shard")).alias("best"),
-        ).select("group", F.col("best.shard").alias("wish"), (F.col("size") - F.col("best.n")).alias("coming"), "size")
+        ).select("group", F.col("best.shard").alias("wish"), "size")
         wish = scratch.save(wish, f"wish-{step}")
         # A shard keeps the groups it already has most of, and takes in others while linked rows fit its quota.
         demand = {r["wish"]: r["size"] for r in wish.groupBy("wish").agg(F.sum("size").alias("size")).collect()}
@@ -77,8 +78,8 @@ def balanced_shards(docs: DataFrame, link: str, n_shards: int, rounds: int = 4)
         # Who is turned away tries a shard with room in the next round.
         room = [s for s in range(n_shards) if demand.get(s, 0) < quota[s]] or list(range(n_shards))
         other = F.element_at(F.array(*[F.lit(s) for s in room]), (F.pmod(F.xxhash64("group", F.lit(-step)), F.lit(len(room))) + 1).cast("int"))
-        target = wish.select("group", F.when(taken, F.col("wish")).otherwise(other).alias("target"))
-        moved = state.join(target, "group", "left").select("id", "group", F.coalesce("target", "shard").alias("shard"))
+        target = wish.select("group", "size", F.when(taken, F.col("wish")).otherwise(other).alias("target"))
+        moved = join_groups(state, target, ["group"], "size", total, "left").select("id", "group", F.coalesce("target", "shard").alias("shard"))
         state = scratch.save(moved, f"round-{step}")
         scratch.drop(f"round-{step - 1}")
         scratch.drop(f"wish-{step}")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from charla.llm.components import connected_components
+from charla.llm.joins import join_groups
 from charla.llm.scratch import Scratch
 
 SEED = 42
@@ -115,13 +116,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     prints = scratch.save(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = scratch.save(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct")
+    nodes = scratch.save(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")), "distinct")
     pairs = near_pairs(nodes.select("bits"), max_bits)
     roots = connected_components(pairs, scratch).withColumnRenamed("node", "bits")
     linked = nodes.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     firsts = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = linked.select("bits", "root").join(firsts, "root").select("bits", "component_id")
-    return prints.join(members, "bits").select("doc_id", "bits", "component_id")
+    members = linked.select("bits", "n", "root").join(firsts, "root").select("bits", "n", "component_id")
+    return join_groups(prints, members, ["bits"], "n", prints.count()).select("doc_id", "bits", "component_id")
 
 
 def keep_one_of_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
