@@ -22,7 +22,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
     found = rows.join(F.broadcast(groups.filter(large).select(*keys, facts.alias("_large"))), keys, "left")
     # 0 meets the other groups; rows that are done get a number that meets nothing
     spread = F.when(F.col("_large").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(10_000)) + 1)
-    others = groups.filter(~large).select(*keys, F.lit(0).cast("long").alias("_spread"), facts.alias("_small"))
+    # (always 0, but not as a constant, which would drop out of the join's keys)
+    others = groups.filter(~large).select(*keys, (F.col(size) < 0).cast("long").alias("_spread"), facts.alias("_small"))
     found = found.withColumn("_spread", spread.cast("long")).join(others, [*keys, "_spread"], "left")
     found = found.withColumn("_facts", F.coalesce("_large", "_small"))
     if how == "inner":
