@@ -14,7 +14,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
     ``size`` is the column with a group's number of rows and ``total`` the
     number of all rows.  At most LARGEST_GROUPS groups can each hold more than
     that part of the rows, so these are broadcast, and their rows are spread
-    over the other join's tasks.  ``how`` is inner or left.
+    over the other join's tasks.  The other groups grow with the data and are
+    never broadcast.  ``how`` is inner or left.
     """
     values = [c for c in groups.columns if c not in keys]
     large = F.col(size) > total / LARGEST_GROUPS
@@ -24,7 +25,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
     spread = F.when(F.col("_large").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(10_000)) + 1)
     # (always 0, but not as a constant, which would drop out of the join's keys)
     others = groups.filter(~large).select(*keys, (F.col(size) < 0).cast("long").alias("_spread"), facts.alias("_small"))
-    found = found.withColumn("_spread", spread.cast("long")).join(others, [*keys, "_spread"], "left")
+    found = found.withColumn("_spread", spread.cast("long")).join(others.hint("merge"), [*keys, "_spread"], "left")
     found = found.withColumn("_facts", F.coalesce("_large", "_small"))
     if how == "inner":
         found = found.filter("_facts is not null")

@@ -135,7 +135,7 @@ def keep_one_of_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bit
     groups = near_duplicates(named, shingle_words, max_bits)
     kept = groups.filter("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
     kept = Scratch(docs.sparkSession, "near-duplicates").save(kept, "kept")
-    once, again = (named.join(kept.filter(f).select("doc_id"), "doc_id", "left_semi") for f in ("rows = 1", "rows > 1"))
+    once, again = (named.join(kept.filter(f).select("doc_id").hint("merge"), "doc_id", "left_semi") for f in ("rows = 1", "rows > 1"))
     result = once.unionAll(unnamed)
     if not kept.filter("rows > 1").isEmpty():
         result = result.unionAll(again.dropDuplicates(["doc_id"]))
