@@ -34,8 +34,6 @@ SATISFACTION_PATTERNS = [
     r"perfecto",
     r"excelente",
     r"genial",
-    r"muchas gracias",
-    r"listo gracias",
 ]
 
 # Frustration phrases (regexes).

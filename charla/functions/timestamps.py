@@ -25,10 +25,9 @@ def parse_instant(text: Column) -> Column:
 
 
 def parse_wrapped_instant(value: Column) -> Column:
-    """An instant from a JSON variant that is a string or ``{"$date": string}``."""
-    plain = F.try_variant_get(value, "$", "string")
-    wrapped = F.try_variant_get(value, '$["$date"]', "string")
-    return F.coalesce(parse_instant(plain), parse_instant(wrapped))
+    """An instant from ISO text or the JSON text of ``{"$date": ISO text}``."""
+    wrapped = F.when(value.startswith("{"), F.get_json_object(value, "$['$date']"))
+    return F.coalesce(parse_instant(value), parse_instant(wrapped))
 
 
 def utc_text(ts: Column) -> Column:

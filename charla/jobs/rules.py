@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charla.jobs.common import ALL_DAYS, DEFAULT_AS_OF, overrides, sessions, surveys
+from charla.jobs.common import ALL_DAYS, DEFAULT_AS_OF, messages, overrides, sessions, surveys
 from charla.jobs.conversations import conversation_days
 from charla.operators import breakdowns as bd
 from charla.operators import reports as rp
@@ -217,4 +217,4 @@ def breakdown_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim case id: first and last day, conversations and sessions (all days)."""
-    return rp.claim_cases(_days(spark, data_dir))
+    return rp.claim_cases(messages(spark, data_dir))

@@ -18,19 +18,25 @@ from charla.schemas import DOCUMENT_FIELDS, HISTORY_DDL
 _DOC = "_doc"
 
 
+def strict_json(text: Column, fields: str) -> Column:
+    """Parse a JSON document of any size: a struct ``d`` with ``fields`` and ``e``.
+
+    ``e`` is 1 only if the whole text is one valid document; a parser left to
+    itself stops after the first value and accepts whatever follows.
+    """
+    wrapped = F.concat(F.lit('{"d":'), text, F.lit(',"e":1}'))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(wrapped, f"d struct<{fields}>, e int", options)
+
+
 def _parsed(raw: DataFrame) -> DataFrame:
-    doc = F.from_json(
-        F.col("documento_json_crudo"),
-        DOCUMENT_FIELDS,
-        {"columnNameOfCorruptRecord": "_corrupt_document", "mode": "PERMISSIVE"},
-    )
-    return raw.select("session_id", doc.alias(_DOC))
+    return raw.select("session_id", strict_json(F.col("documento_json_crudo"), DOCUMENT_FIELDS).alias(_DOC))
 
 
 def _valid(field: str) -> Column:
     """A document field, NULL when the document is not valid JSON."""
     doc = F.col(_DOC)
-    return F.when(doc.isNotNull() & doc["_corrupt_document"].isNull(), doc[field])
+    return F.when(doc["e"] == 1, doc["d"][field])
 
 
 def history_from_json_text(text: Column) -> Column:
@@ -44,7 +50,7 @@ def history_from_json_text(text: Column) -> Column:
 
 
 def _checked_history(text: Column, parsed: Column) -> Column:
-    is_array = F.ltrim(text).startswith("[")
+    is_array = text.rlike(r"^\s*\[")
     return F.when(is_array & ~F.exists(parsed, lambda m: m.isNull()), parsed)
 
 

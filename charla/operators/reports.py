@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from charla.functions import lexicon as lx
+from charla.functions.lexicon import CASE_ID_PATTERN
 from charla.functions.numbers import percent_half_up
+from charla.operators.messages import with_message_date
 
 
 def daily_engagement(base: DataFrame) -> DataFrame:
@@ -184,10 +186,14 @@ def breakdown_sentiment_matrix(labelled_tags: DataFrame) -> DataFrame:
     return exploded.groupBy("tag", "sentiment").agg(F.count(F.lit(1)).alias("conversaciones"))
 
 
-def claim_cases(days: DataFrame) -> DataFrame:
-    """Per claim case id: first and last day it appears, conversations and sessions."""
-    with_case = days.where((F.col("genero_caso") == 1) & (F.col("id_reclamo") != ""))
-    return with_case.groupBy("id_reclamo").agg(
+def claim_cases(messages: DataFrame) -> DataFrame:
+    """Per claim case id: first and last day it appears, conversations and sessions.
+
+    Every id of every message counts, also several in one message or one day.
+    """
+    ids = F.regexp_extract_all("content", F.lit(f"({CASE_ID_PATTERN})"), F.lit(1))
+    mentions = with_message_date(messages).select("session_id", "message_date", F.explode(ids).alias("id_reclamo"))
+    return mentions.distinct().groupBy("id_reclamo").agg(
         F.min("message_date").alias("primer_dia"),
         F.max("message_date").alias("ultimo_dia"),
         F.count(F.lit(1)).alias("conversaciones"),
@@ -197,12 +203,17 @@ def claim_cases(days: DataFrame) -> DataFrame:
 
 # DuckDB statement of the claim case summary (all days).
 def _claim_cases_sql() -> str:
-    from charla.operators.claims import CLAIMS_CTE
+    from charla.operators.messages import DEDUPED_MESSAGES_CTE
 
-    return "WITH " + CLAIMS_CTE + """
+    return "WITH " + DEDUPED_MESSAGES_CTE + rf""",
+mentions AS (
+  SELECT DISTINCT session_id, CAST(timezone('UTC', message_timestamp) AS DATE) AS message_date,
+         unnest(regexp_extract_all(content, '{CASE_ID_PATTERN}')) AS id_reclamo
+  FROM kept
+)
 SELECT id_reclamo, min(message_date) AS primer_dia, max(message_date) AS ultimo_dia,
        count(*) AS conversaciones, count(DISTINCT session_id) AS sesiones
-FROM claims WHERE genero_caso = 1 AND id_reclamo <> '' GROUP BY id_reclamo
+FROM mentions GROUP BY id_reclamo
 """
 
 

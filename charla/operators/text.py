@@ -16,6 +16,7 @@ from charla.functions import lexicon as lx
 from charla.functions.similarity import similar_pairs
 from charla.functions.text import normalize, percent_decode, strip_ws
 from charla.operators.conversations import DAY_KEY
+from charla.schemas import HISTORY_DDL
 
 
 def _clean_element(m: Column) -> Column:
@@ -33,21 +34,18 @@ def coerce_history_column(history: Column, data_type: T.DataType) -> Column:
     null or a non-array give [], and elements that are not objects are skipped.
     """
     if isinstance(data_type, T.StringType):
-        items = F.from_json(history, "array<variant>")
+        # A typed parse takes arrays of objects only; mixed ones are sorted out element by element.
         objects = F.filter(
-            F.coalesce(items, F.array().cast("array<variant>")),
+            F.from_json(history, "array<variant>"),
             lambda v: F.startswith(F.schema_of_variant(v), F.lit("OBJECT")),
         )
-        typed = F.transform(
+        mixed = F.transform(
             objects,
-            lambda v: F.struct(
-                F.try_variant_get(v, "$.role", "string").alias("role"),
-                F.try_variant_get(v, "$.content", "string").alias("content"),
-                F.try_variant_get(v, "$.timestamp", "string").alias("timestamp"),
-            ),
+            lambda v: F.struct(*[F.try_variant_get(v, f"$.{k}", "string").alias(k) for k in ("role", "content", "timestamp")]),
         )
-        is_array = F.coalesce(F.ltrim(history).startswith("["), F.lit(False))
-        return F.when(is_array, F.transform(typed, _clean_element)).otherwise(
+        items = F.filter(F.coalesce(F.from_json(history, HISTORY_DDL), mixed), lambda m: m.isNotNull())
+        is_array = history.rlike(r"^\s*\[") & items.isNotNull()
+        return F.when(is_array, F.transform(items, _clean_element)).otherwise(
             F.array().cast("array<struct<role:string,content:string,timestamp:string>>")
         )
     return F.transform(

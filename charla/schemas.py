@@ -22,11 +22,11 @@ RAW_SESSIONS = T.StructType(
 )
 
 # Top-level document fields the jobs read.  Histories are taken as JSON text
-# (an array, or a string holding one) and parsed in a second step; the two
-# time fields stay variants because they may be strings or {"$date": ...}.
+# (an array, or a string holding one) and parsed in a second step, and so are
+# the two time fields, which may be strings or {"$date": ...}.
 DOCUMENT_FIELDS = (
-    "dialog_state string, last_message_time string, expires_at variant, "
-    "updated_at variant, all_history string, _corrupt_document string"
+    "dialog_state: string, last_message_time: string, expires_at: string, "
+    "updated_at: string, all_history: string"
 )
 
 MESSAGES = T.StructType(

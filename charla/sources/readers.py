@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from charla.operators.messages import strict_json
+
 
 def dataset_path(base: str, name: str) -> str:
     """Location of the Parquet dataset ``name`` under ``base``."""
@@ -61,12 +63,11 @@ def document_ingest(spark: SparkSession, path: str) -> DataFrame:
     that id and the whole line, unchanged.  Invalid lines give no row.
     """
     lines = spark.read.text(path, wholetext=False)
-    doc = F.try_parse_json(F.col("value"))
-    session_id = F.when(
-        F.schema_of_variant(F.variant_get(doc, "$.session_id", "variant")) == "STRING",
-        F.try_variant_get(doc, "$.session_id", "string"),
-    )
-    return lines.select(
+    # only the id is a variant (to tell text from numbers), so a line's size doesn't matter
+    doc = strict_json(F.col("value"), "session_id: variant")
+    found = lines.select(F.when(doc["e"] == 1, doc["d"]["session_id"]).alias("id"), "value")
+    session_id = F.when(F.schema_of_variant("id") == "STRING", F.try_variant_get("id", "$", "string"))
+    return found.select(
         session_id.alias("session_id"), F.col("value").alias("documento_json_crudo")
     ).where(F.col("session_id").isNotNull())
 

@@ -80,14 +80,53 @@ def enforce_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*checked)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table content (partitions absent from ``df`` go too)."""
+def _write(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def _staged(path: str) -> str:
+    return f"{path.rstrip('/')}.staged"
+
+
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Finish an overwrite that stopped while it replaced the table's files.
+
+    The staged copy is complete exactly if it has its success marker, and goes
+    away when the overwrite ends.
+    """
+    staged = _staged(path)
+    if table_exists(spark, f"{staged}/_SUCCESS") and not table_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        rows = spark.read.parquet(staged)
+        _write(rows, path, partition_columns(rows))
+
+
+def partition_columns(stored: DataFrame) -> list[str]:
+    """The columns that a stored table's folders are named by."""
+    files = stored.inputFiles()
+    names = [part.split("=", 1)[0] for part in files[0].split("/") if "=" in part] if files else []
+    return [c for c in names if c in stored.columns]
+
+
+def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the whole table content (partitions absent from ``df`` go too).
+
+    The rows are first written beside the table, so ``df`` may read the table
+    itself, and a run that fails while computing them leaves it as it was.  If
+    the replacement is cut off, ``recover_table`` completes it; overwrites and
+    upserts call it first.
+    """
+    spark = df.sparkSession
+    recover_table(spark, path)
+    staged = _staged(path)
+    _write(df, staged, partition_by)
+    _write(spark.read.schema(df.schema).parquet(staged), path, partition_by)
+    fs, folder = _fs_path(spark, staged)
+    fs.delete(folder, True)
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows with no key check."""
     writer = df.write.mode("append")
@@ -97,8 +136,8 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
-    """Raise when two rows share a key (NULL keys included)."""
-    dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1)
+    """Raise when two rows share a key; rows with a NULL in it match nothing and may repeat."""
+    dup = df.dropna(subset=list(keys)).groupBy(*keys).count().where(F.col("count") > 1).limit(1)
     if dup.count() > 0:
         raise ValueError(f"source rows repeat a key on {list(keys)}")
 
@@ -132,6 +171,7 @@ def upsert_table(
     spark = source.sparkSession
     match_on = tuple(match_on or keys)
     ensure_checkpoint_dir(spark)
+    recover_table(spark, path)
     # The source feeds the key check, the match keys and the union: compute
     # it once (it is often a whole dashboard plan) and read it three times.
     source = source.checkpoint(eager=True)
@@ -154,24 +194,22 @@ def upsert_table(
         # target with them as literals prunes its scan to those partitions.
         values = touched.collect()
         old = target.where(_partition_filter(parts, values))
-        mode = "dynamic"
     else:
         old = target
-        mode = "static"
 
     kept = old.join(src_keys, _key_match(old, src_keys, match_on), "left_anti")
     merged = kept.unionByName(source)
+    if not partition_by:
+        overwrite_table(merged, path)
+        return
     merged = merged.checkpoint(eager=True)
     vacated = []
-    if partition_by and not set(partition_by) <= set(match_on):
+    if not set(partition_by) <= set(match_on):
         # Partitions whose rows all moved away get no output row, and a
         # dynamic overwrite leaves them alone; they are cleared explicitly.
         # There is at most one per partition value (e.g. per day).
         vacated = touched.join(merged.select(*partition_by).distinct(), list(partition_by), "left_anti").collect()
-    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
     for row in vacated:
         _clear_partition(spark, path, partition_by, row, merged.drop(*partition_by).schema)
 
@@ -230,9 +268,7 @@ def compact_table(
         .sortWithinPartitions(*cluster_by, "_spread")
         .drop("_spread")
     )
-    ensure_checkpoint_dir(spark)
-    ordered = ordered.checkpoint(eager=True)
-    ordered.write.mode("overwrite").parquet(path)
+    overwrite_table(ordered, path, partition_columns(df))
     return files
 
 

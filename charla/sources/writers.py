@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 def clean_name(name: str) -> str:
     """ASCII letters, digits and '_' only: accents folded, white space to '_'."""
-    folded = unicodedata.normalize("NFKD", name)
+    folded = unicodedata.normalize("NFD", name)
     folded = "".join(ch for ch in folded if not unicodedata.combining(ch))
     folded = re.sub(r"\s+", "_", folded.strip())
     return re.sub(r"[^A-Za-z0-9_]", "", folded)
@@ -58,6 +58,8 @@ CSV_OPTIONS = {
     # round trip (a bare empty field would read back as NULL).
     "nullValue": "\\N",
 }
+# A text that is itself \N (or a longer run of backslashes before N) gets one more backslash.
+NULL_LIKE = r"^\\+N$"
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 
@@ -68,17 +70,28 @@ def write_csv(df: DataFrame, path: str) -> None:
     Quotes are doubled, so values with ';', quotes, backslashes or line
     breaks round-trip with ``read_csv``; NULL is written as ``\\N``.
     """
-    clean_column_names(_flat(df)).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    flat = clean_column_names(_flat(df))
+    texts = {f.name for f in flat.schema if isinstance(f.dataType, T.StringType)}
+    escaped = [
+        F.when(F.col(c).rlike(NULL_LIKE), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)).alias(c) if c in texts else F.col(c)
+        for c in flat.columns
+    ]
+    flat.select(*escaped).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark, path: str) -> DataFrame:
     """Read a dataset written by ``write_csv``; every column is text."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    stored = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    return stored.select(*[
+        F.when(F.col(f"`{c}`").rlike(NULL_LIKE), F.substring(F.col(f"`{c}`"), F.lit(2), F.length(F.col(f"`{c}`")))).otherwise(F.col(f"`{c}`")).alias(c)
+        for c in stored.columns
+    ])
 
 
 def write_parquet(df: DataFrame, path: str, csv_twin: str | None = None) -> None:
     """Parquet with cleaned names, replacing an earlier dataset; optional CSV twin."""
-    clean = clean_column_names(df)
+    files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clean = clean_column_names(df).repartition(files)
     clean.write.mode("overwrite").parquet(path)
     if csv_twin:
         # The twin is written from the stored Parquet, not by recomputing the frame.
