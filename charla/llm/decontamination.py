@@ -118,14 +118,16 @@ def _find(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Record
         for h in heads[shared >= items.bounds[item[heads]]] if len(heads) else []:
             d, i = int(doc[h]), int(item[h])
             edits = int(items.edits[i])
-            low = max(int(starts[d]), int(at[h]) - 2 * edits - 1)
+            low = int(at[h]) - 2 * edits - 1
             wanted = items.texts[i]
-            region = text[low : min(int(starts[d + 1]), int(at[h]) + len(wanted) + 3 * edits + 2)]
+            # room on both sides for the drift of the diagonals, also where the document begins
+            region = text[max(int(starts[d]), low) : min(int(starts[d + 1]), int(at[h]) + len(wanted) + 3 * edits + 2)]
+            region = np.concatenate([np.zeros(max(0, int(starts[d]) - low), np.uint8), region])
             exact = region.tobytes().find(wanted.tobytes())
             if exact >= 0:
                 best = (0, low + exact)
             else:
-                best = (edits_between(wanted, region, 4 * edits + 2), max(low, int(at[h])))
+                best = (edits_between(wanted, region, 4 * edits + 2), max(int(starts[d]), int(at[h])))
             if best[0] <= edits and best < found.get((d, i), (edits + 1, 0)):
                 found[d, i] = best
         if found:

@@ -141,18 +141,19 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: i
     The least filled bin gives tokens to fuller ones: it moves an item, or
     exchanges one or two of its items for a shorter one.  Each step raises the
     sum of squared fills, so the search ends.  It stops when the number of
-    bins reaches its lower bound or ``patience`` bins in a row can't be
+    bins reaches its lower bound or ``patience`` bins in a row weren't
     emptied.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
     least = -(-int(lengths.sum()) // capacity)
-    used, failed, closed = int((fill > 0).sum()), 0, np.zeros(len(fill), bool)
+    used, failed, closed = int((fill > 0).sum()), 0, np.zeros(len(fill), bool)  # closed: nothing left to give
     while used > least and failed < patience:
         open_bins = np.flatnonzero((fill > 0) & (fill < capacity) & ~closed)
         if len(open_bins) < 2:
             break
         donor = open_bins[np.argmin(fill[open_bins])]
+        moved = False
         while fill[donor]:
             own = np.flatnonzero(bins == donor)
             # an item of length 0 stands for "nothing comes back": a plain move
@@ -176,8 +177,9 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: i
                 bins[others[k]] = donor
             fill[into[k]] += gain
             fill[donor] -= gain
+            closed[:], moved = False, True
         if fill[donor]:
-            closed[donor], failed = True, failed + 1
+            closed[donor], failed = not moved, failed + 1
         else:
             used, failed = used - 1, 0
     return bins
