@@ -13,6 +13,7 @@ from charla.operators import sentiment as st
 from charla.operators import text as tx
 from charla.functions import lexicon as lx
 from charla.operators.conversations import DAY_KEY
+from charla.operators.surveys import eligible_surveys
 from charla.plans import dashboard as db
 
 
@@ -129,7 +130,8 @@ def _base(spark, data_dir, base_days) -> DataFrame:
 
 def sentiment_input(spark: SparkSession, data_dir: str, base_days=10, days=3) -> DataFrame:
     """Base columns of the conversations inside the sentiment lookback."""
-    return db.sentiment_input(_base(spark, data_dir, base_days), DEFAULT_AS_OF, days)
+    rows = db.conversations_with_isn(sessions(spark, data_dir), surveys(spark, data_dir), DEFAULT_AS_OF, base_days)
+    return db.sentiment_input(rows, DEFAULT_AS_OF, days)
 
 
 def dashboard_records(spark: SparkSession, data_dir: str, base_days=10, days=3) -> DataFrame:
@@ -175,7 +177,8 @@ def keyword_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: conversations matched to a survey and with a valid score."""
-    return rp.survey_match_coverage(_base(spark, data_dir, ALL_DAYS))
+    answers = eligible_surveys(surveys(spark, data_dir), DEFAULT_AS_OF, ALL_DAYS)
+    return rp.survey_match_coverage(db.survey_matches(_days(spark, data_dir), answers))
 
 
 def isn_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

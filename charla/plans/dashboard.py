@@ -72,14 +72,14 @@ def conversation_days(messages: DataFrame) -> DataFrame:
     """Session-day rows with history, metrics and claim columns, from message rows.
 
     One hash exchange on (session_id, message_date) feeds the deduplication
-    and the session-day aggregate.  Messages without a session id have no
-    conversation key and are left out; stating that filter here also keeps
-    this subplan identical wherever it is used (joins on session_id infer
+    and the session-day aggregate.  Messages without a session id or a time
+    have no conversation key and are left out; stating that filter here also
+    keeps this subplan identical wherever it is used (joins on the key infer
     the same filter), so Spark reuses its exchange instead of re-reading and
     re-parsing the documents.
     """
-    keyed = messages.where(F.col("session_id").isNotNull())
-    dated = with_message_date(keyed).repartition(*DAY_KEY)
+    keyed = with_message_date(messages).where("session_id is not null and message_date is not null")
+    dated = keyed.repartition(*DAY_KEY)
     deduped = dated.groupBy(*DEDUPE_KEY, "message_date").agg(
         F.count(F.lit(1)).alias("copies")
     )
@@ -125,6 +125,12 @@ def dashboard_base(
     return dashboard_from_messages(messages, surveys, as_of, days, load_time)
 
 
+def survey_matches(conversations: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Each session-day with its rank and the survey answer paired with it, if any."""
+    ranks = conversation_rank(conversations.select(*DAY_KEY, "fecha_fin"))
+    return join_survey_fifo(ranks, survey_rank(eligible))
+
+
 def dashboard_from_messages(
     messages: DataFrame,
     surveys: DataFrame,
@@ -135,9 +141,7 @@ def dashboard_from_messages(
     """``dashboard_base`` from message rows already inside the lookback."""
     conv = conversation_days(messages)
     eligible = eligible_surveys(surveys, as_of, days)
-    ranks = conversation_rank(conv.select(*DAY_KEY, "fecha_fin"))
-    matched = join_survey_fifo(ranks, survey_rank(eligible))
-    joined = conv.join(matched, list(DAY_KEY), "left")
+    joined = conv.join(survey_matches(conv, eligible), list(DAY_KEY), "left")
     with_isn = join_daily_isn(joined, isn_daily(eligible))
     return with_isn.select(
         *[c for c in BASE_COLUMNS if c != "fecha_carga"],
@@ -145,6 +149,21 @@ def dashboard_from_messages(
     )
 
 
+def conversations_with_isn(
+    raw_sessions: DataFrame,
+    surveys: DataFrame,
+    as_of: str | _dt.date | None = None,
+    days: int | None = 10,
+) -> DataFrame:
+    """Session-day rows with the ISN of their day.
+
+    These are the base rows without their survey answers, whose matching ranks
+    all conversations: what needs no answers starts here.
+    """
+    messages = lookback_filter(unpack_messages(raw_sessions), as_of, days)
+    return join_daily_isn(conversation_days(messages), isn_daily(eligible_surveys(surveys, as_of, days)))
+
+
 SENTIMENT_INPUT_COLUMNS = [
     "session_id",
     "id",

@@ -220,6 +220,35 @@ def test_sentiment_plan_runs_only_the_similarity_udf_in_python(spark, sf01):
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
 
 
+@pytest.mark.parametrize("job", ["dashboard_records", "report_period", "isn_by_sentiment", "survey_match_coverage"])
+def test_documents_are_scanned_once(spark, sf001, job):
+    from charla.jobs import rules
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows reused exchanges before it runs
+    try:
+        plan = getattr(rules, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum("FileScan" in line and "documento_json_crudo" in line for line in plan.splitlines()) == 1
+
+
+def test_isn_by_sentiment_counts_matched_answers(spark, sf01):
+    from charla.jobs import rules
+
+    # the labels of all days, computed on their own, joined in plain Python
+    labels = {(r["session_id"], r["message_date"]): r["sentiment"] for r in rules.sentiment_label(spark, sf01).collect()}
+    scores = {}
+    for r in conv.dashboard_base(spark, sf01, days=None).select("session_id", "message_date", "eval_ia").collect():
+        if r["eval_ia"] is not None and 1 <= r["eval_ia"] <= 7:
+            scores.setdefault(labels[r["session_id"], r["message_date"]], []).append(r["eval_ia"])
+    got = {r["sentiment"]: (r["respuestas"], float(r["isn"])) for r in rules.isn_by_sentiment(spark, sf01).collect()}
+    assert set(got) == set(scores)
+    for label, (count, isn) in got.items():
+        balance = sum((s >= 6) - (s <= 4) for s in scores[label])
+        assert count == len(scores[label]) and abs(isn - 100 * balance / count) <= 0.0051
+
+
 def test_each_document_is_parsed_once(spark, sf01):
     plan = conv.lookback_filter(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     # one parse of the document, one of its history text
