@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,14 +26,25 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder jobs write their own work into.
 
     It is the cluster's ``spark.checkpoint.dir`` when set, else the session's
-    warehouse folder.  Both name storage every executor can reach.
+    warehouse folder.  The warehouse defaults to a folder of the machine at
+    hand, which other machines can't read, so on a cluster a local one is
+    refused.
     """
-    root = _conf(spark, "spark.checkpoint.dir") or _conf(spark, "spark.sql.warehouse.dir")
+    root = _conf(spark, "spark.checkpoint.dir")
     if root is None:
-        raise RuntimeError("set spark.checkpoint.dir or spark.sql.warehouse.dir")
+        root = _conf(spark, "spark.sql.warehouse.dir")
+        one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        if root is None or not (one_machine or _in_shared_store(spark, root)):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
+def _in_shared_store(spark: SparkSession, folder: str) -> bool:
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(sc._jsc.hadoopConfiguration()).getUri().getScheme() != "file"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure reliable checkpoints have a directory; return it.
 
