@@ -1,11 +1,10 @@
 """The dashboard base dataset and the sentiment records built on it.
 
-``dashboard_base`` is one lazy plan.  Message rows are hash-partitioned once
-on (session_id, message_date); that single exchange serves both the
-deduplication (its key contains both columns) and the session-day aggregate,
-which also sums the claim signals (each distinct message's signal times its
-number of copies, so duplicates still count).  Partitioning by session *and
-day* keeps a very active session spread over many tasks.  Survey matching
+``dashboard_base`` is one lazy plan.  Copies of a message are counted before
+any shuffle and meet by the whole message, so a very active session-day is
+spread over many tasks; only its distinct messages come together in its
+history.  The same aggregate sums the claim signals (each distinct message's
+signal times its number of copies, so duplicates still count).  Survey matching
 works on a narrow (session, day, last message) projection, and the daily ISN
 table, at most one row per calendar day, is broadcast.
 """
@@ -71,16 +70,14 @@ def load_time_column(load_time: _dt.datetime | str | None) -> Column:
 def conversation_days(messages: DataFrame) -> DataFrame:
     """Session-day rows with history, metrics and claim columns, from message rows.
 
-    One hash exchange on (session_id, message_date) feeds the deduplication
-    and the session-day aggregate.  Messages without a session id or a time
+    Messages without a session id or a time
     have no conversation key and are left out; stating that filter here also
     keeps this subplan identical wherever it is used (joins on the key infer
     the same filter), so Spark reuses its exchange instead of re-reading and
     re-parsing the documents.
     """
     keyed = with_message_date(messages).where("session_id is not null and message_date is not null")
-    dated = keyed.repartition(*DAY_KEY)
-    deduped = dated.groupBy(*DEDUPE_KEY, "message_date").agg(
+    deduped = keyed.groupBy(*DEDUPE_KEY, "message_date").agg(
         F.count(F.lit(1)).alias("copies")
     )
     days = deduped.select(
