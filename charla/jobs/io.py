@@ -15,7 +15,7 @@ from charla.plans import refresh as rf
 from charla.schemas import DASHBOARD_BASE, MESSAGES, SENTIMENT
 from charla.session import run_folder, use_utc
 from charla.sources import readers, writers
-from charla.sources.tables import read_table
+from charla.sources.tables import name_table, read_table
 
 
 def table_scan(spark: SparkSession, data_dir: str, name: str = "chat_sessions") -> DataFrame:
@@ -208,7 +208,8 @@ def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Python specs dispatch to the library's builders (dashboard base; the
     sentiment table from the stored base); SQL specs run the shipped query
     text over their temporary view (raw sessions are exposed unpacked, one
-    row per message).  Returns one row per spec: its target, mode, rows
+    row per message).  Saved tables can then be read as ``schema.nombre`` in
+    the session's catalog.  Returns one row per spec: its target, mode, rows
     after the run, and the problem that kept it from running, if any.
     """
     from charla.operators.messages import unpack_messages
@@ -263,6 +264,8 @@ def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                 sql_args={"as_of": DEFAULT_AS_OF},
             )
             rows = table.count()
+            if rows:
+                name_table(spark, paths[spec["nombre"]], spec["schema"], spec["nombre"])
         out.append((spec["nombre"], check["full_name"], check["modo"], rows, problem))
     return spark.createDataFrame(
         out, "nombre string, full_name string, modo string, filas bigint, problem string"

@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from charla.plans.dashboard import dashboard_base, sentiment_from_base
 from charla.schemas import (
@@ -34,6 +35,12 @@ from charla.sources.tables import (
     upsert_table,
 )
 
+# What the table declarations that specs name say: columns, and those that are never NULL.
+DECLARED_TABLES = {
+    "ddl/dashboard_base.sql": (DASHBOARD_BASE, DASHBOARD_BASE_NOT_NULL),
+    "ddl/sentiment.sql": (SENTIMENT, SENTIMENT_NOT_NULL),
+}
+
 SOURCE_KINDS = ("python", "sql")
 WRITE_MODES = ("overwrite", "append", "merge")
 
@@ -98,6 +105,7 @@ def refresh_table(
     load_time: _dt.datetime | None = None,
     sql_loader: Callable[[str], str] | None = None,
     sql_args: Mapping[str, Any] | None = None,
+    declared: Mapping[str, tuple[T.StructType, Sequence[str]]] = DECLARED_TABLES,
 ) -> DataFrame:
     """Build one table from its spec (a function or SQL), stamp it and save it.
 
@@ -105,7 +113,9 @@ def refresh_table(
     ``f(spark, spec)``.  SQL specs run their query text with bound
     parameters ``view`` (the spec's temporary view), ``dias`` (its lookback)
     and any ``sql_args``.  An unknown builder, source kind or mode raises.
-    Returns the table as saved.
+    If ``declared`` has the spec's ``sql_create_path``, a missing table is
+    created with that schema, and a NULL in one of its NOT NULL columns fails
+    the run.  Returns the table as saved.
     """
     origen = spec.get("origen")
     mode = (spec.get("modo") or "").lower()
@@ -124,8 +134,12 @@ def refresh_table(
     else:
         raise ValueError(f"unsupported source kind {origen!r}")
     stamped = load_stamp(df, load_time or now_utc())
-    save(stamped, path, mode, spec.get("primary_key") or (), partition_by)
-    return spark.read.parquet(path)
+    schema, not_null = declared.get(spec.get("sql_create_path"), (None, ()))
+    if schema is not None:
+        stamped = stamped.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        create_table(spark, path, schema, partition_by)
+    save(stamped, path, mode, spec.get("primary_key") or (), partition_by, not_null)
+    return read_table(spark, path, schema)
 
 
 def layout_columns(spec: Mapping[str, Any], columns: Sequence[str]) -> list[str]:
@@ -171,8 +185,6 @@ def refresh_dashboard_base_from_messages(
     from charla.plans.dashboard import dashboard_from_messages
     from charla.schemas import MESSAGES
 
-    from pyspark.sql import types as T
-
     stored_schema = T.StructType([*MESSAGES.fields, T.StructField("message_date", T.DateType())])
     stored = spark.read.schema(stored_schema).parquet(message_table)
     start = lookback_start(as_of, days)

@@ -67,6 +67,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def name_table(spark: SparkSession, path: str, database: str, name: str) -> None:
+    """Let queries read the table at ``path`` as ``database.name``.
+
+    The name is a view in the session's catalog: naming another folder later
+    replaces it, and no stored data is ever dropped with it.
+    """
+    database, name, path = (part.replace("`", "``") for part in (database, name, path))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+
+
 def enforce_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fail the write when a NOT NULL column holds NULL (checked as rows stream)."""
     checked = []

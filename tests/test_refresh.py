@@ -92,3 +92,40 @@ def test_spec_driven_refresh_sql_tables_match_operators(spark, sf001, scratch_di
         pass
     else:
         raise AssertionError("an unsupported mode must raise")
+
+
+def test_refreshed_tables_are_read_by_name(spark, sf001):
+    from charla.jobs import io
+    from charla.operators.surveys import eligible_surveys, isn_daily
+
+    done = {r["nombre"]: r for r in io.table_refresh(spark, sf001).collect()}
+    assert {name: r["problem"] for name, r in done.items() if r["problem"]} == {"t_conv_legacy": "modo", "t_conv_externa": "origen"}
+    raw, answers = sessions(spark, sf001), surveys(spark, sf001)
+    base = dashboard_base(raw, answers, "2026-12-31", 10)
+    labels = sentiment_from_base(base, overrides(spark, sf001), "2026-12-31", 3)
+    wanted = {
+        "t_conv_dashboard_base": base.select(*NO_LOAD),
+        "t_conv_dashboard_full": dashboard_base(raw, answers, "2026-12-31", None).select(*NO_LOAD),
+        "t_conv_sentimiento": labels.select(*[c for c in SENTIMENT.names if c != "fecha_carga"]),
+        "t_conv_isn_diario": isn_daily(eligible_surveys(answers, "2026-12-31", 30)).select("fecha", "isn"),
+    }
+    for name, rows in wanted.items():
+        stored = spark.table(f"chatbot.{name}")
+        assert _bag(stored, rows.columns) == _bag(rows, rows.columns) and stored.count() == done[name]["filas"] > 0
+
+
+def test_null_in_a_declared_column_fails_the_run(spark, scratch_dir):
+    import pytest
+
+    declared = {"ddl/t.sql": (spark.createDataFrame([], "id int, v string, fecha_carga timestamp").schema, ("v",))}
+    spec = {"origen": "python", "python_path": "p", "python_function": "f", "modo": "append", "sql_create_path": "ddl/t.sql"}
+    path = os.path.join(scratch_dir, "t")
+
+    def run(value):
+        build = {("p", "f"): lambda session, _: session.createDataFrame([(1, value)], "id int, v string")}
+        return rf.refresh_table(spark, spec, build, path, declared=declared)
+
+    assert run("x").columns == ["id", "v", "fecha_carga"]
+    with pytest.raises(Exception, match="NULL in NOT NULL column v"):
+        run(None)
+    assert spark.read.parquet(path).count() == 1
