@@ -186,6 +186,7 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: i
 
 
 def _pack_group(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
+    rows = rows.sort_values("_row")  # a repeated task gives the same places
     lengths = rows["length"].to_numpy(np.int64)
     bins = empty_bins(lengths, best_fit(lengths, capacity), capacity)
     order = np.argsort(bins, kind="stable")
@@ -193,7 +194,7 @@ def _pack_group(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
     before = np.cumsum(lengths) - lengths
     first = np.searchsorted(bins, bins)
     group = rows["_group"].to_numpy(np.int64)
-    return rows.drop(columns="_group").assign(sequence_id=(group << 32) + bins, offset=before - before[first])
+    return rows[["_row"]].assign(sequence_id=(group << 32) + bins, offset=before - before[first])
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 20_000) -> DataFrame:
@@ -203,13 +204,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 20_00
     come along.  Adds sequence_id (unique, not gapless) and offset (tokens
     before the piece in its sequence).  Pieces are dealt evenly over groups of
     about ``group_rows`` whatever their keys are, so no value is hot; a group
-    leaves about one sequence partly filled.
+    leaves about one sequence partly filled.  Groups hold lengths only, so the
+    other columns may be large.
     """
     scratch = Scratch(pieces.sparkSession, "packing")
     stored = scratch.save(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-stored.count() // group_rows))
-    dealt = stored.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups))).drop("_row")
-    schema = T.StructType([f for f in dealt.schema if f.name != "_group"])
-    schema = schema.add("sequence_id", T.LongType()).add("offset", T.LongType())
-    return dealt.groupBy("_group").applyInPandas(lambda rows: _pack_group(rows, capacity), schema)
-
+    dealt = stored.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("_group"))
+    places = dealt.groupBy("_group").applyInPandas(lambda rows: _pack_group(rows, capacity), "_row long, sequence_id long, offset long")
+    return stored.join(places.hint("merge"), "_row").drop("_row")

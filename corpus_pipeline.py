@@ -3,13 +3,13 @@
 Low-quality documents, copies, near copies and documents that hold benchmark
 items go; what stays is packed into sequences of 2048 tokens.  Each stage takes
 (spark, docs, folder of Parquet tables) and works on all that its predecessor
-kept; all but the last return the columns of ``docs``.
+kept; all but the last return the columns of ``docs``.  A sequence is the
+``ids`` of the rows with its sequence_id, joined in the order of ``offset``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from charla.llm import decontamination, exact, packing, quality, simhash
 from charla.llm.jobs import document_fold, tokenizer_file
@@ -40,9 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where every document's pieces lie in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(docs, tokenizer_file())
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """The token ids of every document's pieces and where they lie in sequences of 2048 tokens."""
+    return packing.pack_pieces(packing.token_pieces(docs, tokenizer_file()))
 
 
 STAGES = [

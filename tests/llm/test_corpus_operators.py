@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from charla.llm import decontamination, exact, extraction, language, likelihood, packing, passages, quality, sharding, simhash
 from charla.llm.markup import leaf_blocks
 
@@ -110,6 +111,13 @@ def test_packing_round_trip(docs, tokenizer):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(r["text"] or "", add_special_tokens=False).ids + [0]
 
 
+def test_pipeline_returns_the_packed_tokens(docs, tokenizer):
+    want = Counter((r["doc_id"], r["piece"], bytes(r["ids"])) for r in packing.token_pieces(docs, tokenizer).collect())
+    got = corpus_pipeline.pack(docs.sparkSession, docs, "").collect()
+    assert Counter((r["doc_id"], r["piece"], bytes(r["ids"])) for r in got) == want
+    assert all(len(r["ids"]) == 4 * r["length"] for r in got)
+
+
 def test_local_search_empties_bins():
     lengths = np.array([6, 4, 5, 3, 2])
     assert len(set(packing.empty_bins(lengths, np.array([0, 1, 1, 0, 2]), 10))) == 2
