@@ -1,10 +1,9 @@
 """Place documents in equally large shards while linked documents stay together.
 
-Balanced label propagation: every document starts in a shard chosen by its
-id.  In each round the documents of a group look up where their neighbours
-are and propose to move there; quotas keep a shard from taking in more than it
-has room for.  A last pass moves rows that are linked to nothing first, so that
-row counts differ by at most one.
+Groups of one size are interchangeable, so the number of groups of each size
+is enough to plan where all of them go: the largest first, each whole into a
+shard with room for it.  Only a group that no shard can take is cut.  Rows that
+are linked to nothing fill the gaps, so that row counts differ by at most one.
 """
 
 from __future__ import annotations
@@ -32,78 +31,85 @@ def number_rows(rows: DataFrame, key: str, order: Column, name: str) -> DataFram
     return rows.withColumn("_own", own).join(sizes, [key, "_run"]).withColumn(name, (F.col("_own") + F.col("_before")).cast("long")).drop("_run", "_own", "_before")
 
 
-def _by_shard(values: dict[int, float], shard: str) -> Column:
-    """The value of a shard (0 where none is given); one entry a shard."""
-    table = F.create_map(*[F.lit(x) for pair in sorted(values.items()) for x in pair]) if values else None
-    return F.coalesce(table[F.col(shard)], F.lit(0.0)) if table is not None else F.lit(0.0)
+def place_groups(sizes: list[tuple[int, int]], room: list[int], even: bool) -> tuple[list[tuple], list[tuple], list[int]]:
+    """Plan the shards of all groups from (size, number of groups) and the shards' room.
+
+    Groups are numbered from 0 within their size.  Returns whole groups as
+    (size, first, end, shard), the parts of cut ones as (size, number, first
+    row, end row, shard), and the room left.  ``even`` keeps the shards' room
+    alike; otherwise the fullest shard that takes a group gets it.
+    """
+    room, whole, parts = list(room), [], []
+    for size, count in sorted(sizes, reverse=True):
+        # the most room that every shard can keep while all groups of this size are placed
+        level, high = 0, max(room) if even else 0
+        while level < high:
+            middle = (level + high + 1) // 2
+            if sum(max(0, r - middle) // size for r in room) >= count:
+                level = middle
+            else:
+                high = middle - 1
+        at = 0
+        for s in sorted(range(len(room)), key=lambda s: -room[s] if even else room[s]):
+            n = min(count - at, max(0, room[s] - level) // size)
+            if n:
+                whole.append((size, at, at + n, s))
+                room[s] -= n * size
+                at += n
+        for number in range(at, count):  # fewer than there are shards
+            row = 0
+            while row < size:
+                fitting = [s for s, r in enumerate(room) if r >= size - row]
+                s = min(fitting, key=room.__getitem__) if fitting else max(range(len(room)), key=room.__getitem__)
+                n = min(room[s], size - row)
+                parts.append((size, number, row, row + n, s))
+                room[s] -= n
+                row += n
+    return whole, parts, room
 
 
-def balanced_shards(docs: DataFrame, link: str, n_shards: int, rounds: int = 4) -> DataFrame:
+def balanced_shards(docs: DataFrame, link: str, n_shards: int) -> DataFrame:
     """All rows of ``docs`` with shard (0 to n_shards - 1) and slot (gapless from 0 in its shard).
 
     Rows with the same value of the column ``link`` are linked; NULL links
-    nothing.  Shard sizes differ by at most one row.  Groups larger than a
-    shard are first cut into as few parts as fit.  An empty table gives an
-    empty result.
+    nothing.  Shard sizes differ by at most one row.  Linked rows share a shard
+    unless no shard has room for them all; then they are cut into as few parts
+    as fit.  An empty table gives an empty result.
     """
-    scratch = Scratch(docs.sparkSession, "sharding")
+    spark = docs.sparkSession
+    scratch = Scratch(spark, "sharding")
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("row"), F.col(link).alias("link"))
     rows = scratch.save(rows.withColumn("id", F.monotonically_increasing_id()), "rows")
     total = rows.count()
-    quota = {s: total // n_shards + (s < total % n_shards) for s in range(n_shards)}
-    largest = max(1, total // n_shards)
-
-    # group: what moves together; a singleton has none
-    groups = rows.filter("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    parts = F.ceil(F.col("size") / largest)
-    state = join_groups(rows.select("id", "link"), groups, ["link"], "size", total, "left").select(
-        "id",
-        F.when(F.col("size").isNotNull(), F.xxhash64("link", F.pmod(F.xxhash64("id"), parts))).alias("group"),
-        F.pmod(F.xxhash64("id", F.lit(1)), F.lit(n_shards)).cast("int").alias("shard"),
-    )
-    state = scratch.save(state, "round-0")
-    for step in range(1, rounds + 1):
-        # Ties go to a shard drawn from the group, so its members agree.
-        votes = state.filter("group is not null").groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
-        wish = votes.groupBy("group").agg(
-            F.sum("n").alias("size"),
-            F.max(F.struct("n", F.xxhash64("group", "shard").alias("draw"), "shard")).alias("best"),
-        ).select("group", F.col("best.shard").alias("wish"), "size")
-        wish = scratch.save(wish, f"wish-{step}")
-        # A shard keeps the groups it already has most of, and takes in others while linked rows fit its quota.
-        demand = {r["wish"]: r["size"] for r in wish.groupBy("wish").agg(F.sum("size").alias("size")).collect()}
-        share = {s: min(1.0, quota[s] / n) for s, n in demand.items()}
-        draw = F.pmod(F.xxhash64("group", F.lit(step)), F.lit(1_000_000)) / 1_000_000
-        taken = draw < _by_shard(share, "wish")
-        # Who is turned away tries a shard with room in the next round.
-        room = [s for s in range(n_shards) if demand.get(s, 0) < quota[s]] or list(range(n_shards))
-        other = F.element_at(F.array(*[F.lit(s) for s in room]), (F.pmod(F.xxhash64("group", F.lit(-step)), F.lit(len(room))) + 1).cast("int"))
-        target = wish.select("group", "size", F.when(taken, F.col("wish")).otherwise(other).alias("target"))
-        moved = join_groups(state, target, ["group"], "size", total, "left").select("id", "group", F.coalesce("target", "shard").alias("shard"))
-        state = scratch.save(moved, f"round-{step}")
-        scratch.drop(f"round-{step - 1}")
-        scratch.drop(f"wish-{step}")
-        if all(n <= quota[s] for s, n in demand.items()):
-            break
-
-    # Exact sizes: linked rows come first in a shard, group by group; what exceeds the quota fills the gaps.
+    quota = [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
+
+    groups = rows.filter("link is not null").groupBy(F.col("link").alias("id")).agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    groups = scratch.save(groups, "groups")
+    sizes = [(r["size"], r["n"]) for r in groups.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()]
+    whole, parts, room = min((place_groups(sizes, quota, even) for even in (True, False)), key=lambda plan: len(plan[1]))
+
+    # shard -1: the group is cut
+    cut = sorted({(size, number, number + 1, -1) for size, number, *_ in parts})
+    plan = spark.createDataFrame(whole + cut, "size long, first long, end long, shard int")
+    numbered = number_rows(groups, "size", F.pmod(F.xxhash64("id"), F.lit(10_000)), "number")
+    target = numbered.join(F.broadcast(plan), "size").filter("number >= first and number < end")
+    target = scratch.save(target.select(F.col("id").alias("link"), "size", "number", "shard"), "target")
+    state = scratch.save(join_groups(rows.select("id", "link"), target, ["link"], "size", total, "left"), "state")
+
+    slices = spark.createDataFrame(parts, "size long, number long, first long, end long, part_shard int")
+    pieces = number_rows(state.filter("shard = -1"), "link", F.pmod(F.xxhash64("id"), F.lit(10_000)), "place")
+    pieces = pieces.join(F.broadcast(slices), ["size", "number"]).filter("place >= first and place < end")
+    linked = state.filter("shard >= 0").select("id", "link", "shard").unionAll(pieces.select("id", "link", "part_shard"))
     # A group's rows take 16 runs, so that a large one isn't numbered by one task.
-    linked = F.pmod(F.xxhash64("group"), F.lit(500)) * 16 + F.pmod(F.xxhash64("id"), F.lit(16))
-    order = F.when(F.col("group").isNotNull(), linked).otherwise(F.pmod(F.xxhash64("id"), F.lit(2_000)) + 8_000)
-    placed = scratch.save(number_rows(state, "shard", order, "slot"), "placed")
-    full = F.col("slot") >= _by_shard({s: float(n) for s, n in quota.items()}, "shard")
-    sizes = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
-    gaps, at = [], 0
-    for s in range(n_shards):
-        free = max(0, quota[s] - sizes.get(s, 0))
-        if free:
-            gaps.append((at, at + free, s, sizes.get(s, 0)))
-        at += free
-    spare = number_rows(placed.filter(full).select("id", F.lit(0).alias("all")), "all", F.pmod(F.xxhash64("id"), F.lit(10_000)), "number")
-    shard, slot = F.lit(None).cast("int"), F.lit(None).cast("long")
-    for start, end, s, first in gaps:
-        inside = (F.col("number") >= start) & (F.col("number") < end)
+    order = F.pmod(F.xxhash64("link"), F.lit(625)) * 16 + F.pmod(F.xxhash64("id"), F.lit(16))
+    linked = number_rows(linked, "shard", order, "slot")
+
+    single = number_rows(state.filter("shard is null").select("id", F.lit(0).alias("all")), "all", F.pmod(F.xxhash64("id"), F.lit(10_000)), "number")
+    shard, slot, at = F.lit(None).cast("int"), F.lit(None).cast("long"), 0
+    for s, free in enumerate(room):
+        inside = (F.col("number") >= at) & (F.col("number") < at + free)
         shard = F.when(inside, F.lit(s)).otherwise(shard)
-        slot = F.when(inside, F.col("number") - start + first).otherwise(slot)
-    result = placed.filter(~full).select("id", "shard", "slot").unionAll(spare.select("id", shard.alias("shard"), slot.alias("slot")))
+        slot = F.when(inside, F.col("number") - at + quota[s] - free).otherwise(slot)
+        at += free
+    result = linked.select("id", "shard", "slot").unionAll(single.select("id", shard.alias("shard"), slot.alias("slot")))
     return rows.join(result, "id").select("row.*", "shard", "slot")

@@ -94,6 +94,15 @@ def test_shards_are_even_and_keep_groups(docs):
     assert len({r["shard"] for r in got if r["text"] == made_up()[4][1]}) == 1
 
 
+def test_shards_cut_only_what_no_shard_can_take(spark):
+    links = ["large"] * 700 + [f"g{i}" for i in range(300) for _ in range(2 + i % 5)] + [None] * 100
+    got = sharding.balanced_shards(spark.createDataFrame([(k,) for k in links], "link string"), "link", 10).collect()
+    shards = {k: {r["shard"] for r in got if r["link"] == k} for k in set(links) - {None}}
+    assert Counter(r["link"] for r in got) == Counter(links)
+    assert set(Counter(r["shard"] for r in got).values()) == {200}
+    assert len(shards.pop("large")) == 4 and all(len(s) == 1 for s in shards.values())
+
+
 def test_packing_round_trip(docs, tokenizer):
     from tokenizers import Tokenizer
 
