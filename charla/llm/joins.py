@@ -21,8 +21,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
     large = F.col(size) > total / LARGEST_GROUPS
     facts = F.struct(*values)
     found = rows.join(F.broadcast(groups.filter(large).select(*keys, facts.alias("_large"))), keys, "left")
-    # 0 meets the other groups; rows that are done get a number that meets nothing
-    spread = F.when(F.col("_large").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(10_000)) + 1)
+    # 0 meets the other groups; rows that are done or have a NULL key get a number that meets nothing
+    searching = F.col("_large").isNull()
+    for key in keys:
+        searching &= F.col(key).isNotNull()
+    spread = F.when(searching, F.lit(0)).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(10_000)) + 1)
     # (always 0, but not as a constant, which would drop out of the join's keys)
     others = groups.filter(~large).select(*keys, (F.col(size) < 0).cast("long").alias("_spread"), facts.alias("_small"))
     found = found.withColumn("_spread", spread.cast("long")).join(others.hint("merge"), [*keys, "_spread"], "left")

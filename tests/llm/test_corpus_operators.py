@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from charla.llm import decontamination, exact, extraction, language, likelihood, packing, passages, quality, sharding, simhash
+from charla.llm.joins import join_groups
 from charla.llm.markup import leaf_blocks
 
 DOCS = "doc_id long, text string, n long, row string"
@@ -86,6 +87,19 @@ def test_near_duplicates_keep_one(docs):
     assert sorted(i for i in kept if i is not None) == sorted(set(groups.values()) - {None})
 
 
+def test_rows_without_a_key_are_joined_by_many_tasks(spark):
+    rows = spark.range(1000).select("id", F.when(F.col("id") < 4, F.col("id")).alias("key"))
+    groups = spark.createDataFrame([(k, 1) for k in range(4)], "key long, size long")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = join_groups(rows, groups, ["key"], "size", 1000, "left").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(got) == 1000 and {r["key"] for r in got if r["size"]} == set(range(4))
+    assert max(Counter(r["task"] for r in got).values()) < 300
+
+
 def test_shards_are_even_and_keep_groups(docs):
     got = sharding.balanced_shards(docs, "text", 7).collect()
     sizes = Counter(r["shard"] for r in got)
