@@ -161,18 +161,24 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: i
             back = np.concatenate([lengths[others], np.zeros(len(fill), np.int64)])
             into = np.concatenate([bins[others], np.arange(len(fill))])
             room = np.where((fill[into] > 0) & (into != donor) & (fill[into] >= fill[donor]), capacity - fill[into], 0)
-            best = (0, None, None)
-            pairs = [(a, b) for k, a in enumerate(own[:12]) for b in own[k + 1 : 12]]
-            for given in [(a,) for a in own] + pairs:
-                gain = lengths[list(given)].sum() - back
-                gain = np.where((gain > 0) & (gain <= room), gain, 0)
-                k = int(np.argmax(gain))
-                if gain[k] > best[0]:
-                    best = (int(gain[k]), given, k)
-            gain, given, k = best
-            if not gain:
+            # Only lengths count: for a total to give, the shortest item back whose bin has room for the rest.
+            reach = np.zeros(capacity + 1, np.int64)
+            np.maximum.at(reach, back, back + room)
+            reach = np.maximum.accumulate(reach)
+            own = own[np.argsort(lengths[own], kind="stable")]
+            size, first, count = np.unique(lengths[own], return_index=True, return_counts=True)
+            i, j = np.triu_indices(len(size))
+            i, j = (x[(i < j) | (count[i] > 1)] for x in (i, j))
+            total = np.concatenate([size, size[i] + size[j]])
+            shortest = np.searchsorted(reach, total)
+            best = int(np.argmax(total - shortest))
+            gain = int(total[best] - shortest[best])
+            if gain <= 0:
                 break
-            bins[list(given)] = into[k]
+            k = int(np.argmax(np.where(back == shortest[best], room, -1)))
+            pair = best - len(size)
+            given = [own[first[best]]] if pair < 0 else [own[first[i[pair]]], own[first[j[pair]] + (i[pair] == j[pair])]]
+            bins[given] = into[k]
             if k < len(others):
                 bins[others[k]] = donor
             fill[into[k]] += gain

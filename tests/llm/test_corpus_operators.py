@@ -146,6 +146,12 @@ def test_local_search_empties_bins():
     assert len(set(packing.empty_bins(lengths, np.array([0, 1, 1, 0, 2]), 10))) == 2
 
 
+def test_local_search_pairs_all_items_of_a_bin():
+    lengths = np.array([2] * 5 + [4] * 8 + [6, 6, 28, 15, 11, 28])
+    bins = np.array([0] * 15 + [1, 2, 1, 1])
+    assert len(set(packing.empty_bins(lengths, bins, 68))) == 2
+
+
 def test_benchmark_passages_with_edits(spark):
     rng = random.Random(3)
     item = " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30))
