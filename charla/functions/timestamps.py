@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # ISO-8601 date and time: 'T' or space, optional fraction up to microseconds,
 # optional zone 'Z' or +HH:MM / -HH:MM.  No zone means UTC.
 ISO_INSTANT = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # The date-and-time prefix of an ISO text, as a clock reader expects it.
@@ -24,12 +24,6 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
-def parse_wrapped_instant(value: Column) -> Column:
-    """An instant from ISO text or the JSON text of ``{"$date": ISO text}``."""
-    wrapped = F.when(value.startswith("{"), F.get_json_object(value, "$['$date']"))
-    return F.coalesce(parse_instant(value), parse_instant(wrapped))
-
-
 def utc_text(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS[.fraction]' without trailing zeros, in UTC."""
     return ts.cast("string")

@@ -8,96 +8,114 @@ ignored.  Invalid documents give NULL fields and no messages.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from charla.functions.timestamps import parse_instant, parse_wrapped_instant
-from charla.schemas import DOCUMENT_FIELDS, HISTORY_DDL
+from charla.functions.timestamps import parse_instant
+from charla.schemas import DOCUMENT_FIELDS
 
-_DOC = "_doc"
+# Only what the JSON standard allows, and texts of any length.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def strict_json(text: Column, fields: str) -> Column:
-    """Parse a JSON document of any size: a struct ``d`` with ``fields`` and ``e``.
+    """Parse a JSON document of any size; ``document`` reads the result.
 
-    ``e`` is 1 only if the whole text is one valid document; a parser left to
-    itself stops after the first value and accepts whatever follows.
+    A parser left to itself stops after the first value and accepts whatever
+    follows.  So the text is read as the first of two array elements: anything
+    beside one whole document breaks the array or moves the second element.
     """
-    wrapped = F.concat(F.lit('{"d":'), text, F.lit(',"e":1}'))
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(wrapped, f"d struct<{fields}>, e int", options)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":1}]'))
+    return F.from_json(wrapped, f"array<struct<{fields}, _end int>>", STRICT_JSON)
 
 
-def _parsed(raw: DataFrame) -> DataFrame:
-    return raw.select("session_id", strict_json(F.col("documento_json_crudo"), DOCUMENT_FIELDS).alias(_DOC))
+def document(parsed: Column) -> Column:
+    """The parsed document, NULL when the text is not exactly one JSON object."""
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["_end"] == 1), F.get(parsed, F.lit(0)))
 
 
-def _valid(field: str) -> Column:
-    """A document field, NULL when the document is not valid JSON."""
-    doc = F.col(_DOC)
-    return F.when(doc["e"] == 1, doc["d"][field])
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value of any kind."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',"_end"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == "_end"), F.lit(False))
 
 
-def history_from_json_text(text: Column) -> Column:
-    """Typed history from the JSON text of an array of message objects.
+def strict_history(text: Column, element: str) -> Column:
+    """Parse the JSON text of an array of ``element``; ``whole_history`` reads the result."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',[{"role":"_end"}]]')), f"array<array<{element}>>", STRICT_JSON)
 
-    NULL unless the text is an array whose elements are all objects; members
-    absent or null become NULL; an empty array stays empty.
-    """
-    parsed = F.from_json(text, HISTORY_DDL)
-    return _checked_history(text, parsed)
+
+def whole_history(parsed: Column, role: Callable[[Column], Column] = lambda m: m["role"]) -> Column:
+    """The parsed array, NULL when the text is anything else; ``role`` reads an element's role."""
+    end = F.get(F.get(parsed, F.lit(1)), F.lit(0))
+    return F.when((F.size(parsed) == 2) & (role(end) == "_end"), F.get(parsed, F.lit(0)))
 
 
-def _checked_history(text: Column, parsed: Column) -> Column:
-    is_array = text.rlike(r"^\s*\[")
-    return F.when(is_array & ~F.exists(parsed, lambda m: m.isNull()), parsed)
+def _instant(field: str) -> Column:
+    """A time field given as ISO text or as ``{"$date": ISO text}``.
+
+    Both come as text.  A string that holds the text of a wrapper is none; only
+    documents in which some string starts with a brace need that second look.
+    """
+    value = F.col(f"_{field}")
+    date = F.when(F.col("_braced"), F.get_json_object("_text", f"$.{field}['$date']"))
+    date = date.otherwise(F.get_json_object(value, "$['$date']"))
+    return F.coalesce(parse_instant(value), parse_instant(F.when(value.startswith("{"), date)))
 
 
-def _fields(raw: DataFrame) -> DataFrame:
+def document_fields(raw: DataFrame) -> DataFrame:
     """Every document field the jobs read, each JSON text parsed once.
 
-    The parse steps are separate projections that each reference the parsed
-    value more than once, so the optimizer keeps them apart instead of
-    copying a JSON parse into every consumer.
+    Beside the fields: ``valid`` (the document is a JSON object) and
+    ``history_text`` (all_history as text, NULL when absent or null).  The parse
+    steps are separate projections that each reference the parsed value more
+    than once, so the optimizer keeps them apart instead of copying a JSON
+    parse into every consumer.
     """
-    texts = _parsed(raw).select(
+    text = F.col("documento_json_crudo")
+    parsed = raw.select("session_id", text.alias("_text"), strict_json(text, DOCUMENT_FIELDS).alias("_parsed"))
+    doc = document(F.col("_parsed"))
+    texts = parsed.select(
         "session_id",
-        _valid("dialog_state").alias("dialog_state"),
-        _valid("last_message_time").alias("last_message_time"),
-        _valid("expires_at").alias("_expires"),
-        _valid("updated_at").alias("_updated"),
+        "_text",
+        (F.col("_text").contains('"{') | F.col("_text").contains('"\\u007')).alias("_braced"),
+        doc.isNotNull().alias("valid"),
+        doc["dialog_state"].alias("dialog_state"),
+        doc["last_message_time"].alias("last_message_time"),
+        doc["expires_at"].alias("_expires_at"),
+        doc["updated_at"].alias("_updated_at"),
+        F.when(F.schema_of_variant(doc["channel"]) == "STRING", F.try_variant_get(doc["channel"], "$", "string")).alias("channel"),
         # all_history read as text is the array's JSON text, or the text of
         # a string that holds the array; both parse the same way.
-        _valid("all_history").alias("_history_text"),
-    )
-    parsed = texts.select(
-        "session_id",
-        "dialog_state",
-        "last_message_time",
-        parse_wrapped_instant(F.col("_expires")).alias("expires_at"),
-        parse_wrapped_instant(F.col("_updated")).alias("updated_at"),
-        "_history_text",
-        F.from_json(F.col("_history_text"), HISTORY_DDL).alias("_history"),
+        doc["all_history"].alias("history_text"),
     )
-    return parsed.select(
+    elements = "struct<role:string,content:string,timestamp:string>"
+    fields = texts.select(
         "session_id",
+        F.col("_text").alias("documento_json_crudo"),
+        "valid",
         "dialog_state",
         "last_message_time",
-        "expires_at",
-        "updated_at",
-        _checked_history(F.col("_history_text"), F.col("_history")).alias("all_history"),
+        "channel",
+        _instant("expires_at").alias("expires_at"),
+        _instant("updated_at").alias("updated_at"),
+        "history_text",
+        strict_history(F.col("history_text"), elements).alias("_history"),
     )
+    history = whole_history(F.col("_history"))
+    return fields.withColumn("all_history", F.when(~F.exists(history, lambda m: m.isNull()), history)).drop("_history")
 
 
 def session_fields(raw: DataFrame) -> DataFrame:
     """Dialog state, last message time and typed history of each document."""
-    return _fields(raw).select("session_id", "dialog_state", "last_message_time", "all_history")
+    return document_fields(raw).select("session_id", "dialog_state", "last_message_time", "all_history")
 
 
 def session_timestamps(raw: DataFrame) -> DataFrame:
     """Expiry and update instants, from plain text or a ``{"$date": ...}`` wrapper."""
-    return _fields(raw).select("session_id", "expires_at", "updated_at")
+    return document_fields(raw).select("session_id", "expires_at", "updated_at")
 
 
 def unpack_messages(raw: DataFrame) -> DataFrame:
@@ -106,7 +124,7 @@ def unpack_messages(raw: DataFrame) -> DataFrame:
     ``message_index`` is the element's position before rows are dropped.
     Every raw row (repeats and snapshots included) gives its own rows.
     """
-    fields = _fields(raw)
+    fields = document_fields(raw)
     # Session attributes travel inside each exploded element.  A filter on
     # them (such as the known-expiry test of the lookback) then applies after
     # the explode; were they plain columns beside the generator, the

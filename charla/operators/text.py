@@ -16,7 +16,7 @@ from charla.functions import lexicon as lx
 from charla.functions.similarity import similar_pairs
 from charla.functions.text import normalize, percent_decode, strip_ws
 from charla.operators.conversations import DAY_KEY
-from charla.schemas import HISTORY_DDL
+from charla.operators.messages import strict_history, whole_history
 
 
 def _clean_element(m: Column) -> Column:
@@ -35,17 +35,15 @@ def coerce_history_column(history: Column, data_type: T.DataType) -> Column:
     """
     if isinstance(data_type, T.StringType):
         # A typed parse takes arrays of objects only; mixed ones are sorted out element by element.
-        objects = F.filter(
-            F.from_json(history, "array<variant>"),
-            lambda v: F.startswith(F.schema_of_variant(v), F.lit("OBJECT")),
-        )
-        mixed = F.transform(
-            objects,
-            lambda v: F.struct(*[F.try_variant_get(v, f"$.{k}", "string").alias(k) for k in ("role", "content", "timestamp")]),
-        )
-        items = F.filter(F.coalesce(F.from_json(history, HISTORY_DDL), mixed), lambda m: m.isNotNull())
-        is_array = history.rlike(r"^\s*\[") & items.isNotNull()
-        return F.when(is_array, F.transform(items, _clean_element)).otherwise(
+        def read(v: Column, key: str) -> Column:
+            return F.try_variant_get(v, f"$.{key}", "string")
+
+        typed = whole_history(strict_history(history, "struct<role:string,content:string,timestamp:string>"))
+        values = whole_history(strict_history(history, "variant"), lambda v: read(v, "role"))
+        objects = F.filter(values, lambda v: F.startswith(F.schema_of_variant(v), F.lit("OBJECT")))
+        mixed = F.transform(objects, lambda v: F.struct(*[read(v, k).alias(k) for k in ("role", "content", "timestamp")]))
+        items = F.filter(F.coalesce(typed, mixed), lambda m: m.isNotNull())
+        return F.when(items.isNotNull(), F.transform(items, _clean_element)).otherwise(
             F.array().cast("array<struct<role:string,content:string,timestamp:string>>")
         )
     return F.transform(

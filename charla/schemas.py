@@ -21,12 +21,13 @@ RAW_SESSIONS = T.StructType(
     ]
 )
 
-# Top-level document fields the jobs read.  Histories are taken as JSON text
+# Top-level document fields the jobs read.  The channel is a variant, which
+# tells text from other values.  Histories are taken as JSON text
 # (an array, or a string holding one) and parsed in a second step, and so are
 # the two time fields, which may be strings or {"$date": ...}.
 DOCUMENT_FIELDS = (
     "dialog_state: string, last_message_time: string, expires_at: string, "
-    "updated_at: string, all_history: string"
+    "updated_at: string, channel: variant, all_history: string"
 )
 
 MESSAGES = T.StructType(

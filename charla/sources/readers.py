@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charla.operators.messages import strict_json
+from charla.operators.messages import document, strict_json
 
 
 def dataset_path(base: str, name: str) -> str:
@@ -64,8 +64,8 @@ def document_ingest(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path, wholetext=False)
     # only the id is a variant (to tell text from numbers), so a line's size doesn't matter
-    doc = strict_json(F.col("value"), "session_id: variant")
-    found = lines.select(F.when(doc["e"] == 1, doc["d"]["session_id"]).alias("id"), "value")
+    parsed = lines.select("value", strict_json(F.col("value"), "session_id: variant").alias("parsed"))
+    found = parsed.select(document(F.col("parsed"))["session_id"].alias("id"), "value")
     session_id = F.when(F.schema_of_variant("id") == "STRING", F.try_variant_get("id", "$", "string"))
     return found.select(
         session_id.alias("session_id"), F.col("value").alias("documento_json_crudo")

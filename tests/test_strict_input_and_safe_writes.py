@@ -17,11 +17,38 @@ def fields(spark, text):
     return session_fields(spark.createDataFrame([("s", text)], "session_id string, documento_json_crudo string")).first()
 
 
-@pytest.mark.parametrize("text", ['{"dialog_state":"open"} trailing', "{'dialog_state':'open'}", '{"dialog_state":"open"', '{"dialog_state":"open"}}'])
+OPEN = '{"dialog_state":"open"}'
+
+
+@pytest.mark.parametrize("text", [OPEN + " trailing", "{'dialog_state':'open'}", OPEN[:-1], OPEN + "}", OPEN + ',"x":{}', OPEN + "," + OPEN, OPEN + "],[", f"[{OPEN}]", '{"dialog_state":"open","x":NaN}', "5", "null", ""])
 def test_invalid_documents_have_no_fields(spark, text):
     assert fields(spark, text)["dialog_state"] is None
 
 
+def test_a_message_of_any_length_is_read(spark):
+    text = json.dumps({"dialog_state": "open", "all_history": [{"role": "user", "content": "x" * 21_000_000}]})
+    row = fields(spark, text)
+    assert row["dialog_state"] == "open" and len(row["all_history"][0]["content"]) == 21_000_000
+
+
+@pytest.mark.parametrize("history", [HISTORY + " x", HISTORY + "," + HISTORY, HISTORY.replace('"', "'"), "{}", "5", "", "null", '[{"role":"user"},5]', '[{"role":"user"},null]', f"[{HISTORY}]"])
+def test_history_texts_that_are_no_array_of_objects(spark, history):
+    assert fields(spark, json.dumps({"all_history": history}))["all_history"] is None
+
+
+INSTANT = "2026-12-01T10:00:00Z"
+
+
+@pytest.mark.parametrize("value, known", [
+    (INSTANT, True), ({"$date": INSTANT}, True), (INSTANT + "\n", False), (json.dumps({"$date": INSTANT}), False),
+    ({"$date": {"$numberLong": "1"}}, False), ("1796119200000", False), (None, False),
+])
+def test_times_are_texts_or_wrapper_objects(spark, value, known):
+    text = json.dumps({"expires_at": value, "updated_at": {"$date": INSTANT}})
+    row = session_timestamps(spark.createDataFrame([("s", text)], "session_id string, documento_json_crudo string")).first()
+    assert (row["expires_at"] is not None) == known and row["updated_at"] is not None
+
+
 def test_history_text_may_start_with_a_line_break(spark):
     row = fields(spark, json.dumps({"dialog_state": "open", "all_history": "\n\t" + HISTORY}))
     assert [m["content"] for m in row["all_history"]] == ["hola"]
@@ -43,7 +70,7 @@ def test_ingest_keeps_large_and_drops_invalid_lines(spark, scratch_dir):
     assert {(r["session_id"], r["n"]) for r in found} == {("big", len(large)), ("twice", len(lines[1]))}
 
 
-@pytest.mark.parametrize("text, contents", [("\n" + HISTORY, ["hola"]), ('[{"content":"a","x":1,"x":2}]', ["a"]), ('[{"content":"a"},5,null,"{",{"content":"b"}]', ["a", "b"]), ("{}", []), ("[", []), (None, [])])
+@pytest.mark.parametrize("text, contents", [("\n" + HISTORY, ["hola"]), ('[{"content":"a","x":1,"x":2}]', ["a"]), ('[{"content":"a"},5,null,"{",{"content":"b"}]', ["a", "b"]), ("{}", []), ("[", []), (None, []), (HISTORY + " x", []), (HISTORY + "," + HISTORY, []), (HISTORY.replace('"', "'"), []), ("null", [])])
 def test_histories_given_as_text(spark, text, contents):
     days = spark.createDataFrame([("s", text)], "session_id string, history string").withColumn("message_date", F.lit("2026-12-01").cast("date"))
     assert [m["content"] for m in coerce_history(days).first()["conversation"]] == contents
