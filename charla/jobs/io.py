@@ -15,7 +15,8 @@ from charla.plans import refresh as rf
 from charla.schemas import DASHBOARD_BASE, MESSAGES, SENTIMENT
 from charla.session import run_folder, use_utc
 from charla.sources import readers, writers
-from charla.sources.tables import name_table, read_table
+from charla.sources.catalog import point_name, table_name
+from charla.sources.tables import read_table
 
 
 def table_scan(spark: SparkSession, data_dir: str, name: str = "chat_sessions") -> DataFrame:
@@ -137,6 +138,31 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path, SENTIMENT)
 
 
+def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the missing refresh targets and list their columns."""
+    return rf.create_targets(spark, refresh_specs(spark, data_dir), run_folder(spark, "table_create"))
+
+
+def refresh_cleanup(spark: SparkSession, data_dir: str, seen_until: str = "2026-12-28") -> DataFrame:
+    """Refresh both tables twice, so that conversations change in between, without outdated rows.
+
+    The first run knows only the documents updated before ``seen_until``.
+    Returns the stored conversations with their labels.
+    """
+    from charla.operators.messages import documents_updated_before
+
+    folder = run_folder(spark, "refresh_cleanup")
+    base_path, labels_path = f"{folder}/t_conv_dashboard_base", f"{folder}/t_conv_sentimiento"
+    raw, answers, labels = sessions(spark, data_dir), surveys(spark, data_dir), overrides(spark, data_dir)
+    rf.refresh_and_clean(documents_updated_before(raw, seen_until), answers, labels, base_path, labels_path, DEFAULT_AS_OF, None, None)
+    rf.refresh_and_clean(raw, answers, labels, base_path, labels_path, DEFAULT_AS_OF, 30, 30)
+    base = read_table(spark, base_path, DASHBOARD_BASE).select(
+        "session_id", "message_date", "primer_timestamp", "cantidad_mensajes", "tipo_sesion", "estado_reclamo", "eval_ia", "isn"
+    )
+    found = read_table(spark, labels_path, SENTIMENT).select("session_id", "message_date", "sentiment", "confidence")
+    return base.join(found, ["session_id", "message_date"], "left")
+
+
 def base_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole base from all history, replacing the table."""
     path = f"{run_folder(spark, 'base_backfill')}/t_conv_dashboard_base"
@@ -264,8 +290,9 @@ def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                 sql_args={"as_of": DEFAULT_AS_OF},
             )
             rows = table.count()
-            if rows:
-                name_table(spark, paths[spec["nombre"]], spec["schema"], spec["nombre"])
+            name = table_name(spark, spec["catalog"], spec["schema"], spec["nombre"])
+            _, required = rf.DECLARED_TABLES.get(spec["sql_create_path"], (None, ()))
+            point_name(spark, name, table.schema, paths[spec["nombre"]], required, rf.layout_columns(spec, columns))
         out.append((spec["nombre"], check["full_name"], check["modo"], rows, problem))
     return spark.createDataFrame(
         out, "nombre string, full_name string, modo string, filas bigint, problem string"

@@ -118,6 +118,11 @@ def session_timestamps(raw: DataFrame) -> DataFrame:
     return document_fields(raw).select("session_id", "expires_at", "updated_at")
 
 
+def documents_updated_before(raw: DataFrame, instant: str) -> DataFrame:
+    """The raw rows whose document was last updated before ``instant`` (UTC)."""
+    return document_fields(raw).where(F.col("updated_at") < F.lit(instant).cast("timestamp")).select("session_id", "documento_json_crudo")
+
+
 def unpack_messages(raw: DataFrame) -> DataFrame:
     """One row per history element with a parseable timestamp.
 
@@ -258,7 +263,7 @@ docs AS (
   FROM chat_sessions
 ),
 fields AS (
-  SELECT session_id,
+  SELECT session_id, d,
          CASE WHEN ok THEN json_extract_string(d, '$.dialog_state') END AS dialog_state,
          CASE WHEN ok THEN json_extract_string(d, '$.last_message_time') END AS last_message_time,
          CASE WHEN ok THEN {_instant_sql(_wrapped_sql('$.expires_at'))} END AS expires_at,

@@ -25,9 +25,11 @@ from charla.schemas import (
     SENTIMENT_KEY,
     SENTIMENT_NOT_NULL,
 )
+from charla.sources.catalog import create_by_name, required_columns, table_name
 from charla.sources.tables import (
     append_table,
     create_table,
+    delete_outdated,
     enforce_not_null,
     load_stamp,
     overwrite_table,
@@ -69,6 +71,38 @@ def refresh_spec_check(specs: DataFrame) -> DataFrame:
     )
 
 
+def declared_type(kind: T.DataType) -> str:
+    """A type as table declarations write it: ARRAY<STRUCT<role:STRING>>, DECIMAL(13,1)."""
+    if isinstance(kind, T.ArrayType):
+        return f"ARRAY<{declared_type(kind.elementType)}>"
+    if isinstance(kind, T.StructType):
+        return f"STRUCT<{','.join(f'{f.name}:{declared_type(f.dataType)}' for f in kind.fields)}>"
+    return kind.simpleString().upper()
+
+
+def create_targets(spark: SparkSession, specs: DataFrame, folder: str) -> DataFrame:
+    """Create the missing target of every accepted spec whose declaration is known.
+
+    Each can be read by its name, has the declared columns and refuses NULL in
+    the required ones; its files lie under ``folder``.  Existing targets stay
+    as they are.  Returns one row per column of each such target.
+    """
+    accepted = {r["nombre"]: r["full_name"] for r in refresh_spec_check(specs).where("accepted").collect()}
+    out = []
+    for spec in specs.where(F.col("sql_create_path").isin(*DECLARED_TABLES)).collect():
+        if spec["nombre"] not in accepted:
+            continue
+        schema, required = DECLARED_TABLES[spec["sql_create_path"]]
+        table, name = table_name(spark, spec["catalog"], spec["schema"], spec["nombre"]), accepted[spec["nombre"]]
+        create_by_name(spark, table, schema, f"{folder}/{name}", required, layout_columns(spec.asDict(), schema.names))
+        kinds, required, keys = dict(spark.table(table).dtypes), required_columns(spark, table), list(spec["primary_key"] or [])
+        # Spark lists partition columns last; the declared order counts.
+        for i, column in enumerate(sorted(kinds, key=[*schema.names, *kinds].index)):
+            place = keys.index(column) + 1 if column in keys else None
+            out.append((name, i + 1, column, declared_type(spark.table(table).schema[column].dataType), column in required, place))
+    return spark.createDataFrame(out, "tabla string, posicion int, columna string, tipo string, obligatoria boolean, clave int")
+
+
 def now_utc() -> _dt.datetime:
     """The current UTC time, as a naive timestamp for load stamps."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -229,6 +263,32 @@ def daily_refresh(
     refresh_sentiment(spark, base_path, overrides, sentiment_path, as_of, sentiment_days)
 
 
+def refresh_and_clean(
+    raw_sessions: DataFrame,
+    surveys: DataFrame,
+    overrides: DataFrame | None,
+    base_path: str,
+    sentiment_path: str,
+    as_of: str | _dt.date | None = None,
+    base_days: int | None = 10,
+    sentiment_days: int | None = 3,
+    load_time: _dt.datetime | None = None,
+) -> None:
+    """``daily_refresh``, after which each conversation has one row in either table.
+
+    The merge keys contain the first message's time and the label, so a
+    conversation that changed leaves its older row behind.  After each upsert
+    the rows with an older load time than another of their conversation are
+    deleted, from the base table before it is labelled.
+    """
+    spark = raw_sessions.sparkSession
+    conversation, day = ("session_id", "message_date"), ["message_date"]
+    refresh_dashboard_base(raw_sessions, surveys, base_path, as_of, base_days, load_time=load_time)
+    delete_outdated(spark, base_path, DASHBOARD_BASE, conversation, "fecha_carga", day)
+    refresh_sentiment(spark, base_path, overrides, sentiment_path, as_of, sentiment_days, load_time=load_time)
+    delete_outdated(spark, sentiment_path, SENTIMENT, conversation, "fecha_carga", day)
+
+
 def backfill_dashboard_base(
     raw_sessions: DataFrame,
     surveys: DataFrame,

@@ -45,22 +45,6 @@ def _in_shared_store(spark: SparkSession, folder: str) -> bool:
     return path.getFileSystem(sc._jsc.hadoopConfiguration()).getUri().getScheme() != "file"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure reliable checkpoints have a directory; return it.
-
-    The cluster's setting wins; only when none is set is a folder under the
-    shared root used.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = _conf(spark, "spark.checkpoint.dir")
-    target = configured or f"{shared_root(spark)}/_checkpoints"
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/charla-runs/{job}-{uuid.uuid4().hex[:12]}"

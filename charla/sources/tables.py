@@ -1,26 +1,27 @@
 """Parquet tables at a location: create, overwrite, append, upsert, compact.
 
 A table is a folder of Parquet files, optionally partitioned by columns.
-Upserts rewrite only the partitions they touch when the partition columns
-are part of the match key, using Spark's dynamic partition overwrite; each
-partition is replaced at commit, so rerunning an interrupted upsert
-converges to the same rows.  The merged rows are checkpointed first, which
-cuts their lineage from the files being replaced.
+Every replacement of stored rows is written whole beside the table first, in
+``<table>.staged/<run>``, and then copied over the rows it replaces.  A run that
+fails before the staged copy is complete leaves the table as it was.  One that
+stops later leaves a complete copy: ``read_table`` already shows its rows, and
+the next write of any kind finishes the replacement before it starts.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from charla.session import ensure_checkpoint_dir
-
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -49,6 +50,7 @@ def create_table(
     spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()
 ) -> bool:
     """Create an empty table with the declared schema if none exists; True if created."""
+    recover_table(spark, path)
     if table_exists(spark, path):
         return False
     writer = spark.createDataFrame([], schema).write.mode("errorifexists")
@@ -59,23 +61,19 @@ def create_table(
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a table; with ``schema``, columns come back in its order and types."""
-    if schema is None:
-        return spark.read.parquet(path)
-    # An empty partitioned table has no files to infer from: read by schema.
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def name_table(spark: SparkSession, path: str, database: str, name: str) -> None:
-    """Let queries read the table at ``path`` as ``database.name``.
+    """Read a table; with ``schema``, columns come back in its order and types.
 
-    The name is a view in the session's catalog: naming another folder later
-    replaces it, and no stored data is ever dropped with it.
+    Rows of a replacement that was cut off are read from its complete copy.
     """
-    database, name, path = (part.replace("`", "``") for part in (database, name, path))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+    pending = _pending(spark, path)
+    if pending is None:
+        # An empty partitioned table has no files to infer from: read by schema.
+        df = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    else:
+        df = pending.table_rows(path)
+    if schema is None:
+        return df
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def enforce_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -91,27 +89,98 @@ def enforce_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*checked)
 
 
-def _write(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+class _Replacement:
+    """Rows written beside a table, to replace all of it or some of its partitions.
 
+    ``partitions`` lists the replaced partitions; those without new rows end
+    empty.  Without it the whole table is replaced.
+    """
 
-def _staged(path: str) -> str:
-    return f"{path.rstrip('/')}.staged"
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def stage(self, df: DataFrame, partition_by: Sequence[str], partitions: DataFrame | None = None) -> None:
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(f"{self.folder}/rows")
+        if partitions is not None:
+            partitions.write.parquet(f"{self.folder}/partitions")
+        about = {"schema": df.schema.jsonValue(), "partition_by": list(partition_by), "whole": partitions is None}
+        fs, path = _fs_path(self.spark, f"{self.folder}/about.json")
+        out = fs.create(path)
+        out.write(bytearray(json.dumps(about).encode()))
+        out.close()
+        self._mark("_COMPLETE")
+
+    def _mark(self, name: str) -> None:
+        fs, path = _fs_path(self.spark, f"{self.folder}/{name}")
+        fs.create(path).close()
+
+    @property
+    def is_pending(self) -> bool:
+        return table_exists(self.spark, f"{self.folder}/_COMPLETE") and not table_exists(self.spark, f"{self.folder}/_DONE")
+
+    def _load(self) -> None:
+        text = self.spark.read.text(f"{self.folder}/about.json", wholetext=True).first()[0]
+        about = json.loads(text)
+        self.schema, self.partition_by, self.whole = T.StructType.fromJson(about["schema"]), about["partition_by"], about["whole"]
+        self.rows = self.spark.read.schema(self.schema).parquet(f"{self.folder}/rows")
+        if not self.whole:
+            self.partitions = self.spark.read.parquet(f"{self.folder}/partitions")
+
+    def table_rows(self, path: str) -> DataFrame:
+        """The table's rows as they are once the replacement is done."""
+        self._load()
+        if self.whole:
+            return self.rows
+        stored = self.spark.read.schema(self.schema).parquet(path)
+        return stored.where(~F.coalesce(_partition_filter(self.partition_by, self.partitions.collect()), F.lit(False))).unionByName(self.rows)
+
+    def apply(self, path: str) -> None:
+        self._load()
+        writer = self.rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if self.whole else "dynamic")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
+        if not self.whole:
+            # A dynamic overwrite leaves partitions without new rows alone.
+            filled = self.rows.select(*self.partition_by).distinct().collect()
+            empty = T.StructType([f for f in self.schema.fields if f.name not in self.partition_by])
+            for values in {tuple(r) for r in self.partitions.collect()} - {tuple(r) for r in filled}:
+                _clear_partition(self.spark, path, self.partition_by, dict(zip(self.partition_by, values)), empty)
+        self._mark("_DONE")
+
+
+def _pending(spark: SparkSession, path: str) -> _Replacement | None:
+    """The complete copy that a cut-off replacement of the table left, if any."""
+    fs, folder = _fs_path(spark, f"{path.rstrip('/')}.staged")
+    if not fs.exists(folder):
+        return None
+    found = [_Replacement(spark, str(run.getPath().toString())) for run in fs.listStatus(folder)]
+    return next((r for r in found if r.is_pending), None)
 
 
 def recover_table(spark: SparkSession, path: str) -> None:
-    """Finish an overwrite that stopped while it replaced the table's files.
+    """Finish a replacement that was cut off after its copy was complete.
 
-    The staged copy is complete exactly if it has its success marker, and goes
-    away when the overwrite ends.
+    Every write calls this first.  The copy is marked as done and stays, since
+    another run made it and a reader may still need it.
     """
-    staged = _staged(path)
-    if table_exists(spark, f"{staged}/_SUCCESS") and not table_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
-        rows = spark.read.parquet(staged)
-        _write(rows, path, partition_columns(rows))
+    pending = _pending(spark, path)
+    if pending is not None:
+        pending.apply(path)
+
+
+def _replace(df: DataFrame, path: str, partition_by: Sequence[str], partitions: DataFrame | None = None) -> None:
+    spark = df.sparkSession
+    run = _Replacement(spark, f"{path.rstrip('/')}.staged/{uuid.uuid4().hex}")
+    fs, folder = _fs_path(spark, run.folder)
+    try:
+        run.stage(df, partition_by, partitions)
+    except BaseException:
+        fs.delete(folder, True)
+        raise
+    run.apply(path)
+    fs.delete(folder, True)
 
 
 def partition_columns(stored: DataFrame) -> list[str]:
@@ -124,28 +193,51 @@ def partition_columns(stored: DataFrame) -> list[str]:
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table content (partitions absent from ``df`` go too).
 
-    The rows are first written beside the table, so ``df`` may read the table
-    itself, and a run that fails while computing them leaves it as it was.  If
-    the replacement is cut off, ``recover_table`` completes it; overwrites and
-    upserts call it first.
+    ``df`` may read the table itself.
     """
-    spark = df.sparkSession
-    recover_table(spark, path)
-    staged = _staged(path)
-    _write(df, staged, partition_by)
-    _write(spark.read.schema(df.schema).parquet(staged), path, partition_by)
-    fs, folder = _fs_path(spark, staged)
-    fs.delete(folder, True)
+    recover_table(df.sparkSession, path)
+    _replace(df, path, partition_by)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], partitions: DataFrame) -> None:
+    """Replace the rows of the listed ``partitions`` by ``df``, which has rows of no other.
+
+    ``df`` may read the table itself.  Listed partitions without a row in
+    ``df`` end empty.
+    """
+    recover_table(df.sparkSession, path)
+    _replace(df, path, partition_by, partitions)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows with no key check."""
+    recover_table(df.sparkSession, path)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def delete_outdated(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], newest: str, partition_by: Sequence[str]) -> None:
+    """Delete each row for which the table has one with equal ``keys`` and a greater ``newest``.
+
+    A NULL in any of these columns equals nothing, so such rows stay.
+    ``partition_by`` must be among the keys; only partitions that hold outdated
+    rows are read whole and rewritten.
+    """
+    recover_table(spark, path)
+    stored = spark.read.schema(schema).parquet(path)
+    stale = stored.dropna(subset=list(keys)).groupBy(*keys).agg(F.min(newest).alias("old"), F.max(newest).alias("new")).where("old < new")
+    touched = stale.select(*partition_by).distinct()
+    values = touched.collect()  # at most one a partition
+    if not values:
+        return
+    rows = stored.where(_partition_filter(partition_by, values))
+    last = F.when(F.exists(F.array(*[F.col(k).isNull() for k in keys]), lambda c: c), F.col(newest)).otherwise(F.max(newest).over(W.partitionBy(*keys)))
+    kept = rows.withColumn("_last", last).where(F.coalesce(F.col(newest) >= F.col("_last"), F.lit(True))).drop("_last")
+    _replace(kept, path, partition_by, spark.createDataFrame(values, touched.schema))
+
+
 def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
     """Raise when two rows share a key; rows with a NULL in it match nothing and may repeat."""
     dup = df.dropna(subset=list(keys)).groupBy(*keys).count().where(F.col("count") > 1).limit(1)
@@ -181,48 +273,39 @@ def upsert_table(
     """
     spark = source.sparkSession
     match_on = tuple(match_on or keys)
-    ensure_checkpoint_dir(spark)
     recover_table(spark, path)
     # The source feeds the key check, the match keys and the union: compute
     # it once (it is often a whole dashboard plan) and read it three times.
-    source = source.checkpoint(eager=True)
-    if check_unique:
-        assert_unique_keys(source, keys)
-    if not table_exists(spark, path):
+    fs, saved = _fs_path(spark, f"{path.rstrip('/')}.staged/{uuid.uuid4().hex}-source")
+    source.write.parquet(str(saved.toString()))
+    source = spark.read.schema(source.schema).parquet(str(saved.toString()))
+    try:
+        if check_unique:
+            assert_unique_keys(source, keys)
         create_table(spark, path, source.schema, partition_by)
-    target = spark.read.schema(source.schema).parquet(path)
-    source = enforce_not_null(source, not_null)
-    src_keys = source.select(*match_on).distinct()
+        _merge(enforce_not_null(source, not_null), path, match_on, list(partition_by))
+    finally:
+        fs.delete(saved, True)
 
-    if partition_by:
-        parts = list(partition_by)
-        if set(parts) <= set(match_on):
-            touched = source.select(*parts).distinct()
-        else:
-            stale = target.join(src_keys, list(match_on), "left_semi").select(*parts)
-            touched = stale.unionByName(source.select(*parts)).distinct()
+
+def _merge(source: DataFrame, path: str, match_on: Sequence[str], parts: list[str]) -> None:
+    """Replace the stored rows that equal a row of ``source`` on ``match_on``, and add the others."""
+    spark = source.sparkSession
+    old = spark.read.schema(source.schema).parquet(path)
+    src_keys = source.select(*match_on).distinct()
+    touched = None
+    if parts:
+        touched = source.select(*parts).distinct()
+        if not set(parts) <= set(match_on):
+            stale = old.join(src_keys, list(match_on), "left_semi").select(*parts)
+            touched = stale.unionByName(touched).distinct()
         # At most one value per partition (e.g. per day): filtering the
         # target with them as literals prunes its scan to those partitions.
         values = touched.collect()
-        old = target.where(_partition_filter(parts, values))
-    else:
-        old = target
-
+        old = old.where(_partition_filter(parts, values))
+        touched = spark.createDataFrame(values, touched.schema)
     kept = old.join(src_keys, _key_match(old, src_keys, match_on), "left_anti")
-    merged = kept.unionByName(source)
-    if not partition_by:
-        overwrite_table(merged, path)
-        return
-    merged = merged.checkpoint(eager=True)
-    vacated = []
-    if not set(partition_by) <= set(match_on):
-        # Partitions whose rows all moved away get no output row, and a
-        # dynamic overwrite leaves them alone; they are cleared explicitly.
-        # There is at most one per partition value (e.g. per day).
-        vacated = touched.join(merged.select(*partition_by).distinct(), list(partition_by), "left_anti").collect()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-    for row in vacated:
-        _clear_partition(spark, path, partition_by, row, merged.drop(*partition_by).schema)
+    _replace(kept.unionByName(source), path, parts, touched)
 
 
 def _partition_filter(parts: Sequence[str], values) -> Column:
@@ -270,6 +353,7 @@ def compact_table(
     very large group can still span several files while each file holds a
     contiguous, sorted run of keys.  Returns the number of files asked for.
     """
+    recover_table(spark, path)
     files = max(1, math.ceil(table_size_bytes(spark, path) / target_file_bytes))
     df = spark.read.parquet(path)
     spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_spread")
