@@ -89,13 +89,13 @@ def breakdown_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return bd.breakdown_tags(decoded_conversations(spark, data_dir))
 
 
-def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_conversations(spark, data_dir, with_types=True)
 
 
 def short_conversation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each conversation is too short for scoring."""
-    inputs = bd.rule_inputs(_typed(spark, data_dir))
+    inputs = bd.rule_inputs(typed_conversations(spark, data_dir))
     return inputs.select(*DAY_KEY, st.short_column().alias("short"))
 
 
@@ -106,12 +106,12 @@ def technical_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intent label and confidence of every short conversation."""
-    return st.sentiment_short(_typed(spark, data_dir), None)
+    return st.sentiment_short(typed_conversations(spark, data_dir), None)
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five sentiment scores of every conversation that is not short."""
-    return st.sentiment_scores(_typed(spark, data_dir), None)
+    return st.sentiment_scores(typed_conversations(spark, data_dir), None)
 
 
 def sentiment_override(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def sentiment_override(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final sentiment label and confidence of every conversation."""
-    return st.sentiment_label(_typed(spark, data_dir), None, overrides(spark, data_dir))
+    return st.sentiment_label(typed_conversations(spark, data_dir), None, overrides(spark, data_dir))
 
 
 def _base(spark, data_dir, base_days) -> DataFrame:
@@ -196,7 +196,7 @@ def hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakdown_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversations per breakdown tag and sentiment label (all days), in one pass."""
-    typed = _typed(spark, data_dir)
+    typed = typed_conversations(spark, data_dir)
     inputs = bd.rule_inputs(typed)
     flags = inputs.select(
         *DAY_KEY,

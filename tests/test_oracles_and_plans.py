@@ -10,12 +10,15 @@ import pytest
 from charla.jobs import conversations as conv
 from charla.jobs import io
 from charla.jobs import rules as rules_jobs
+from charla.jobs import service as service_jobs
 from charla.operators import breakdowns as breakdown_ops
 from charla.operators import claims as claim_ops
 from charla.operators import conversations as conv_ops
 from charla.operators import messages as message_ops
+from charla.operators import quarantine
 from charla.operators import reports as report_ops
 from charla.operators import sentiment as sentiment_ops
+from charla.operators import service as service_ops
 from charla.operators import surveys as survey_ops
 from charla.operators import text as text_ops
 from charla.plans import dashboard as dashboard_plans
@@ -108,6 +111,9 @@ CASES = [
     ("sentiment_short", rules_jobs.sentiment_short, sentiment_ops.SENTIMENT_SHORT_SQL),
     ("conversation_summary", rules_jobs.conversation_summary, text_ops.CONVERSATION_SUMMARY_SQL),
     ("conversation_start", rules_jobs.conversation_start, text_ops.CONVERSATION_START_SQL),
+    ("document_quarantine", service_jobs.document_quarantine, quarantine.REJECTED_DOCUMENTS_SQL),
+    ("recontact_daily", service_jobs.recontact_daily, service_ops.RECONTACT_DAILY_SQL),
+    ("claim_case_latency", service_jobs.claim_case_latency, service_ops.CLAIM_CASE_LATENCY_SQL),
 ]
 
 
@@ -136,6 +142,11 @@ def test_report_matches_duckdb(spark, sf01, name, job, sql):
     _close(_bag(got), _bag(want))
 
 
+def test_answer_times_match_duckdb(spark, sf01):
+    got = service_jobs.bot_response_time_daily(spark, sf01).collect()
+    _close(_bag(got), _bag(_duck(sf01).execute(service_ops.BOT_RESPONSE_TIME_DAILY_SQL).fetchall()))
+
+
 ODD_CASES = CASES + [(name, getattr(rules_jobs, job), sql) for name, job, sql in REPORTS]
 
 
