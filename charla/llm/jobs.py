@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charla.llm import decontamination, exact, extraction, language, likelihood, packing, passages, quality, sharding, simhash
+from charla.llm import decontamination, divergence, exact, extraction, language, likelihood, packing, passages, privacy, quality, sharding, simhash
 from charla.sources.readers import read_dataset
 
 
@@ -94,3 +94,20 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train_text_model(read_dataset(spark, folder, "documents"), ["de", "en", "es", "fr"])
     pages = read_dataset(spark, folder, "pages").select("page_id", "url", "html")
     return language.identify_languages(pages, model)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each language's sources differs, by pairs and by leading terms."""
+    return divergence.source_divergences(read_dataset(spark, folder, "documents"))
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, or words that give some away."""
+    found = privacy.find_private_data(read_dataset(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*privacy.KINDS))
+    counts = [F.size(privacy.of_kind(F.col("spans"), k)).cast("long").alias(f"n_{k}") for k in privacy.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
