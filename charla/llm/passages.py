@@ -6,16 +6,17 @@ runs of ``SEED_WORDS`` words, and consecutive windows with the same minimiser
 travel as one packed string to the minimiser's bucket.  Equal windows have
 equal minimisers, so each bucket can sort and compare its windows by itself.
 
-Two counts keep this in proportion to what is repeated: super-k-mers whose
-minimiser occurs in one document only never travel, and minimisers with more
-than ``BUSY`` super-k-mers are resolved window by window with sums that are
-combined before the shuffle, so no bucket holds an unbounded group.
+Equal packed strings are grouped first, so that a bucket compares each distinct
+string once, however many copies it has.  A minimiser with too many distinct
+strings is split by the words next to it: half of a window's other words lie on
+one side of it, and windows can only be equal if those are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -26,57 +27,58 @@ from pyspark.sql import types as T
 
 from charla.llm.joins import join_groups
 from charla.llm.scratch import Scratch
-from charla.llm.words import blocks, find_words, mix, span_hashes, word_hashes
+from charla.llm.words import blocks, find_words, span_hashes, word_hashes
 
 SEED_WORDS = 8
-LONGEST_RUN = 200
-BUSY = 2_000
 BUCKET_ROWS = 10_000
+KEY_STRINGS = 5_000
 
 
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of every ``width`` consecutive values."""
-    span = 1
+def _least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of every ``width`` consecutive values is; the first of equal ones."""
+    def lesser(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.where(values[a] <= values[b], a, b)
+
+    at, span = np.arange(len(values)), 1
     while 2 * span <= width:
-        values = np.minimum(values[:-span], values[span:])
+        at = lesser(at[:-span], at[span:])
         span *= 2
     rest = width - span
-    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
+    return lesser(at[: len(at) - rest], at[rest:]) if rest else at
 
 
 def super_kmers(words: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """(document, first window, number of windows, minimiser) of each run of windows.
+    """(document, first window, number of windows, minimiser's place in the first one, minimiser) of each run of windows.
 
     ``words`` has the hashes of all documents' words, ``first`` where each document starts.
     """
+    none = np.zeros(0, np.int64)
     if len(words) < window:
-        none = np.zeros(0, np.int64)
-        return none, none, none, none
+        return none, none, none, none, none
     seeds = min(SEED_WORDS, window)
     at = np.arange(len(words) - seeds + 1)
-    least = _sliding_min(span_hashes(words, at, at + seeds), window - seeds + 1).view(np.int64)
+    hashes = span_hashes(words, at, at + seeds)
+    least = _least_places(hashes, window - seeds + 1)
     doc = np.searchsorted(first, np.arange(len(least)), "right") - 1
-    whole = np.arange(len(least)) + window <= first[doc + 1]
-    at = np.flatnonzero(whole)
+    at = np.flatnonzero(np.arange(len(least)) + window <= first[doc + 1])
     if not len(at):
-        return at, at, at, at
-    doc, least, start = doc[at], least[at], at - first[doc[at]]
+        return none, none, none, none, none
+    doc, least = doc[at], least[at]
     new = np.ones(len(at), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (least[1:] != least[:-1])
     heads = np.flatnonzero(new)
-    new |= (np.arange(len(at)) - heads[np.cumsum(new) - 1]) % LONGEST_RUN == 0
-    heads = np.flatnonzero(new)
-    return doc[heads], start[heads], np.diff(np.append(heads, len(at))), least[heads]
+    doc, least = doc[heads], least[heads]
+    return doc, at[heads] - first[doc], np.diff(np.append(heads, len(at))), least - at[heads], hashes[least].view(np.int64)
 
 
 def _spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in blocks(batches):
         starts, ends, first = find_words(data, offsets)
-        doc, start, count, least = super_kmers(word_hashes(data, starts, ends), first, window)
+        doc, start, count, core, least = super_kmers(word_hashes(data, starts, ends), first, window)
         ids, keys = (rows.column(i).take(pa.array(doc)) for i in (0, 1))
         yield pa.RecordBatch.from_arrays(
-            [ids, keys, pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(least, pa.int64())],
-            ["doc_id", "text_key", "start", "count", "minimiser"],
+            [ids, keys, *(pa.array(c, pa.int32()) for c in (start, count, core)), pa.array(least, pa.int64())],
+            ["doc_id", "text_key", "start", "count", "core", "minimiser"],
         )
 
 
@@ -88,15 +90,47 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
             out: list[tuple] = []
             for i, (text, spans) in enumerate(zip(rows.column(2), rows.column(3))):
                 words = text.as_py().encode().split()
-                out += [(i, s["minimiser"], s["busy"], s["start"], s["count"], b" ".join(words[s["start"] : s["start"] + s["count"] + window - 1])) for s in spans.as_py()]
-            row, least, busy, start, count, packed = zip(*out)
+                for s in spans.as_py():
+                    out.append((i, s["start"], s["minimiser"], s["core"], s["core"] + min(SEED_WORDS, window), b" ".join(words[s["start"] : s["start"] + s["count"] + window - 1])))
+            row, start, least, begin, end, packed = zip(*out)
             row = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(row), rows.column(1).take(row), pa.array(least, pa.int64()), pa.array(busy), pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(packed, pa.binary())],
-                ["doc_id", "text_key", "minimiser", "busy", "start", "count", "packed"],
+                [rows.column(0).take(row), rows.column(1).take(row), pa.array(start, pa.int32()), pa.array(least, pa.int64()), pa.array(begin, pa.int32()), pa.array(end, pa.int32()), pa.array(packed, pa.binary())],
+                ["doc_id", "text_key", "start", "key", "core_begin", "core_end", "packed"],
             )
 
 
+def split_by_next_words(words: list[bytes], begin: int, end: int, window: int) -> Iterator[tuple[int, int, int, list[bytes]]]:
+    """Part the windows of a string, which all hold its words ``begin`` to ``end``.
+
+    Those that reach far enough to the left share more words there, the others
+    to the right.  Yields (offset, begin, end, words) of the parts: the words
+    from ``begin`` to ``end`` are in all windows of a part, and equal windows
+    of different strings have them in common.
+    """
+    rest = window - (end - begin)
+    left = (rest + 1) // 2
+    last = len(words) - window
+    turn = begin - left  # the last window that reaches so far to the left
+    if turn >= 0:
+        yield 0, begin - left, end, words[: min(last, turn) + window]
+    if last > turn:
+        offset = max(0, turn + 1)
+        yield offset, begin - offset, end + rest - left + 1 - offset, words[offset:]
+
+
+def _split(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = []
+        for string, owner, begin, end, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            for offset, a, b, words in split_by_next_words(packed.split(), begin, end, window):
+                key = int.from_bytes(blake2b(b" ".join(words[a:b]), digest_size=8).digest(), "big", signed=True)
+                out.append((string, owner, offset, key, a, b, b" ".join(words)))
+        kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+        columns = list(zip(*out)) or [()] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["whole", "doc_id", "offset", "key", "core_begin", "core_end", "packed"])
+
+
 def _windows(packed: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of all windows in packed strings: string, place in it, and a number that equal windows share.
 
@@ -133,34 +167,49 @@ def _ranges(line: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _later_copies(rows: pd.DataFrame, window: int) -> pd.DataFrame:
-    """Word ranges of one bucket that a document with a smaller doc_id also has."""
-    rows = rows.reset_index(drop=True)
+    """Word ranges of one bucket's strings that a string with a smaller owner also has."""
     line, place, same = _windows(rows["packed"].tolist(), window)
-    ids = rows["doc_id"].to_numpy()[line]
+    ids = rows["owner"].to_numpy()[line]
     owner = np.full(int(same.max()) + 1, np.iinfo(np.int64).max)
     np.minimum.at(owner, same.astype(np.int64), ids)
     later = owner[same.astype(np.int64)] < ids
     line, begin, last = _ranges(line[later], place[later])
-    start = rows["start"].to_numpy()[line]
-    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[line], "text_key": rows["text_key"].to_numpy()[line], "begin": start + begin, "end": start + last + window})
+    return pd.DataFrame({"string": rows["string"].to_numpy()[line], "begin": begin, "end": last + window})
 
 
-def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """One row a window, with a 128-bit hash of its words."""
-    for rows, data, offsets in blocks(batches, "packed"):
-        starts, ends, first = find_words(data, offsets)
-        words = word_hashes(data, starts, ends)
-        count = np.diff(first) - window + 1
-        line = np.repeat(np.arange(len(count)), count)
-        place = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
-        at = first[line] + place
-        high, low = (span_hashes(w, at, at + window).view(np.int64) for w in (words, mix(words ^ np.uint64(0xA5A5A5A5))))
-        line = pa.array(line)
-        start = rows.column(2).take(line).to_numpy() + place
-        yield pa.RecordBatch.from_arrays(
-            [rows.column(0).take(line), rows.column(1).take(line), pa.array(high), pa.array(low), pa.array(start, pa.int32())],
-            ["doc_id", "text_key", "high", "low", "begin"],
-        )
+def earlier_ranges(rows: DataFrame, window: int, scratch: Scratch, level: int = 0) -> DataFrame:
+    """``rows`` with ``cuts``: the word ranges of their strings whose windows a smaller doc_id has.
+
+    Rows have doc_id, packed, its key, and core_begin and core_end: the words
+    that all its windows share with every equal window of the key.
+    """
+    columns = [c for c in rows.columns if c not in ("packed", "key", "core_begin", "core_end")]
+    digest = F.unhex(F.md5(F.concat("packed", F.col("key").cast("string").cast("binary"))))
+    rows = scratch.save(rows.withColumn("string", digest), f"packed-{level}")
+    strings = rows.groupBy("string", "key", "core_begin", "core_end", "packed").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n"))
+    strings = scratch.save(strings, f"strings-{level}")
+
+    keys = strings.groupBy("key").agg(F.count(F.lit(1)).alias("strings"))
+    crowded = scratch.save(keys.where(F.col("strings") > KEY_STRINGS), f"crowded-{level}")
+    total, n_crowded = strings.count(), crowded.count()
+    calm = strings.join(crowded, "key", "left_anti") if n_crowded else strings
+    bucket = F.pmod(F.xxhash64("key"), F.lit(max(1, -(-total // BUCKET_ROWS))))
+    found = calm.select("string", "owner", "packed", bucket.alias("bucket")).groupBy("bucket").applyInPandas(
+        lambda part: _later_copies(part, window), "string binary, begin int, end int"
+    )
+    if n_crowded:
+        busy = join_groups(strings, crowded, ["key"], "strings", total).select("string", "owner", "core_begin", "core_end", "packed")
+        parts = busy.mapInArrow(partial(_split, window=window), "whole binary, doc_id long, offset int, key long, core_begin int, core_end int, packed binary")
+        parts = earlier_ranges(parts, window, scratch, level + 1).select("whole", "offset", F.explode("cuts").alias("c"))
+        found = found.unionAll(parts.select("whole", F.col("c.begin") + F.col("offset"), F.col("c.end") + F.col("offset")))
+
+    cuts = found.groupBy("string").agg(F.collect_list(F.struct("begin", "end")).alias("found"))
+    words = F.size(F.split(F.col("packed").cast("string"), " "))
+    facts = strings.select("string", "owner", "n", words.alias("words")).join(cuts, "string", "left")
+    facts = facts.where("n > 1 or found is not null")
+    rows = join_groups(rows.select(*columns, "string"), facts, ["string"], "n", rows.count())
+    whole = F.array(F.struct(F.lit(0).alias("begin"), F.col("words").alias("end")))
+    return rows.select(*columns, F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("found")).alias("cuts")).where("cuts is not null")
 
 
 def _keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,22 +248,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     known = rows.filter("doc_id is not null and text is not null")
     place = "doc_id long, text_key long"
 
-    spans = scratch.save(known.mapInArrow(partial(_spans, window=window), f"{place}, start int, count int, minimiser long"), "spans")
+    spans = scratch.save(known.mapInArrow(partial(_spans, window=window), f"{place}, start int, count int, core int, minimiser long"), "spans")
     shared = spans.groupBy("minimiser").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = shared.filter("low < high").select("minimiser", "n", (F.col("n") > BUSY).alias("busy"))
-    wanted = join_groups(spans, shared, ["minimiser"], "n", spans.count()).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "count", "minimiser", "busy")).alias("spans"))
+    shared = shared.filter("low < high").select("minimiser", "n")
+    wanted = join_groups(spans, shared, ["minimiser"], "n", spans.count()).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "count", "core", "minimiser")).alias("spans"))
     texts = known.join(wanted, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "spans")
-    packed = scratch.save(texts.mapInArrow(partial(_pack, window=window), f"{place}, minimiser long, busy boolean, start int, count int, packed binary"), "packed")
-
-    calm, busy = packed.filter("not busy"), packed.filter("busy")
-    buckets = max(1, -(-calm.count() // BUCKET_ROWS))
-    ranges = f"{place}, begin long, end long"
-    found = calm.withColumn("bucket", F.pmod(F.xxhash64("minimiser"), F.lit(buckets))).groupBy("bucket").applyInPandas(lambda rows: _later_copies(rows, window), ranges)
-
-    windows = busy.select("doc_id", "text_key", "start", "packed").mapInArrow(partial(_window_rows, window=window), f"{place}, high long, low long, begin int")
-    n_windows = busy.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    owners = windows.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n"))
-    later = join_groups(windows, owners, ["high", "low"], "n", n_windows).filter("owner < doc_id").select("doc_id", "text_key", F.col("begin").cast("long"), (F.col("begin") + window).cast("long").alias("end"))
-    cuts = found.unionAll(later).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("cuts"))
+    packed = texts.mapInArrow(partial(_pack, window=window), f"{place}, start int, key long, core_begin int, core_end int, packed binary")
+    found = earlier_ranges(packed, window, scratch).select("doc_id", "text_key", "start", F.explode("cuts").alias("c"))
+    span = F.struct((F.col("c.begin") + F.col("start")).alias("begin"), (F.col("c.end") + F.col("start")).alias("end"))
+    cuts = found.groupBy("doc_id", "text_key").agg(F.collect_set(span).alias("cuts"))
     marked = rows.join(cuts, ["doc_id", "text_key"], "left").select("doc_id", "text", "cuts")
     return marked.mapInArrow(_keep_words, "doc_id long, text string, n_words long, n_removed long")

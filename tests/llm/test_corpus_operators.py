@@ -50,7 +50,9 @@ def test_exact_duplicates(docs):
     assert exact.drop_exact_duplicates(docs).columns == docs.columns
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("strings", [5_000, 3])
+def test_repeated_passages(docs, monkeypatch, strings):
+    monkeypatch.setattr(passages, "KEY_STRINGS", strings)
     rows = [(i, (t or "").encode().split()) for i, t, *_ in made_up()]
     first = {}
     for i, w in rows:
@@ -64,10 +66,20 @@ def test_repeated_passages(docs):
     assert Counter((r["doc_id"], r["n_words"], r["n_removed"], r["text"]) for r in got) == want
 
 
-def test_busy_minimisers_give_the_same_result(docs, monkeypatch):
-    want = sorted(map(str, passages.remove_repeated_passages(docs).collect()))
-    monkeypatch.setattr(passages, "BUSY", 2)
-    assert sorted(map(str, passages.remove_repeated_passages(docs).collect())) == want
+def test_copies_are_compared_as_one(spark, monkeypatch):
+    sizes = {}
+
+    class Counting(passages.Scratch):
+        def save(self, df, name):
+            saved = super().save(df, name)
+            sizes[name] = saved.count()
+            return saved
+
+    monkeypatch.setattr(passages, "Scratch", Counting)
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = passages.remove_repeated_passages(spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))).collect()
+    assert Counter(r["n_removed"] for r in rows) == {200: 2999, 0: 1}
+    assert sizes["strings-0"] * 3000 == sizes["packed-0"] < 3000 * 20 and sizes["crowded-0"] == 0
 
 
 def test_near_pairs(spark):
