@@ -6,14 +6,14 @@ import re
 from html import unescape
 
 # Elements whose content is never text of the page.
-UNSEEN = "script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea"
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+UNSEEN = "script|style|noscript|template|svg|iframe|object|canvas|select|textarea"
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr math mi mn mo ms mtext mrow msub msup msubsup mfrac msqrt mroot semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag ends an open element of these kinds when it starts another one.
 SIBLINGS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>|<({UNSEEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -29,7 +29,8 @@ def leaf_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     Unclosed and stray tags are tolerated the way browsers do.
     """
     found: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, int]] = []  # open elements, and how many names were open before
+    names: list[str] = []
     parts: list[str] = []
     path: tuple[str, ...] = ()
 
@@ -45,7 +46,7 @@ def leaf_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         nonlocal path
         if text and (parts or not text.isspace()):
             if not parts:
-                path = tuple(name for _, names in stack for name in names)
+                path = tuple(names)
             parts.append(text)
 
     at = 0
@@ -67,13 +68,14 @@ def leaf_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             wanted = (name,) if ends else SIBLINGS[name]
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] in wanted:
-                    del stack[k:]
+                    del names[stack[k][1] :], stack[k:]
                     break
                 if stack[k][0] in ("table", "ul", "ol", "article", "div", "section") and not ends:
                     break
         if not ends and not rest.endswith("/"):
             words = _WORDS.findall(" ".join("".join(m) for m in _NAMES.findall(rest)).lower()) if "=" in rest else ()
-            stack.append((name, (f"<{name}>", *words)))
+            stack.append((name, len(names)))
+            names += (f"<{name}>", *words)
     add(html[at:])
     close()
     return found

@@ -68,7 +68,8 @@ class WordTokens(dict):
                 return self[low.encode()]
         else:
             stem = word.rstrip(PUNCTUATION)
-            if stem and len(stem) < len(word) and stem.decode("utf-8", "replace").isalpha():
+            # (some letters are a letter and a mark in lower case, which may join the punctuation)
+            if stem and len(stem) < len(word) and (letters := stem.decode("utf-8", "replace")).isalpha() and letters.lower().isalpha():
                 return self[stem] + self[word[len(stem) :]]
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 

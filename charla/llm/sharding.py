@@ -1,9 +1,12 @@
 """Place documents in equally large shards while linked documents stay together.
 
-Groups of one size are interchangeable, so the number of groups of each size
-is enough to plan where all of them go: the largest first, each whole into a
-shard with room for it.  Only a group that no shard can take is cut.  Rows that
-are linked to nothing fill the gaps, so that row counts differ by at most one.
+Balanced label propagation: every document starts in a shard drawn from its id.
+In each round the documents of a group look up where most of their neighbours
+are and propose to move there; a shard takes in whole groups, the largest
+first, while they fit its quota, and who is turned away proposes to a shard
+that still has room.  Groups that fit no shard are cut into as few parts as
+possible, and rows that are linked to nothing fill the gaps, so that row counts
+differ by at most one.
 """
 
 from __future__ import annotations
@@ -68,7 +71,53 @@ def place_groups(sizes: list[tuple[int, int]], room: list[int], even: bool) -> t
     return whole, parts, room
 
 
-def balanced_shards(docs: DataFrame, link: str, n_shards: int) -> DataFrame:
+def _plan(groups: DataFrame, room: list[int]) -> tuple[list[tuple], list[tuple], list[int]]:
+    """``place_groups`` for a table of groups, in the way that cuts fewer of them."""
+    sizes = [(r["size"], r["n"]) for r in groups.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()]
+    return min((place_groups(sizes, room, even) for even in (True, False)), key=lambda plan: len(plan[1]))
+
+
+def admitted(offers: dict[tuple[int, int], int], room: list[int]) -> list[tuple[int, int, int]]:
+    """(shard, size, number of groups) that every shard takes in of those offered; reduces ``room``."""
+    taken = []
+    for (shard, size), count in sorted(offers.items(), key=lambda offer: (-offer[0][1], offer[0][0])):
+        n = min(count, room[shard] // size)
+        if n:
+            taken.append((shard, size, n))
+            room[shard] -= n * size
+    return taken
+
+
+def propagate(groups: DataFrame, room: list[int], scratch: Scratch, rounds: int) -> tuple[DataFrame | None, DataFrame]:
+    """Let groups (id, size, wish) move into shards under quotas; (id, size, shard) of those that did, and the rest.
+
+    Large groups move before small ones take their room.  ``room`` is reduced.
+    """
+    spark, done, waiting, step = groups.sparkSession, None, groups, 0
+    for share in (2, 16, None):
+        least = 0 if share is None else max(room) // share
+        for _ in range(rounds):
+            counts = waiting.where(F.col("size") > least).groupBy("wish", "size").agg(F.count(F.lit(1)).alias("n")).collect()
+            taken = admitted({(r["wish"], r["size"]): r["n"] for r in counts}, room)
+            if not taken:
+                break
+            step += 1
+            offer = F.struct("wish", "size")
+            numbered = number_rows(waiting.withColumn("offer", offer), "offer", F.pmod(F.xxhash64("id"), F.lit(10_000)), "number")
+            places = spark.createDataFrame(taken, "wish int, size long, places long")
+            judged = scratch.save(numbered.drop("offer").join(F.broadcast(places), ["wish", "size"], "left"), f"round-{step}")
+            moved = judged.where("number < places").select("id", "size", F.col("wish").alias("shard"))
+            done = moved if done is None else done.unionAll(moved)
+            # Shards by room, so that those with room for a group come first.
+            order = sorted(range(len(room)), key=lambda s: -room[s])
+            fitting = sum(((F.lit(room[s]) >= F.col("size")).cast("int") for s in order), F.lit(0))
+            draw = F.pmod(F.xxhash64("id", F.lit(step)), F.greatest(fitting, F.lit(1)))
+            wish = F.element_at(F.array(*map(F.lit, order)), (draw + 1).cast("int"))
+            waiting = judged.where("places is null or number >= places").select("id", "size", wish.alias("wish"))
+    return done, waiting.select("id", "size")
+
+
+def balanced_shards(docs: DataFrame, link: str, n_shards: int, rounds: int = 4) -> DataFrame:
     """All rows of ``docs`` with shard (0 to n_shards - 1) and slot (gapless from 0 in its shard).
 
     Rows with the same value of the column ``link`` are linked; NULL links
@@ -85,15 +134,28 @@ def balanced_shards(docs: DataFrame, link: str, n_shards: int) -> DataFrame:
 
     groups = rows.filter("link is not null").groupBy(F.col("link").alias("id")).agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     groups = scratch.save(groups, "groups")
-    sizes = [(r["size"], r["n"]) for r in groups.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()]
-    whole, parts, room = min((place_groups(sizes, quota, even) for even in (True, False)), key=lambda plan: len(plan[1]))
+    # What is larger than a shard can't move as one, so it is cut while all shards are empty.
+    largest = max(1, total // n_shards)
+    whole, parts, room = _plan(groups.where(F.col("size") > largest), quota)
+    start = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(n_shards)).cast("int")
+    members = rows.where("link is not null").select("link", start.alias("shard"))
+    votes = members.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
+    # Ties go to a shard drawn from the group.
+    wish = votes.groupBy(F.col("link").alias("id")).agg(F.sum("n").alias("size"), F.max(F.struct("n", F.xxhash64("link", "shard"), "shard"))["shard"].alias("wish"))
+    moving = scratch.save(wish.where((F.col("size") > 1) & (F.col("size") <= largest)), "wishes")
+    moved, rest = propagate(moving, room, scratch, rounds)
+    late, late_parts, room = _plan(rest, room)
+    leftover = groups.where(F.col("size") > largest).unionByName(rest) if late or late_parts else groups.where(F.col("size") > largest)
 
     # shard -1: the group is cut
+    whole, parts = whole + late, parts + late_parts
     cut = sorted({(size, number, number + 1, -1) for size, number, *_ in parts})
     plan = spark.createDataFrame(whole + cut, "size long, first long, end long, shard int")
-    numbered = number_rows(groups, "size", F.pmod(F.xxhash64("id"), F.lit(10_000)), "number")
-    target = numbered.join(F.broadcast(plan), "size").filter("number >= first and number < end")
-    target = scratch.save(target.select(F.col("id").alias("link"), "size", "number", "shard"), "target")
+    numbered = number_rows(leftover, "size", F.pmod(F.xxhash64("id"), F.lit(10_000)), "number")
+    target = numbered.join(F.broadcast(plan), "size").filter("number >= first and number < end").select(F.col("id").alias("link"), "size", "number", "shard")
+    if moved is not None:
+        target = target.unionByName(moved.select(F.col("id").alias("link"), "size", F.lit(0).cast("long").alias("number"), "shard"))
+    target = scratch.save(target, "target")
     state = scratch.save(join_groups(rows.select("id", "link"), target, ["link"], "size", total, "left"), "state")
 
     slices = spark.createDataFrame(parts, "size long, number long, first long, end long, part_shard int")

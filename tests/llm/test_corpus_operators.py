@@ -217,3 +217,19 @@ def test_empty_tables(spark, tokenizer):
         language.identify_languages(none, language.train_text_model(none, ["en", "es"])),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_page_text_survives_custom_elements_and_formulas():
+    page = "<article><p>One</p><select-box>x</select-box><p>Two</p><object-view>y</object-view><svg/><p>Three <math><mi>a</mi><mo>=</mo></math></p><select><option>no</select></article><p>Four</p>"
+    assert [text for _, text in leaf_blocks(page)] == ["One", "x", "Two", "y", "Three a=", "Four"]
+    deep = leaf_blocks("<div>a" * 3000)
+    assert len(deep) == 3000 and len(deep[-1][0]) == 3000 and len(leaf_blocks("<div><p>a</div><p>b")[1][0]) == 1
+
+
+def test_words_are_encoded_as_in_their_text(tokenizer):
+    from tokenizers import Tokenizer
+
+    words, whole = packing.WordTokens(tokenizer), Tokenizer.from_file(tokenizer)
+    rng = random.Random(6)
+    for text in ["\u0130.", "a\u0130,", *("".join(rng.choices("aB\u0130\u00e9\u00df.,!1", k=rng.randrange(1, 7))) for _ in range(5000))]:
+        assert np.frombuffer(words[text.encode()], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
