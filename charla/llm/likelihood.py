@@ -23,7 +23,9 @@ from charla.llm.words import blocks, find_words, lower_ascii, word_hashes
 
 FREQUENT_WORDS = 60_000
 STATES = 8
-STRETCH = 256
+STRETCH = 2_048
+CELLS = 256_000
+FIRST_TEXTS = 600
 END = 1  # the end token's key among word hashes
 
 
@@ -107,36 +109,82 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
         )
 
 
+def _pieces(model: HiddenMarkovModel, texts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray | None, np.ndarray]]:
+    """Texts in stretches of ``STRETCH`` symbols with the states at the cuts.
+
+    Each stretch has the state weights at the symbol before it (None at a
+    text's start) and the weight of all that follows it by its last state.  They
+    come from the stretches' transfer matrices, so cuts lose nothing.
+    """
+    states = len(model.start)
+    cut = [[t[at : at + STRETCH] for at in range(0, len(t), STRETCH)] for t in texts]
+    long = [(i, k) for i, parts in enumerate(cut) if len(parts) > 1 for k in range(len(parts))]
+    long.sort(key=lambda at: -len(cut[at[0]][at[1]]))
+    transfer = {}
+    for first in range(0, len(long), CELLS // STRETCH):
+        group = long[first : first + CELLS // STRETCH]
+        size = np.array([len(cut[i][k]) for i, k in group])
+        seen = np.zeros((size[0], len(group)), np.int64)
+        for column, (i, k) in enumerate(group):
+            seen[: size[column], column] = cut[i][k]
+        starts = np.array([k == 0 for _, k in group])
+        matrix = np.where(starts[:, None, None], np.eye(states), model.move) * model.emit[seen[0]][:, None, :]
+        for t in range(1, size[0]):
+            n = int(np.searchsorted(-size, -t, "left"))
+            matrix[:n] = (matrix[:n].reshape(-1, states) @ model.move).reshape(n, states, states) * model.emit[seen[t, :n]][:, None, :]
+            if t % 12 == 0:
+                matrix[:n] /= matrix[:n].max((1, 2), keepdims=True)
+        transfer.update(zip(group, matrix / matrix.max((1, 2), keepdims=True)))
+
+    out = []
+    for i, parts in enumerate(cut):
+        before: list[np.ndarray | None] = [None]
+        behind = [np.ones(states)]
+        for k in range(1, len(parts)):
+            weight = (model.start if k == 1 else before[-1]) @ transfer[i, k - 1]
+            before.append(weight / weight.sum())
+        for k in range(len(parts) - 1, 0, -1):
+            weight = transfer[i, k] @ behind[-1]
+            behind.append(weight / weight.max())
+        out += zip(parts, before, reversed(behind))
+    return out
+
+
 def expected_counts(model: HiddenMarkovModel, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions of encoded texts, read in stretches of ``STRETCH`` symbols."""
+    """Expected starts, moves and emissions of whole encoded texts."""
     states = len(model.start)
     start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros_like(model.emit)
-    pieces = [np.frombuffer(t[at : at + 2 * STRETCH], "<u2") for t in texts for at in range(0, len(t), 2 * STRETCH)]
-    pieces.sort(key=len, reverse=True)
-    for at in range(0, len(pieces), 1000):
-        part = pieces[at : at + 1000]
-        size = np.array([len(p) for p in part])
+    pieces = _pieces(model, [np.frombuffer(t, "<u2") for t in texts])
+    pieces.sort(key=lambda piece: -len(piece[0]))
+    at = 0
+    while at < len(pieces):
+        part = pieces[at : at + max(1, CELLS // len(pieces[at][0]))]
+        at += len(part)
+        size = np.array([len(p) for p, *_ in part])
         active = np.searchsorted(-size, -np.arange(size[0]), "left")  # texts longer than each place
         seen = np.zeros((size[0], len(part)), np.int64)
-        for i, p in enumerate(part):
+        for i, (p, *_) in enumerate(part):
             seen[: len(p), i] = p
+        goes_on = np.array([before is not None for _, before, _ in part])
+        before = np.array([b for _, b, _ in part if b is not None]).reshape(-1, states)
+        enter = np.tile(model.start, (len(part), 1))
+        enter[goes_on] = before @ model.move
         likely = model.emit[seen]
         ahead, scale = np.empty_like(likely), np.ones((size[0], len(part)))
         for t in range(size[0]):
             n = active[t]
-            now = (ahead[t - 1, :n] @ model.move if t else model.start) * likely[t, :n]
+            now = (ahead[t - 1, :n] @ model.move if t else enter) * likely[t, :n]
             scale[t, :n] = now.sum(1)
             ahead[t, :n] = now / scale[t, :n, None]
-        behind = np.ones((len(part), states))
+        behind = np.array([b for *_, b in part])
+        behind /= (ahead[size - 1, np.arange(len(part))] * behind).sum(1, keepdims=True)
         for t in range(size[0] - 1, -1, -1):
             n = active[t]
-            if t:
-                back = behind[:n] * likely[t, :n] / scale[t, :n, None]
-                move += model.move * (ahead[t - 1, :n].T @ back)
+            back = behind[:n] * likely[t, :n] / scale[t, :n, None]
+            move += model.move * (ahead[t - 1, :n].T @ back if t else before.T @ back[goes_on])
             ahead[t, :n] *= behind[:n]
-            if t:
-                behind[:n] = back @ model.move.T
-        start += ahead[0].sum(0)
+            behind[:n] = back @ model.move.T
+        start += ahead[0, ~goes_on].sum(0)
         used = np.arange(len(part)) < active[:, None]
         where, weight = seen[used], ahead[used]
         for k in range(states):
@@ -205,7 +253,7 @@ def score_texts(docs: DataFrame, training: str, passes: int = 3, states: int = S
     words = counts.filter(F.col("word") != END)
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     ends = (counts.filter(F.col("word") == END).first() or {"n": 0})["n"]
-    top = words.orderBy(F.desc("n"), "word").limit(frequent_words).toPandas().sort_values("word")
+    top = scratch.save(words.orderBy(F.desc("n"), "word").limit(frequent_words), "frequent").toPandas().sort_values("word")
     vocabulary = Vocabulary(top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), tokens, types, ends)
 
     fields = "training boolean, symbols binary, rare array<bigint>, n_tokens long, n_frequent long, frequent_log double"
@@ -213,16 +261,16 @@ def score_texts(docs: DataFrame, training: str, passes: int = 3, states: int = S
     encoded = rows.mapInArrow(partial(_encode, vocabulary=vocabulary), f"doc_id {doc_id}, {fields}")
     encoded = scratch.save(encoded.withColumn("id", F.monotonically_increasing_id()), "encoded")
 
-    # A few hundred texts give states a direction; the passes over all of them make the model.
+    # Some whole texts, drawn by their content, give the states a direction; the passes over all make the model.
     unigram = vocabulary.unigram
     model = HiddenMarkovModel.first_guess(unigram, states)
     learnt = encoded.filter("training").select("symbols")
-    few = [r["s"] for r in encoded.filter("training").orderBy(F.xxhash64("id")).select(F.substring("symbols", 1, 4 * STRETCH).alias("s")).limit(600).collect()]
-    for _ in range(12 if few else 0):
-        model = model.updated(*expected_counts(model, few), unigram)
+    draw = learnt.select(F.xxhash64("symbols").alias("draw"))
+    few = learnt.withColumn("draw", F.xxhash64("symbols")).join(F.broadcast(draw.distinct().orderBy("draw").limit(FIRST_TEXTS)), "draw", "left_semi")
+    few = scratch.save(few.dropDuplicates(["draw"]).orderBy("draw").select("symbols").coalesce(1), "first-texts")
     columns = [f"s{k}" for k in range(states)]
-    for _ in range(passes if few else 0):
-        sums = learnt.mapInArrow(partial(_expect, model=model), ", ".join(["symbol int", *(f"{c} double" for c in columns)]))
+    for texts in [few] * 12 + [learnt] * passes if tokens else ():
+        sums = texts.mapInArrow(partial(_expect, model=model), ", ".join(["symbol int", *(f"{c} double" for c in columns)]))
         sums = sums.groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().set_index("symbol")
         emit = np.zeros_like(model.emit)
         seen = sums[sums.index >= 0]
