@@ -5,14 +5,19 @@ earlier message as ``a``: ``2M / (|a| + |b|)`` where M counts characters in
 matching blocks (with difflib's automatic junk heuristic for ``b`` of 200 or
 more characters).  Spark has no such function, so these are Arrow-batched
 pandas UDFs over one conversation's message array; each call only compares
-messages inside one conversation and stops at the first hit it needs.
+messages inside one conversation and stops at the first hit it needs.  An
+index on length and character counts leaves out the pairs that can't reach the
+threshold, so a day with thousands of messages isn't compared pair by pair.
 """
 
 from __future__ import annotations
 
+import math
 import sys
+from bisect import bisect_left, bisect_right
 from difflib import SequenceMatcher
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -39,6 +44,48 @@ def _at_least(matcher: SequenceMatcher, threshold: float) -> float | None:
     return r if r >= threshold else None
 
 
+# Characters are counted in this many classes; texts can't share more characters
+# than their classes do, so the bound holds for any alphabet.
+CHARACTER_CLASSES = 64
+
+
+class SimilarityIndex:
+    """Finds the added texts that may have a ratio of ``threshold`` or more to a given one.
+
+    Texts are known by their position in ``texts``.  Those of a fitting length
+    are one slice of a list in order of length; their character counts then
+    bound the ratio from above.
+    """
+
+    def __init__(self, texts: list[str], threshold: float):
+        self.threshold = threshold
+        self.sizes = np.array([len(t) for t in texts], dtype=np.int64)
+        self.counts = np.zeros((len(texts), CHARACTER_CLASSES), dtype=np.int32)
+        for i, text in enumerate(texts):
+            points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+            self.counts[i] = np.bincount(points % CHARACTER_CLASSES, minlength=CHARACTER_CLASSES)
+        self.lengths: list[int] = []
+        self.positions: list[int] = []
+
+    def add(self, i: int) -> None:
+        place = bisect_right(self.lengths, self.sizes[i])
+        self.lengths.insert(place, int(self.sizes[i]))
+        self.positions.insert(place, i)
+
+    def remove(self, i: int) -> None:
+        place = self.positions.index(i, bisect_left(self.lengths, self.sizes[i]))
+        del self.lengths[place], self.positions[place]
+
+    def candidates(self, j: int) -> list[int]:
+        """Positions of the added texts that may be similar to text ``j``, in order."""
+        reach = (2 - self.threshold) / self.threshold
+        first = bisect_left(self.lengths, math.floor(self.sizes[j] / reach))
+        last = bisect_right(self.lengths, math.ceil(self.sizes[j] * reach))
+        near = np.array(self.positions[first:last], dtype=np.int64)
+        shared = np.minimum(self.counts[near], self.counts[j]).sum(axis=1)
+        return sorted(near[2.0 * shared / (self.sizes[near] + self.sizes[j]) >= self.threshold].tolist())
+
+
 def any_later_similar(texts, min_len: int, threshold: float) -> bool:
     """True when some text of ``min_len`` or more characters is similar to a later one.
 
@@ -52,18 +99,18 @@ def any_later_similar(texts, min_len: int, threshold: float) -> bool:
             return True
         if len(t) >= min_len:
             seen.add(t)
-    for j in range(1, len(items)):
-        b = items[j]
+    index = SimilarityIndex(items, threshold)
+    for j, b in enumerate(items):
         if not b:
             continue
-        matcher = SequenceMatcher(None, "", b)
-        for i in range(j):
-            a = items[i]
-            if len(a) < min_len:
-                continue
-            matcher.set_seq1(a)
+        matcher = None
+        for i in index.candidates(j):
+            matcher = matcher or SequenceMatcher(None, "", b)
+            matcher.set_seq1(items[i])
             if _at_least(matcher, threshold) is not None:
                 return True
+        if len(b) >= min_len:
+            index.add(j)
     return False
 
 
@@ -84,36 +131,29 @@ def any_next_similar(texts, min_len_exclusive: int, threshold: float) -> bool:
 def first_later_similar(roles, texts, threshold: float) -> list[dict]:
     """For each message, the first later message of the same role that is similar.
 
-    Later messages are visited in order and each one's difflib index is
-    built once; it is compared with every earlier message of its role that
-    has no match yet, so the first hit of a message is its smallest later
-    position.  A verbatim repeat has ratio 1.0 without a comparison.
+    Later messages are visited in order and each is compared with the earlier
+    messages of its role that have no match yet and may be similar, so the
+    first hit of a message is its smallest later position.  A verbatim repeat
+    has ratio 1.0 without a comparison.
     """
-    roles = list(roles)
     items = [t or "" for t in texts]
-    open_by_role: dict[str, list[int]] = {"user": [], "assistant": []}
+    open_by_role = {role: SimilarityIndex(items, threshold) for role in ("user", "assistant")}
     found = {}
     for j, (role, b) in enumerate(zip(roles, items)):
-        if role not in open_by_role:
+        if role not in open_by_role or not b:
             continue
         waiting = open_by_role[role]
-        if b and waiting:
-            matcher = SequenceMatcher(None, "", b)
-            still = []
-            for i in waiting:
-                a = items[i]
-                if a == b:
-                    found[i] = (j, 1.0)
-                    continue
-                matcher.set_seq1(a)
+        matcher = None
+        for i in waiting.candidates(j):
+            r = 1.0
+            if items[i] != b:
+                matcher = matcher or SequenceMatcher(None, "", b)
+                matcher.set_seq1(items[i])
                 r = _at_least(matcher, threshold)
-                if r is None:
-                    still.append(i)
-                else:
-                    found[i] = (j, r)
-            open_by_role[role] = waiting = still
-        if b:
-            waiting.append(j)
+            if r is not None:
+                found[i] = (j, r)
+                waiting.remove(i)
+        waiting.add(j)
     return [
         {"position": i, "similar_position": j, "ratio": float(r)}
         for i, (j, r) in sorted(found.items())

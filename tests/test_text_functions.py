@@ -1,5 +1,6 @@
 """Text functions against plain-Python statements of the same rules."""
 
+import random
 import re
 from difflib import SequenceMatcher
 from urllib.parse import unquote
@@ -90,3 +91,21 @@ def test_clean_name():
     assert clean_name("Año de envío (%)") == "Ano_de_envio_"
     assert clean_name(" Operador abre ") == "Operador_abre"
     assert clean_name("Evaluación IA (1-7)") == "Evaluacion_IA_17"
+
+
+def test_the_index_leaves_out_no_similar_pair():
+    rng = random.Random(11)
+    stems = ["¿dónde está mi pedido 4411?", "necesito hablar con un ejecutivo", "配送状況を知りたい", "ok", "", "tu caso fue creado " * 12]
+    for _ in range(150):
+        texts = []
+        for _ in range(rng.randrange(12)):
+            text = list(rng.choice(stems))
+            for _ in range(rng.randrange(6) if text else 0):
+                text[rng.randrange(len(text))] = rng.choice("aé 9配")
+            texts.append("".join(text))
+        threshold = rng.choice([0.5, 0.82, 1.0])
+        hits = [(i, j) for i in range(len(texts)) for j in range(i + 1, len(texts)) if texts[i] and ratio(texts[i], texts[j]) >= threshold]
+        first = {i: min(j for a, j in hits if a == i) for i, _ in hits}
+        got = first_later_similar(["user"] * len(texts), texts, threshold)
+        assert {p["position"]: p["similar_position"] for p in got} == first
+        assert any_later_similar(texts, 1, threshold) == bool(hits)
