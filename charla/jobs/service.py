@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from charla.jobs.common import ALL_DAYS, DEFAULT_AS_OF, messages, overrides, sessions, surveys
-from charla.jobs.conversations import conversation_days
+from charla.jobs.conversations import conversation_days, survey_rank
 from charla.jobs.io import base_backfill, dashboard_base_refresh
-from charla.jobs.rules import typed_conversations
-from charla.operators import quarantine, sentiment, service
+from charla.jobs.rules import decoded_conversations, typed_conversations
+from charla.operators import quarantine, sentiment, service, surveys as survey_ops
+from charla.operators.conversations import DAY_KEY, conversation_rank
+from charla.operators.customers import customer_links as link_customers
+from charla.operators.episodes import chat_episodes as split_chats
 from charla.plans.dashboard import dashboard_base
 from charla.plans.reconcile import reconcile_base
 from charla.session import run_folder
-from charla.sources.tables import overwrite_table, read_table
+from charla.sources.tables import TemporaryTables, overwrite_table, read_table
 
 
 def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +67,24 @@ def sentiment_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.groupBy("etiqueta_manual", F.col("sentiment").alias("etiqueta_regla")).agg(
         F.count(F.lit(1)).alias("conversaciones"), F.avg("confidence").alias("confianza_media")
     )
+
+
+def answer_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each answer of the bot, how often it is given and how often it is the last the customer saw."""
+    return service.answer_dropoff(decoded_conversations(spark, data_dir))
+
+
+def chat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's messages as chats, split by an hour of silence."""
+    return split_chats(messages(spark, data_dir))
+
+
+def survey_time_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every survey answer with the conversation before it and the one it is paired with by rank."""
+    days = conversation_days(spark, data_dir).select(*DAY_KEY, "fecha_inicio", "fecha_fin")
+    return survey_ops.survey_time_match(survey_rank(spark, data_dir), days, conversation_rank(days))
+
+
+def customer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's customer, recognised by the e-mail addresses and RUT numbers they gave."""
+    return link_customers(messages(spark, data_dir), TemporaryTables(spark, run_folder(spark, "customer_links")))

@@ -183,16 +183,16 @@ def _re2(patterns) -> str:
 
 
 def _rule_inputs_cte() -> str:
-    from charla.operators.text import _decoded_cte, _norm_sql
+    from charla.operators.text import _decoded_cte, normalized_sql
 
     return _decoded_cte() + f""",
 rule_inputs AS (
   SELECT t.session_id, t.message_date, t.user_text, t.asst_text, m.tipo_sesion,
          len(t.conversation) AS n,
          list_transform(list_filter(t.conversation, lambda x: x.role = 'user'),
-                        lambda x: {_norm_sql('x.content')}) AS users,
+                        lambda x: {normalized_sql('x.content')}) AS users,
          list_transform(list_filter(t.conversation, lambda x: x.role = 'assistant'),
-                        lambda x: {_norm_sql('x.content')}) AS assts
+                        lambda x: {normalized_sql('x.content')}) AS assts
   FROM transcripts t JOIN metrics m ON t.session_id = m.session_id AND t.message_date = m.message_date
 )
 """

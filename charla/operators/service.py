@@ -13,9 +13,12 @@ from charla.operators.conversations import SESSION_DAYS_CTE
 from charla.operators.claims import CLAIMS_CTE
 from charla.operators.messages import document_fields
 from charla.operators.sentiment import BOT_ERROR
+from charla.operators.text import DECODED_CTE, normalized_sql
 
 MONITOR_PREFIX = "synthetic-monitor-"
 SECOND = 1_000_000
+# A whole run of characters other than spaces with a digit in it.
+WORD_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
 def nearest_ranks(values: DataFrame, group: str, value: str, percents: dict[str, int]) -> DataFrame:
@@ -64,6 +67,32 @@ def bot_response_time_daily(history_rows: DataFrame) -> DataFrame:
     )
 
 
+def answer_dropoff(decoded: DataFrame) -> DataFrame:
+    """For each answer of the bot: conversations that have it, and those the customer left after it.
+
+    Answers that differ only in case, spacing or words with a digit are one.  A
+    customer left after an answer if it stands behind their last message; a
+    conversation without a message of theirs has no such answer.
+    """
+    items = F.col("conversation")
+    said = F.transform(items, lambda m: F.coalesce(m["role"] == "user", F.lit(False)))
+    from_end = F.array_position(F.reverse(said), F.lit(True))
+    plain = F.transform(items, lambda m, i: F.struct(
+        F.regexp_replace(normalize(m["content"]), WORD_WITH_DIGIT, "#").alias("respuesta"),
+        (m["role"] == "assistant").alias("is_bot"),
+        ((from_end > 0) & (i > F.size(items) - from_end)).alias("is_last"),
+    ))
+    rows = decoded.where(~F.col("session_id").startswith(MONITOR_PREFIX)).select(plain.alias("items"))
+
+    def answers(keep) -> Column:
+        return F.array_distinct(F.transform(F.filter("items", lambda m: m["is_bot"] & (m["respuesta"] != "") & keep(m)), lambda m: m["respuesta"]))
+
+    rows = rows.select(answers(lambda m: F.lit(True)).alias("all"), answers(lambda m: m["is_last"]).alias("last"))
+    marked = F.concat(*[F.transform(a, lambda r: F.struct(r.alias("respuesta"), F.lit(left).alias("left"))) for a, left in ((F.col("last"), True), (F.array_except("all", "last"), False))])
+    rows = rows.select(F.explode_outer(marked).alias("m")).where("m is not null")
+    return rows.groupBy("m.respuesta").agg(F.count(F.lit(1)).alias("conversaciones"), F.count_if("m.left").alias("salidas"))
+
+
 def recontact_daily(conversations: DataFrame) -> DataFrame:
     """Per day: conversations, and those whose customer came back within a week.
 
@@ -142,6 +171,22 @@ SELECT message_date, count(*) AS respuestas, sum(w) / count(*) / 1e6 AS media_se
 FROM ranked GROUP BY message_date
 """
 
+ANSWER_DROPOFF_SQL = "WITH " + DECODED_CTE + f""",
+places AS (
+  SELECT session_id, message_date, unnest(range(1, len(conversation) + 1)) AS i, conversation,
+         list_max(list_filter(range(1, len(conversation) + 1), lambda k: conversation[k].role = 'user')) AS last_user
+  FROM decoded WHERE NOT starts_with(session_id, '{MONITOR_PREFIX}')
+),
+answers AS (
+  SELECT session_id, message_date, regexp_replace({normalized_sql("conversation[i].content")}, '[^ ]*[0-9][^ ]*', '#', 'g') AS respuesta,
+         coalesce(i > last_user, false) AS is_last
+  FROM places WHERE conversation[i].role = 'assistant'
+)
+SELECT respuesta, count(DISTINCT (session_id, message_date)) AS conversaciones,
+       count(DISTINCT (session_id, message_date)) FILTER (is_last) AS salidas
+FROM answers WHERE respuesta <> '' GROUP BY respuesta
+"""
+
 RECONTACT_DAILY_SQL = "WITH " + SESSION_DAYS_CTE + """
 SELECT message_date, count(*) AS conversaciones, count(*) FILTER (EXISTS (
          SELECT 1 FROM days b WHERE b.session_id = a.session_id

@@ -141,6 +141,28 @@ def join_survey_fifo(ranked_days: DataFrame, ranked_surveys: DataFrame) -> DataF
     )
 
 
+def survey_time_match(ranked_surveys: DataFrame, conversations: DataFrame, ranked_days: DataFrame) -> DataFrame:
+    """Each survey answer with the conversation it followed in time and the one it is paired with by rank.
+
+    ``dia_tiempo`` is the day of the user's latest conversation that began at or before
+    the answer; ``dia_fifo`` is the day that ``join_survey_fifo`` gives it.  A user has at
+    most one conversation a day, so an answer needs only its own day and the last one
+    with a conversation before it: these are found once per user and day, not per answer.
+    """
+    answers = ranked_surveys.select("id", "orden_enc", "Fecha", "eval_ia", F.to_date("Fecha").alias("_day"))
+    starts = conversations.select(F.col("session_id").alias("id"), F.col("message_date").alias("_day"), "fecha_inicio")
+    asked = answers.select("id", "_day", F.lit(None).cast("timestamp").alias("fecha_inicio"))
+    days = starts.unionByName(asked).where("id is not null").groupBy("id", "_day").agg(F.min("fecha_inicio").alias("_start"))
+    earlier = Window.partitionBy("id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_earlier", F.last(F.when(F.col("_start").isNotNull(), F.col("_day")), ignorenulls=True).over(earlier))
+    by_rank = ranked_days.select(F.col("session_id").alias("id"), F.col("orden_conv").alias("orden_enc"), F.col("message_date").alias("dia_fifo"))
+    rows = answers.join(days, ["id", "_day"], "left").join(by_rank, ["id", "orden_enc"], "left")
+    in_time = F.when(F.col("_start") <= F.col("Fecha"), F.col("_day")).otherwise(F.col("_earlier"))
+    return rows.select("id", "orden_enc", "Fecha", "eval_ia", in_time.alias("dia_tiempo"), "dia_fifo").withColumn(
+        "coincide", F.col("dia_tiempo").eqNullSafe(F.col("dia_fifo"))
+    )
+
+
 def _band_counts(score: Column) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("total_respuestas"),
@@ -344,6 +366,17 @@ FROM conv_ranks c LEFT JOIN ranked r ON c.session_id = r.id AND c.orden_conv = r
     )
 
 
+def _time_match_sql() -> str:
+    return JOIN_SURVEY_FIFO_SQL[: JOIN_SURVEY_FIFO_SQL.rindex("SELECT c.session_id")] + """, matched AS (
+  SELECT r.id, r.orden_enc, r.Fecha, r.eval_ia,
+         (SELECT max(m.message_date) FROM metrics m WHERE m.session_id = r.id AND m.fecha_inicio <= r.Fecha) AS dia_tiempo,
+         c.message_date AS dia_fifo
+  FROM ranked r LEFT JOIN conv_ranks c ON c.session_id = r.id AND c.orden_conv = r.orden_enc
+)
+SELECT *, dia_tiempo IS NOT DISTINCT FROM dia_fifo AS coincide FROM matched
+"""
+
+
 def _daily_isn_join_sql() -> str:
     from charla.operators.conversations import SESSION_DAYS_CTE
 
@@ -361,3 +394,4 @@ FROM days d LEFT JOIN isn ON d.message_date = isn.fecha
 
 JOIN_SURVEY_FIFO_SQL = _fifo_sql()
 JOIN_DAILY_ISN_SQL = _daily_isn_join_sql()
+SURVEY_TIME_MATCH_SQL = _time_match_sql()

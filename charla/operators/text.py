@@ -216,7 +216,7 @@ def _decode_sql(text: str, rounds: int = 3) -> str:
 _WS_SQL = r"[\t\n\x0b\f\r \x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 
 
-def _norm_sql(text: str) -> str:
+def normalized_sql(text: str) -> str:
     return f"trim(regexp_replace(lower({text}), '{_WS_SQL}', ' ', 'g'))"
 
 
@@ -234,9 +234,9 @@ decoded AS (
 transcripts AS (
   SELECT session_id, message_date, conversation,
          array_to_string(list_transform(list_filter(conversation, lambda x: x.role = 'user'),
-                                        lambda x: {_norm_sql('x.content')}), ' ') AS user_text,
+                                        lambda x: {normalized_sql('x.content')}), ' ') AS user_text,
          array_to_string(list_transform(list_filter(conversation, lambda x: x.role = 'assistant'),
-                                        lambda x: {_norm_sql('x.content')}), ' ') AS asst_text,
+                                        lambda x: {normalized_sql('x.content')}), ' ') AS asst_text,
          lower(array_to_string(list_transform(conversation, lambda x: x.content), ' ')) AS blob
   FROM decoded
 ),
@@ -249,6 +249,8 @@ keyworded AS (
 """
 
 
+DECODED_CTE = _decoded_cte()
+
 # DuckDB statements of the decoded text operators (all days).
 DECODED_MESSAGES_SQL = "WITH " + _decoded_cte() + "SELECT session_id, message_date, conversation FROM decoded"
 ROLE_TRANSCRIPTS_SQL = "WITH " + _decoded_cte() + "SELECT session_id, message_date, user_text, asst_text FROM transcripts"

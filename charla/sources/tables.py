@@ -159,6 +159,30 @@ def _pending(spark: SparkSession, path: str) -> _Replacement | None:
     return next((r for r in found if r.is_pending), None)
 
 
+class TemporaryTables:
+    """Tables that a run writes to read them more than once or to cut a long lineage.
+
+    A lost executor then costs a read, not a computation.  They lie in
+    ``folder``, which must be new and shared by all executors.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.paths = spark, folder, {}
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write the rows and return them as read back.
+
+        They may be computed from the table saved under this name before, which is removed.
+        """
+        path, old = f"{self.folder}/{name}-{uuid.uuid4().hex}", self.paths.get(name)
+        df.write.parquet(path)
+        self.paths[name] = path
+        if old is not None:
+            fs, hpath = _fs_path(self.spark, old)
+            fs.delete(hpath, True)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def recover_table(spark: SparkSession, path: str) -> None:
     """Finish a replacement that was cut off after its copy was complete.
 
@@ -238,6 +262,33 @@ def delete_outdated(spark: SparkSession, path: str, schema: T.StructType, keys:
     _replace(kept, path, partition_by, spark.createDataFrame(values, touched.schema))
 
 
+def delete_matching(spark: SparkSession, path: str, schema: T.StructType, unwanted: DataFrame, partition_by: Sequence[str]) -> None:
+    """Delete the rows that equal a row of ``unwanted`` in all of its columns.
+
+    No file of the table holds such a row afterwards, nor does a copy that an earlier
+    run left beside it when it was cut off.  Only partitions with such rows
+    are rewritten.
+    """
+    recover_table(spark, path)
+    keys = unwanted.columns
+    stored = spark.read.schema(schema).parquet(path)
+    touched = stored.join(unwanted, keys, "left_semi").select(*partition_by).distinct()
+    values = touched.collect()  # at most one a partition
+    if values:
+        kept = stored.where(_partition_filter(partition_by, values)).join(unwanted, keys, "left_anti")
+        _replace(kept.select(*schema.names), path, partition_by, spark.createDataFrame(values, touched.schema))
+    for copy in _left_copies(spark, path):
+        rows = spark.read.schema(schema).parquet(copy)
+        overwrite_table(rows.join(unwanted, keys, "left_anti").select(*schema.names), copy)
+
+
+def _left_copies(spark: SparkSession, path: str) -> list[str]:
+    """Folders with rows of the table that runs which were cut off left beside it."""
+    fs, folder = _fs_path(spark, f"{path.rstrip('/')}.staged")
+    runs = [str(run.getPath().toString()) for run in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [f for f in (run if run.endswith("-source") else f"{run}/rows" for run in runs) if table_exists(spark, f)]
+
+
 def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
     """Raise when two rows share a key; rows with a NULL in it match nothing and may repeat."""
     dup = df.dropna(subset=list(keys)).groupBy(*keys).count().where(F.col("count") > 1).limit(1)

@@ -14,6 +14,7 @@ from charla.jobs import service as service_jobs
 from charla.operators import breakdowns as breakdown_ops
 from charla.operators import claims as claim_ops
 from charla.operators import conversations as conv_ops
+from charla.operators import episodes
 from charla.operators import messages as message_ops
 from charla.operators import quarantine
 from charla.operators import reports as report_ops
@@ -63,6 +64,9 @@ def _close(got, want):
 
 
 CASES = [
+    ("answer_dropoff", service_jobs.answer_dropoff, service_ops.ANSWER_DROPOFF_SQL),
+    ("chat_episodes", service_jobs.chat_episodes, episodes.CHAT_EPISODES_SQL),
+    ("survey_time_match", service_jobs.survey_time_match, survey_ops.SURVEY_TIME_MATCH_SQL),
     ("eligible_surveys", conv.eligible_surveys, survey_ops.ELIGIBLE_SURVEYS_SQL),
     ("isn_daily", conv.isn_daily, survey_ops.ISN_DAILY_SQL),
     ("isn_breakdown", io.isn_breakdown, survey_ops.ISN_BREAKDOWN_SQL),
