@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charla.jobs.common import ALL_DAYS, DEFAULT_AS_OF, messages, overrides, sessions, surveys
+from charla.jobs.common import ALL_DAYS, DEFAULT_AS_OF, messages, overrides, refresh_specs, sessions, surveys
 from charla.jobs.conversations import conversation_days, survey_rank
 from charla.jobs.io import base_backfill, dashboard_base_refresh
 from charla.jobs.rules import decoded_conversations, typed_conversations
@@ -13,10 +13,14 @@ from charla.operators import quarantine, sentiment, service, surveys as survey_o
 from charla.operators.conversations import DAY_KEY, conversation_rank
 from charla.operators.customers import customer_links as link_customers
 from charla.operators.episodes import chat_episodes as split_chats
+from charla.operators.messages import documents_updated_before
+from charla.plans import dry_run
 from charla.plans.dashboard import dashboard_base
 from charla.plans.reconcile import reconcile_base
-from charla.session import run_folder
-from charla.sources.tables import TemporaryTables, overwrite_table, read_table
+from charla.session import run_folder, use_utc
+from charla.sources.readers import dataset_path
+from charla.sources.tables import TemporaryTables, load_stamp, overwrite_table, read_table
+from charla.streaming.waiting import start_waiting_customers, waiting_customers
 
 
 def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +92,28 @@ def survey_time_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's customer, recognised by the e-mail addresses and RUT numbers they gave."""
     return link_customers(messages(spark, data_dir), TemporaryTables(spark, run_folder(spark, "customer_links")))
+
+
+def waiting_customers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw sessions and list the customers who still wait for an answer."""
+    use_utc(spark)
+    folder = run_folder(spark, "waiting_customers_stream")
+    query = start_waiting_customers(spark, dataset_path(data_dir, "chat_sessions"), f"{folder}/open_messages", f"{folder}/_checkpoint")
+    query.awaitTermination()
+    return waiting_customers(spark, f"{folder}/open_messages")
+
+
+def refresh_dry_run(spark: SparkSession, data_dir: str, stored_as_of: str = "2026-12-27", seen_until: str = "2026-12-28") -> DataFrame:
+    """Store every target as of an earlier day, then show what the next refresh would change.
+
+    The stored tables know only the documents updated before ``seen_until``.
+    """
+    folder = run_folder(spark, "refresh_dry_run")
+    specs, raw, answers, labels = refresh_specs(spark, data_dir), sessions(spark, data_dir), surveys(spark, data_dir), overrides(spark, data_dir)
+    earlier = dry_run.standard_builders(documents_updated_before(raw, seen_until), answers, labels, stored_as_of)
+    paths = {}
+    for spec, problem in dry_run.checked_specs(specs, earlier):
+        if problem is None:
+            paths[spec["nombre"]] = f"{folder}/{spec['nombre']}"
+            overwrite_table(load_stamp(earlier[dry_run.builder_name(spec)](spec)), paths[spec["nombre"]])
+    return dry_run.refresh_dry_run(specs, dry_run.standard_builders(raw, answers, labels, DEFAULT_AS_OF), paths)

@@ -44,7 +44,7 @@ def stream_dataset(spark: SparkSession, path: str, schema, max_files_per_trigger
     return reader.parquet(path)
 
 
-def _trigger(writer, available_now: bool):
+def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
@@ -67,7 +67,7 @@ def start_session_ingest(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _trigger(writer, available_now).start(target_path)
+    return trigger(writer, available_now).start(target_path)
 
 
 def session_bucket(session_id, buckets: int):
@@ -135,7 +135,7 @@ def start_base_refresh(
         )
 
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def survey_band_counts(surveys: DataFrame) -> DataFrame:
@@ -178,4 +178,4 @@ def start_survey_isn(
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()

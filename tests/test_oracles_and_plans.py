@@ -25,6 +25,7 @@ from charla.operators import text as text_ops
 from charla.plans import dashboard as dashboard_plans
 from charla.plans import refresh as refresh_plans
 from charla.sources import readers
+from charla.streaming import waiting
 
 TABLES = ["chat_sessions", "survey_responses", "sentiment_overrides", "refresh_specs"]
 
@@ -66,6 +67,7 @@ def _close(got, want):
 CASES = [
     ("answer_dropoff", service_jobs.answer_dropoff, service_ops.ANSWER_DROPOFF_SQL),
     ("chat_episodes", service_jobs.chat_episodes, episodes.CHAT_EPISODES_SQL),
+    ("waiting_customers_stream", service_jobs.waiting_customers_stream, waiting.WAITING_CUSTOMERS_SQL),
     ("survey_time_match", service_jobs.survey_time_match, survey_ops.SURVEY_TIME_MATCH_SQL),
     ("eligible_surveys", conv.eligible_surveys, survey_ops.ELIGIBLE_SURVEYS_SQL),
     ("isn_daily", conv.isn_daily, survey_ops.ISN_DAILY_SQL),
