@@ -14,14 +14,15 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     ``edges`` has long columns a and b without NULLs.  Alternates large-star
     and small-star steps: every node hands its larger, then its smaller
     neighbours to the smallest one it sees, until nothing changes.  The number
-    of edges never grows, minima are combined before each shuffle, and every
-    step's edges are written, so no task or driver holds a component.
+    of edges never grows, minima are combined before each shuffle, no join
+    broadcasts edges and every step's are written, so no task or driver holds a
+    component.
     """
 
     def star(pairs: DataFrame) -> DataFrame:
         """Of (u, v) pairs: v linked to the smallest node among u and its neighbours."""
         least = pairs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-        return pairs.join(least, "u")
+        return pairs.join(least.hint("merge"), "u")
 
     now = scratch.save(edges.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges-0")
     step, state = 0, None

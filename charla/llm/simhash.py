@@ -97,8 +97,9 @@ def near_pairs(bits: DataFrame, max_bits: int = 4) -> DataFrame:
     for half, radius in zip(("upper", "lower"), radii):
         # both sides step by one to meet at distance 2; one side does for distance 1
         left, right = cells(half, radius > 0).alias("l"), cells(half, radius > 1).alias("r")
+        # the cells are many times the fingerprints, which size estimates miss: never broadcast them
         pairs = left.join(
-            right,
+            right.hint("merge"),
             (F.col("l.cell") == F.col("r.cell"))
             & (F.col("l.bits") < F.col("r.bits"))
             & (F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= max_bits),
@@ -119,9 +120,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     nodes = scratch.save(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")), "distinct")
     pairs = near_pairs(nodes.select("bits"), max_bits)
     roots = connected_components(pairs, scratch).withColumnRenamed("node", "bits")
-    linked = nodes.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    linked = nodes.join(roots.hint("merge"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     firsts = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = linked.select("bits", "n", "root").join(firsts, "root").select("bits", "n", "component_id")
+    members = linked.select("bits", "n", "root").join(firsts.hint("merge"), "root").select("bits", "n", "component_id")
     return join_groups(prints, members, ["bits"], "n", prints.count()).select("doc_id", "bits", "component_id")
 
 

@@ -233,3 +233,9 @@ def test_words_are_encoded_as_in_their_text(tokenizer):
     rng = random.Random(6)
     for text in ["\u0130.", "a\u0130,", *("".join(rng.choices("aB\u0130\u00e9\u00df.,!1", k=rng.randrange(1, 7))) for _ in range(5000))]:
         assert np.frombuffer(words[text.encode()], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_near_pairs_are_never_broadcast(spark):
+    prints = spark.range(100).select(F.xxhash64("id").alias("bits"))
+    plan = simhash.near_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
