@@ -50,7 +50,7 @@ def technical_error_column(user_text: Column | str = _U, asst_text: Column | str
 
 
 def _label(name: str, confidence: float) -> Column:
-    return F.struct(F.lit(name).alias("sentiment"), F.lit(confidence).alias("confidence"))
+    return F.struct(F.lit(confidence).alias("confidence"), F.lit(0).alias("order"), F.lit(name).alias("sentiment"))
 
 
 def short_rules_column() -> Column:
@@ -78,7 +78,7 @@ def score_columns(loop: Column) -> dict[str, Column]:
     u, a = F.col(_U), F.col(_A)
     both = F.concat(u, F.lit(" "), a)
     n = F.col("_n")
-    frustration = _add(matches(u, FRUSTRATION), 45) + _add(matches(u, FRUSTRATION), 35) + _add(loop, 20)
+    frustration = _add(matches(u, FRUSTRATION), 45 + 35) + _add(loop, 20)
     confusion = _add(matches(u, CONFUSION), 40) + _add(F.regexp_count(u, F.lit(r"\?")) >= 3, 25)
     urgency = (
         _add(loop, 15)
@@ -167,12 +167,17 @@ def label_column(short: Column, loop: Column | None = None) -> Column:
     short conversations).
     """
     scores = score_columns(_loop_for_scoring(short) if loop is None else loop)
-    top = F.greatest(*scores.values())
-    winner = F.when(scores["frustracion"] == top, F.lit(lx.SCORED_LABELS[0]))
-    for name, label in zip(list(scores)[1:], lx.SCORED_LABELS[1:]):
-        winner = winner.when(scores[name] == top, F.lit(label))
-    clamped = F.least(F.greatest(top, F.lit(8)), F.lit(95)) / 100.0
-    scored = F.struct(winner.alias("sentiment"), clamped.alias("confidence"))
+    # The greatest (confidence, order, label) wins, so each score is computed once.
+    # The bounds change no winner: one score is always 20 or more, and only the first can pass 95.
+    ranked = [
+        F.struct(
+            (F.least(F.greatest(score, F.lit(8)), F.lit(95)) / 100.0).alias("confidence"),
+            F.lit(-i).alias("order"),
+            F.lit(label).alias("sentiment"),
+        )
+        for i, (score, label) in enumerate(zip(scores.values(), lx.SCORED_LABELS))
+    ]
+    scored = F.greatest(*ranked)
     return F.when(short, short_rules_column()).otherwise(scored)
 
 

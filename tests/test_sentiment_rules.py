@@ -51,3 +51,9 @@ def test_override_beats_rules(spark):
     assert got["a"] == ("Neutral", 0.5)
     assert got["b"] == ("Abandono", 0.24)
     assert set(got) == {"a", "b"}
+
+
+def test_each_score_is_computed_once(spark):
+    rows = conversations(spark, [("s", [("user", "hola"), ("assistant", "¿en qué te ayudo?"), ("user", "no entiendo")])])  # made up
+    plan = sentiment_label(rows, None, None)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("RLIKE") < 25
