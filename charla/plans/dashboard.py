@@ -80,6 +80,9 @@ def conversation_days(messages: DataFrame) -> DataFrame:
     deduped = keyed.groupBy(*DEDUPE_KEY, "message_date").agg(
         F.count(F.lit(1)).alias("copies")
     )
+    # Always true; it keeps the count where only the history is read, so that
+    # the exchange is the same there.
+    deduped = deduped.where("copies > 0")
     days = deduped.select(
         *DAY_KEY,
         "role",

@@ -278,3 +278,13 @@ def test_similarity_udf_runs_once(spark, sf01, job):
 
     plan = getattr(rules, job)(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_the_base_parses_its_documents_once(spark, sf001):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows reused exchanges before it runs
+    try:
+        plan = conv.dashboard_base(spark, sf001, days=None)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum("FileScan" in line and "documento_json_crudo" in line for line in plan.splitlines()) == 1
