@@ -60,7 +60,10 @@ CSV_OPTIONS = {
 }
 # A text that is itself \N (or a longer run of backslashes before N) gets one more backslash.
 NULL_LIKE = r"^\\+N$"
-CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# Values may hold line breaks, so a file can only be read whole, by one task:
+# files get a bounded number of rows, however large the export is.
+CSV_FILE_ROWS = 10_000
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "maxRecordsPerFile": str(CSV_FILE_ROWS)}
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 
 

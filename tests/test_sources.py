@@ -100,3 +100,10 @@ def test_report_with_supplied_or_no_satisfaction(spark, sf001, scratch_dir):
     off = report_dataset(records, answers, os.path.join(scratch_dir, "c"), include_isn=False).first()
     assert off["por_dia"] == [] and off["total"]["total_respuestas"] == 0 and off["disponible"] is False
     assert off["conversaciones"] == own["conversaciones"]
+
+
+def test_a_csv_file_holds_a_bounded_number_of_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "csv_files")
+    writers.write_csv(spark.range(25_000).coalesce(1), path)
+    assert sum(f.endswith(".csv") for f in os.listdir(path)) == 3
+    assert writers.read_csv(spark, path).distinct().count() == 25_000
