@@ -110,10 +110,12 @@ def refresh_dry_run(spark: SparkSession, data_dir: str, stored_as_of: str = "202
     """
     folder = run_folder(spark, "refresh_dry_run")
     specs, raw, answers, labels = refresh_specs(spark, data_dir), sessions(spark, data_dir), surveys(spark, data_dir), overrides(spark, data_dir)
-    earlier = dry_run.standard_builders(documents_updated_before(raw, seen_until), answers, labels, stored_as_of)
+    seen = documents_updated_before(raw, seen_until)
+    earlier = dry_run.standard_builders(seen, answers, labels, stored_as_of, tables=TemporaryTables(spark, f"{folder}/_earlier"))
     paths = {}
     for spec, problem in dry_run.checked_specs(specs, earlier):
         if problem is None:
             paths[spec["nombre"]] = f"{folder}/{spec['nombre']}"
             overwrite_table(load_stamp(earlier[dry_run.builder_name(spec)](spec)), paths[spec["nombre"]])
-    return dry_run.refresh_dry_run(specs, dry_run.standard_builders(raw, answers, labels, DEFAULT_AS_OF), paths)
+    now = dry_run.standard_builders(raw, answers, labels, DEFAULT_AS_OF, tables=TemporaryTables(spark, f"{folder}/_now"))
+    return dry_run.refresh_dry_run(specs, now, paths)

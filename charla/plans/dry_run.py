@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from charla.operators.messages import lookback_filter, unpack_messages
 from charla.operators.surveys import eligible_surveys, isn_daily
-from charla.plans.dashboard import dashboard_base, sentiment_from_base
+from charla.plans.dashboard import dashboard_from_messages, sentiment_from_base
 from charla.plans.refresh import refresh_spec_check
-from charla.sources.tables import read_table
+from charla.sources.tables import TemporaryTables, read_table
 
 # Builds the rows of a target for its spec.
 Builder = Callable[[Mapping[str, Any]], DataFrame]
@@ -28,20 +28,29 @@ def builder_name(spec: Mapping[str, Any]) -> str | None:
 
 
 def standard_builders(
-    raw_sessions: DataFrame, surveys: DataFrame, overrides: DataFrame | None, as_of: str | _dt.date | None, base_days: int | None = 10
+    raw_sessions: DataFrame, surveys: DataFrame, overrides: DataFrame | None, as_of: str | _dt.date | None, base_days: int | None = 10,
+    tables: TemporaryTables | None = None,
 ) -> dict[str, Builder]:
     """The library's builders by name, over the given inputs; add further ones to the result.
 
     A spec's ``where`` is its lookback in days; the labels come from a base of ``base_days``.
+    With ``tables`` the unpacked messages are stored there, so the documents are
+    parsed once and not for every target.
     """
+    messages = unpack_messages(raw_sessions)
+    if tables is not None:
+        messages = tables.save(messages, "messages")
+
+    def base(days):
+        return dashboard_from_messages(lookback_filter(messages, as_of, days), surveys, as_of, days)
 
     def labels(spec):
-        return sentiment_from_base(dashboard_base(raw_sessions, surveys, as_of, base_days), overrides, as_of, spec["where"])
+        return sentiment_from_base(base(base_days), overrides, as_of, spec["where"])
 
     return {
-        "dashboard_base": lambda spec: dashboard_base(raw_sessions, surveys, as_of, spec["where"]),
+        "dashboard_base": lambda spec: base(spec["where"]),
         "sentiment_table": labels,
-        "queries/messages.sql": lambda spec: lookback_filter(unpack_messages(raw_sessions), as_of, spec["where"]),
+        "queries/messages.sql": lambda spec: lookback_filter(messages, as_of, spec["where"]),
         "queries/isn_daily.sql": lambda spec: isn_daily(eligible_surveys(surveys, as_of, spec["where"])),
     }
 

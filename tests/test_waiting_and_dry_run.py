@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from charla.plans.dry_run import compare_rows, refresh_dry_run
+from charla.plans.dry_run import compare_rows, refresh_dry_run, standard_builders
 from charla.sources import tables
 from charla.streaming.waiting import start_waiting_customers, waiting_customers
 from tests.helpers import raw_session
@@ -63,3 +63,15 @@ def test_a_dry_run_takes_any_named_builder_and_writes_nothing(spark, scratch_dir
         "unknown": ("constructor", *none), "faulty": ("modo", *none),
     }
     assert sorted((r["k"], r["v"]) for r in tables.read_table(spark, path).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_builders_share_the_stored_messages(spark, scratch_dir):
+    raw = spark.createDataFrame([raw_session("a", [("user", "hola", "2026-12-30T10:00:00Z")])], "session_id string, documento_json_crudo string")  # made up
+    texts = "EvalResolvReq string, AtencionIA string, OperadorAbre string, OperadorCierra string"
+    answers = spark.createDataFrame([], f"IdRespuesta string, IdUsuario string, Fecha timestamp, EvalIA double, EvalAcceso double, {texts}")
+    stored, direct = (standard_builders(raw, answers, None, "2026-12-31", tables=t) for t in (tables.TemporaryTables(spark, f"{scratch_dir}/messages"), None))
+    for name, build in stored.items():
+        rows = build({"where": None})
+        assert "from_json" not in rows._jdf.queryExecution().executedPlan().toString()
+        kept = [c for c in rows.columns if c != "fecha_carga"]
+        assert rows.select(kept).collect() == direct[name]({"where": None}).select(kept).collect()
