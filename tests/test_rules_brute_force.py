@@ -254,7 +254,7 @@ def test_breakdown_sentiment_matrix_matches_python(spark, folder):
     if not os.path.isdir(folder):
         pytest.skip("missing tables")
     over = {r["session_id"]: r["sentiment"] for r in spark.read.parquet(os.path.join(folder, "sentiment_overrides.parquet")).collect()}
-    typed = rules._typed(spark, folder).select(*DAY_KEY, "tipo_sesion", "conversation").collect()
+    typed = rules.typed_conversations(spark, folder).select(*DAY_KEY, "tipo_sesion", "conversation").collect()
     want = Counter()
     for row in typed:
         conv = [(m["role"], m["content"], m["timestamp"]) for m in row["conversation"]]
@@ -276,7 +276,7 @@ def test_daily_rule_reports_match_python(spark, folder):
         r["session_id"]: (r["sentiment"], 0.5 if r["confidence"] is None else r["confidence"])
         for r in spark.read.parquet(os.path.join(folder, "sentiment_overrides.parquet")).collect()
     }
-    typed = rules._typed(spark, folder).select(*DAY_KEY, "tipo_sesion", "conversation").collect()
+    typed = rules.typed_conversations(spark, folder).select(*DAY_KEY, "tipo_sesion", "conversation").collect()
     tags, words = Counter(), Counter()
     mix = defaultdict(list)
     for row in typed:
