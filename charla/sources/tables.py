@@ -1,6 +1,7 @@
 """Parquet tables at a location: create, overwrite, append, upsert, compact.
 
 A table is a folder of Parquet files, optionally partitioned by columns.
+The first rows of an empty table are written straight to it.
 Every replacement of stored rows is written whole beside the table first, in
 ``<table>.staged/<run>``, and then copied over the rows it replaces.  A run that
 fails before the staged copy is complete leaves the table as it was.  One that
@@ -194,8 +195,23 @@ def recover_table(spark: SparkSession, path: str) -> None:
         pending.apply(path)
 
 
+def _fill(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write the first rows of a table: there are no stored ones to keep safe, so no copy is made."""
+    fs, folder = _fs_path(df.sparkSession, path)
+    is_new = not fs.exists(folder)
+    try:
+        (df.write.partitionBy(*partition_by) if partition_by else df.write).mode("append").parquet(path)
+    except BaseException:
+        if is_new:
+            fs.delete(folder, True)
+        raise
+
+
 def _replace(df: DataFrame, path: str, partition_by: Sequence[str], partitions: DataFrame | None = None) -> None:
     spark = df.sparkSession
+    if not table_exists(spark, path) or table_size_bytes(spark, path) == 0:
+        _fill(df, path, partition_by)
+        return
     run = _Replacement(spark, f"{path.rstrip('/')}.staged/{uuid.uuid4().hex}")
     fs, folder = _fs_path(spark, run.folder)
     try:

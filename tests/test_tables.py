@@ -90,3 +90,20 @@ def test_upsert_reads_only_touched_partitions(spark, scratch_dir):
     pruned = spark.read.parquet(path).where(_partition_filter(["day"], [{"day": "3"}, {"day": None}]))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+
+
+def test_first_rows_are_written_without_a_copy(spark, scratch_dir, monkeypatch):
+    from charla.sources import tables
+
+    def no_copy(*args):
+        raise AssertionError("copied")
+
+    monkeypatch.setattr(tables._Replacement, "stage", no_copy)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    overwrite_table(rows, os.path.join(scratch_dir, "t"), ["v"])
+    tables.create_table(spark, os.path.join(scratch_dir, "u"), rows.schema, ["v"])
+    upsert_table(rows, os.path.join(scratch_dir, "u"), ["k"], ["v"])
+    for name in ("t", "u"):
+        assert _rows(spark.read.parquet(os.path.join(scratch_dir, name))) == [(1, "a"), (2, "b")]
+    with pytest.raises(AssertionError):
+        overwrite_table(rows, os.path.join(scratch_dir, "t"), ["v"])
