@@ -23,14 +23,30 @@ def expand_words(pattern: str) -> str:
     return pattern.replace("{WORD}", _WORD_START).replace("{END}", _WORD_END)
 
 
+def _first_letters(pattern: str) -> set[str | None]:
+    """The letters that a match can start with; None stands for anything else."""
+    flat, before = pattern, None
+    while flat != before:  # a group may hold alternatives of its own
+        flat, before = re.sub(r"\((?:[^()\\]|\\.)*\)", "\0", flat), flat
+    starts = [re.match(r"(?:\{WORD\})?([^\W\d_])(?![?*{])", branch) for branch in flat.split("|")]
+    return {start and start[1] for start in starts}
+
+
 def any_regex(patterns: Iterable[str]) -> str:
-    """One alternation regex of several lexicon regexes."""
-    return "|".join(f"(?:{expand_words(p)})" for p in patterns)
+    """One alternation regex of several lexicon regexes.
+
+    Where each starts with a known letter, these letters are tested first: most
+    places in a text then fail at once, not pattern by pattern.
+    """
+    patterns = list(patterns)
+    either = "|".join(f"(?:{expand_words(p)})" for p in patterns)
+    letters = set().union(*map(_first_letters, patterns))
+    return either if None in letters else f"(?=[{''.join(sorted(letters))}])(?:{either})"
 
 
 def any_substring(phrases: Iterable[str]) -> str:
     """One alternation regex that finds any of several literal phrases."""
-    return "|".join(re.escape(p) for p in phrases)
+    return any_regex(re.escape(p) for p in phrases)
 
 
 def matches(col: Column, pattern: str) -> Column:

@@ -212,7 +212,7 @@ def breakdown_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     loop = F.col("user_repeat_loop") | F.col("tracking_loop")
     labelled = flags.select(
-        *DAY_KEY, tags.alias("tags"), st.label_column(st.short_column(), loop).alias("_r")
+        *DAY_KEY, tags.alias("tags"), st.label_column(st.short_column(), loop, F.col("frustration_signal")).alias("_r")
     ).select(*DAY_KEY, "tags", "_r.sentiment", "_r.confidence")
     labelled = st.apply_overrides(labelled, overrides(spark, data_dir))
     return rp.breakdown_sentiment_matrix(labelled)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from charla.functions.text import as_column as _c
 
 from charla.functions import lexicon as lx
-from charla.functions.text import matches
+from charla.functions.text import any_regex, matches
 from charla.operators.conversations import DAY_KEY
 from charla.operators.messages import with_message_date
 
@@ -30,9 +30,9 @@ def signal_columns(content: Column | str = "content") -> list[Column]:
     content = _c(content)
     low = F.lower(content)
     return [
-        _flag(low, lx.CLAIM_DATA_REQUEST).alias("_pidio"),
-        _flag(low, lx.CLAIM_CREATION_REQUEST).alias("_ss"),
-        _flag(low, lx.CLAIM_CREATION_ERROR).alias("_error"),
+        _flag(low, any_regex([lx.CLAIM_DATA_REQUEST])).alias("_pidio"),
+        _flag(low, any_regex([lx.CLAIM_CREATION_REQUEST])).alias("_ss"),
+        _flag(low, any_regex([lx.CLAIM_CREATION_ERROR])).alias("_error"),
         _flag(content, lx.CASE_ID_PATTERN).alias("_caso"),
         F.regexp_extract(content, f"({lx.CASE_ID_PATTERN})", 1).alias("_case_id"),
     ]

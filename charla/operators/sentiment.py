@@ -15,7 +15,7 @@ from charla.functions.text import as_column as _c
 from charla.functions import lexicon as lx
 from charla.functions.text import any_regex, any_substring, matches, strip_ws
 from charla.operators.breakdowns import (
-    FRUSTRATION,
+    frustration_signal_column,
     rule_inputs,
     tracking_loop_column,
     user_repeat_loop_column,
@@ -53,12 +53,13 @@ def _label(name: str, confidence: float) -> Column:
     return F.struct(F.lit(confidence).alias("confidence"), F.lit(0).alias("order"), F.lit(name).alias("sentiment"))
 
 
-def short_rules_column() -> Column:
+def short_rules_column(frustrated: Column | None = None) -> Column:
     """First-match intent rules for short conversations: (sentiment, confidence)."""
     u, a = F.col(_U), F.col(_A)
+    frustrated = frustration_signal_column() if frustrated is None else frustrated
     return (
         F.when(technical_error_column(), _label(lx.LABEL_ERROR, 0.18))
-        .when(matches(u, FRUSTRATION), _label("Frustración", 0.35))
+        .when(frustrated, _label("Frustración", 0.35))
         .when(matches(u, CONFUSION), _label("Confusión", 0.28))
         .when(matches(u, URGENCY_SHORT), _label("Urgencia", 0.30))
         .when(matches(u, SATISFACTION), _label("Satisfacción", 0.30))
@@ -73,12 +74,13 @@ def _add(cond: Column, hundredths: int) -> Column:
     return F.when(cond, F.lit(hundredths)).otherwise(F.lit(0))
 
 
-def score_columns(loop: Column) -> dict[str, Column]:
+def score_columns(loop: Column, frustrated: Column | None = None) -> dict[str, Column]:
     """The five scores in hundredths; ``loop`` is the user-repeat or tracking loop."""
     u, a = F.col(_U), F.col(_A)
+    frustrated = frustration_signal_column() if frustrated is None else frustrated
     both = F.concat(u, F.lit(" "), a)
     n = F.col("_n")
-    frustration = _add(matches(u, FRUSTRATION), 45 + 35) + _add(loop, 20)
+    frustration = _add(frustrated, 45 + 35) + _add(loop, 20)
     confusion = _add(matches(u, CONFUSION), 40) + _add(F.regexp_count(u, F.lit(r"\?")) >= 3, 25)
     urgency = (
         _add(loop, 15)
@@ -103,10 +105,19 @@ def score_columns(loop: Column) -> dict[str, Column]:
 
 
 def _loop_for_scoring(short: Column) -> Column:
-    # Short conversations never read the loops; masking the similarity
-    # input to an empty list skips the Python work for them.
+    # Short conversations never read the loops; masking the input to an
+    # empty list skips the work for them.
     user = F.when(short, F.array().cast("array<string>")).otherwise(F.col("_user"))
-    return user_repeat_loop_column(user) | tracking_loop_column(F.col("_user"))
+    return user_repeat_loop_column(user) | tracking_loop_column(user)
+
+
+def with_signals(inputs: DataFrame) -> DataFrame:
+    """``rule_inputs`` rows with the signals that several label rules read, each computed once."""
+    return inputs.select(
+        "*",
+        _loop_for_scoring(short_column()).alias("_loop"),
+        frustration_signal_column().alias("_frustrated"),
+    )
 
 
 def _with_types(decoded: DataFrame, types: DataFrame | None) -> DataFrame:
@@ -159,14 +170,14 @@ def sentiment_override(conversations: DataFrame, overrides: DataFrame) -> DataFr
     )
 
 
-def label_column(short: Column, loop: Column | None = None) -> Column:
+def label_column(short: Column, loop: Column | None = None, frustrated: Column | None = None) -> Column:
     """(sentiment, confidence) from the short rules or the top score.
 
-    ``loop`` is the user-repeat-or-tracking flag when the caller already has
-    it (it is computed here otherwise, skipping the similarity work for
-    short conversations).
+    ``loop`` is the user-repeat-or-tracking flag and ``frustrated`` the
+    frustration signal when the caller already has them (they are computed
+    here otherwise, skipping the similarity work for short conversations).
     """
-    scores = score_columns(_loop_for_scoring(short) if loop is None else loop)
+    scores = score_columns(_loop_for_scoring(short) if loop is None else loop, frustrated)
     # The greatest (confidence, order, label) wins, so each score is computed once.
     # The bounds change no winner: one score is always 20 or more, and only the first can pass 95.
     ranked = [
@@ -178,7 +189,7 @@ def label_column(short: Column, loop: Column | None = None) -> Column:
         for i, (score, label) in enumerate(zip(scores.values(), lx.SCORED_LABELS))
     ]
     scored = F.greatest(*ranked)
-    return F.when(short, short_rules_column()).otherwise(scored)
+    return F.when(short, short_rules_column(frustrated)).otherwise(scored)
 
 
 def apply_overrides(labelled: DataFrame, overrides: DataFrame | None, key: str = "session_id") -> DataFrame:
@@ -202,8 +213,9 @@ def apply_overrides(labelled: DataFrame, overrides: DataFrame | None, key: str =
 
 def sentiment_label(decoded: DataFrame, types: DataFrame, overrides: DataFrame | None) -> DataFrame:
     """Final label and confidence: override, short rules, or the top score."""
-    inputs = rule_inputs(_with_types(decoded, types))
-    labelled = inputs.select(*DAY_KEY, label_column(short_column()).alias("_r")).select(
+    inputs = with_signals(rule_inputs(_with_types(decoded, types)))
+    label = label_column(short_column(), F.col("_loop"), F.col("_frustrated"))
+    labelled = inputs.select(*DAY_KEY, label.alias("_r")).select(
         *DAY_KEY, "_r.sentiment", "_r.confidence"
     )
     return apply_overrides(labelled, overrides)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from charla.functions import similarity
 from charla.functions.similarity import any_later_similar, any_next_similar, first_later_similar, ratio
-from charla.functions.text import normalize, percent_decode
+from charla.functions.text import any_regex, normalize, percent_decode
 from charla.sources.writers import clean_name
 
 
@@ -128,3 +128,14 @@ def test_long_days_compare_few_pairs_in_full(monkeypatch):
     got = first_later_similar(["user"] * len(texts), texts, 0.82)
     assert {p["position"]: p["similar_position"] for p in got} == {i: min(j for a, j in hits if a == i) for i, _ in hits}
     assert len(compared) < 1500
+
+
+def test_alternation_finds_what_its_patterns_find(spark):
+    groups = [["no va", "(ya|te) di"], ["a?b", "cd"], ["p[eé]s|mal", "ot"], ["{WORD}si{END}", "gr(a|i(e|o))s"], ["^x", "y"]]
+    texts = ["eso no va", "te di", "b", "xcd", "pés", "normal", "bot", "asi", "y si", "gros gries", "x", "ax", "", "zz"]
+    for patterns in groups:
+        one = F.col("t").rlike(any_regex(patterns))
+        each = F.greatest(*[F.col("t").rlike(any_regex([p, "^$(never)"])) for p in patterns])
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select(one, each).collect()
+        assert all(a == b for a, b in rows) and any(a for a, _ in rows)
+    assert any_regex(["no va", "mal"]).startswith("(?=[mn])")
