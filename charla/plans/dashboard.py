@@ -37,7 +37,7 @@ from charla.operators.messages import (
     unpack_messages,
     with_message_date,
 )
-from charla.operators.sentiment import apply_overrides, label_column, short_column
+from charla.operators.sentiment import apply_overrides, label_column, short_column, with_signals
 from charla.operators.breakdowns import rule_inputs
 from charla.operators.surveys import (
     eligible_surveys,
@@ -217,10 +217,10 @@ def dashboard_records(
         "tipo_sesion",
         decode_conversation(coerce_history_column(F.col("history"), dtype)).alias("conversation"),
     )
-    inputs = rule_inputs(prepared)
+    inputs = with_signals(rule_inputs(prepared))
     labelled = inputs.select(
         "id",
-        label_column(short_column()).alias("_r"),
+        label_column(short_column(), F.col("_loop"), F.col("_frustrated")).alias("_r"),
         F.when(
             F.col("cantidad_mensajes").isNull() | (F.col("cantidad_mensajes") == 0),
             F.size("conversation"),

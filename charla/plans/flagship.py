@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from charla.jobs.common import DEFAULT_AS_OF, overrides, sessions, surveys
 from charla.operators.breakdowns import rule_inputs
-from charla.operators.sentiment import apply_overrides, label_column, short_column
+from charla.operators.sentiment import apply_overrides, label_column, short_column, with_signals
 from charla.operators.text import coerce_history_column, decode_conversation
 from charla.plans.dashboard import BASE_COLUMNS, dashboard_base
 
@@ -25,8 +25,8 @@ def with_sentiment(base: DataFrame, overrides_df: DataFrame | None) -> DataFrame
     prepared = base.select(
         "*", decode_conversation(coerce_history_column(F.col("history"), dtype)).alias("conversation")
     )
-    labelled = rule_inputs(prepared).select(
-        *BASE_COLUMNS, label_column(short_column()).alias("_r")
+    labelled = with_signals(rule_inputs(prepared)).select(
+        *BASE_COLUMNS, label_column(short_column(), F.col("_loop"), F.col("_frustrated")).alias("_r")
     ).select(*BASE_COLUMNS, "_r.sentiment", "_r.confidence")
     return apply_overrides(labelled, overrides_df)
 

@@ -288,3 +288,11 @@ def test_the_base_parses_its_documents_once(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert sum("FileScan" in line and "documento_json_crudo" in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("job", ["breakdown_sentiment_matrix", "sentiment_daily_mix"])
+def test_each_transcript_is_searched_for_frustration_once(spark, sf001, job):
+    from charla.jobs import rules
+
+    plan = getattr(rules, job)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("no comprendo") == 1
