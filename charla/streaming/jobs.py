@@ -75,6 +75,17 @@ def session_bucket(session_id, buckets: int):
     return F.pmod(F.xxhash64(session_id), F.lit(buckets)).cast("int")
 
 
+def session_messages(stored: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+    """All stored messages of the sessions that a batch touched.
+
+    The batch's own messages need no look at their session.  For older ones the
+    ids are hashed, not the messages sorted, and the union keeps no order by
+    session: one with very many messages is never held in a single task.
+    """
+    older = stored.where(F.col("batch") != batch_id).join(touched.hint("shuffle_hash"), "session_id", "left_semi")
+    return stored.where(F.col("batch") == batch_id).select(*MESSAGES.names).unionByName(older.select(*MESSAGES.names))
+
+
 def start_base_refresh(
     spark: SparkSession,
     source_path: str,
@@ -117,13 +128,8 @@ def start_base_refresh(
             .distinct()
             .collect()
         ]
-        stored = (
-            spark.read.schema(MESSAGES).parquet(store)
-            .where(F.col("bucket").isin(hit))
-            .join(touched, "session_id", "left_semi")
-            .select(*MESSAGES.names)
-        )
-        kept = lookback_filter(stored, as_of, None)
+        stored = spark.read.schema(MESSAGES).parquet(store).where(F.col("bucket").isin(hit))
+        kept = lookback_filter(session_messages(stored, touched, batch_id), as_of, None)
         fresh = dashboard_from_messages(kept, surveys, as_of, None, now_utc())
         upsert_table(
             fresh,

@@ -8,9 +8,9 @@ from charla.jobs.common import sessions, surveys
 from charla.operators.messages import unpack_messages
 from charla.operators.surveys import isn_breakdown
 from charla.plans.dashboard import dashboard_base
-from charla.schemas import DASHBOARD_BASE, ISN_DAY
+from charla.schemas import DASHBOARD_BASE, ISN_DAY, MESSAGES
 from charla.sources.tables import read_table
-from charla.streaming.jobs import start_base_refresh, start_session_ingest, start_survey_isn
+from charla.streaming.jobs import session_messages, start_base_refresh, start_session_ingest, start_survey_isn
 
 
 def _split(df, folder, parts):
@@ -86,3 +86,13 @@ def test_survey_isn_stream_restart(spark, sf001, scratch_dir):
     got = read_table(spark, target, ISN_DAY)
     want = isn_breakdown(answers, "2026-10-01", "2026-12-31")
     assert _bag(got, ISN_DAY.names) == _bag(want, ISN_DAY.names)
+
+
+def test_messages_of_a_busy_session_are_not_sorted_in_one_task(spark):
+    stored = spark.createDataFrame([("a", 0), ("b", 0), ("a", 1), (None, 0)], "session_id string, batch int")
+    stored = stored.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGES.fields if f.name != "session_id"])
+    touched = stored.where("batch = 1").select("session_id").distinct()
+    rows = session_messages(stored, touched, 1)
+    assert [r["session_id"] for r in rows.collect()] == ["a", "a"]
+    grouped = rows.groupBy("session_id", "role").count()._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in grouped and "hashpartitioning(session_id" in grouped and "role" in grouped.split("hashpartitioning(")[1].split(")")[0]
