@@ -1,7 +1,8 @@
 """Parquet tables at a location: create, overwrite, append, upsert, compact.
 
 A table is a folder of Parquet files, optionally partitioned by columns.
-The first rows of an empty table are written straight to it.
+The first rows of an empty table are written straight to it; if that is cut off,
+the run has to be repeated.
 Every replacement of stored rows is written whole beside the table first, in
 ``<table>.staged/<run>``, and then copied over the rows it replaces.  A run that
 fails before the staged copy is complete leaves the table as it was.  One that
